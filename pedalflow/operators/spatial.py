@@ -18,6 +18,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalflow.session import work_dir
 from pedalflow.functions.geo import cap_lon_half_width_deg, central_angle, km_to_radians
 
 _CY, _CX = "_cell_y", "_cell_x"
@@ -103,6 +104,7 @@ def nearest_point(centres: DataFrame, points: DataFrame, key: str, point_key: st
     Returns ``key, point_key, angle`` for every centre with coordinates; the
     point columns are null when there are no points at all.
     """
+    work_dir(centres.sparkSession)
     base = centres.select(key, centre_lon, centre_lat).where(
         F.col(centre_lon).isNotNull() & F.col(centre_lat).isNotNull())
     pts = points.select(point_key, point_lon, point_lat)

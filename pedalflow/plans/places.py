@@ -151,8 +151,8 @@ def station_point_documents(master: DataFrame) -> DataFrame:
 
 
 def run_station_master_load(spark: SparkSession, root: str) -> DataFrame:
-    master = station_master(RawTables(spark, root).stations).checkpoint()
     base = f"{work_dir(spark)}/tables"
+    master = station_master(RawTables(spark, root).stations).checkpoint()
     station_point_documents(master).write.mode("overwrite").option("encoding", "UTF-8") \
         .json(f"{base}/station_points_geojson")
     return spark.read.parquet(publish_table(master, f"{base}/stations"))
@@ -332,3 +332,43 @@ x AS (SELECT s.station_id, p.poi_id, {haversine_sql('s.lon', 's.lat', 'p.lon', '
 b AS (SELECT station_id, arg_min(poi_id, (d, poi_id)) AS poi_id, min(d) AS dist_km FROM x GROUP BY station_id)
 SELECT s.station_id, b.poi_id, b.dist_km FROM s LEFT JOIN b USING (station_id)
 """
+
+ROAD_FEATURES_LOAD_SQL = """
+WITH f AS (SELECT file_name, CAST(body AS JSON) AS j FROM bike_road_files WHERE json_valid(body)),
+g AS (SELECT file_name, j->>'$.geometry.type' AS geom_type, j->'$.geometry.coordinates' AS coords,
+             j->>'$.properties.ROAD_ID' AS road_id, nullif(j->>'$.properties.ROAD_NAME', '') AS name,
+             j->>'$.properties.LINK_L' AS link_l, j->>'$.properties.MIN_X' AS min_x,
+             j->>'$.properties.MAX_X' AS max_x, j->>'$.properties.MIN_Y' AS min_y,
+             j->>'$.properties.MAX_Y' AS max_y FROM f),
+p AS (SELECT *, CASE geom_type WHEN 'LineString' THEN [TRY_CAST(coords AS DOUBLE[][])]
+                               WHEN 'MultiLineString' THEN TRY_CAST(coords AS DOUBLE[][][]) END AS parts
+      FROM g WHERE geom_type IN ('LineString', 'MultiLineString'))
+SELECT file_name, road_id, name, geom_type, parts, CAST(len(flatten(parts)) AS INTEGER) AS vertices,
+       CAST(trunc(TRY_CAST(link_l AS DOUBLE)) AS BIGINT) AS link_len_m, TRY_CAST(min_x AS DOUBLE) AS min_x,
+       TRY_CAST(max_x AS DOUBLE) AS max_x, TRY_CAST(min_y AS DOUBLE) AS min_y, TRY_CAST(max_y AS DOUBLE) AS max_y
+FROM p WHERE parts IS NOT NULL AND len(flatten(parts)) >= 1
+"""
+
+STATION_ROAD_PAIRS_SQL = f"""
+WITH s AS ({_STATIONS_SQL}), r AS ({ROAD_FEATURES_LOAD_SQL})
+SELECT s.station_id, r.file_name, r.road_id FROM s, r
+WHERE list_bool_and(list_transform(flatten(r.parts),
+      lambda v: {haversine_sql('s.lon', 's.lat', 'v[1]', 'v[2]')} <= {THETA_2KM!r}))
+"""
+
+STATION_NEAR_SQL = f"""
+WITH st AS (SELECT DISTINCT station_id, station_addr, dong_cd FROM bike_stations),
+pp AS ({STATION_POI_PAIRS_SQL}),
+c AS (SELECT station_id,
+        count(*) FILTER (WHERE category = 'bus') AS bus_cnt, count(*) FILTER (WHERE category = 'culture') AS culture_cnt,
+        count(*) FILTER (WHERE category = 'event') AS event_cnt, count(*) FILTER (WHERE category = 'mall') AS mall_cnt,
+        count(*) FILTER (WHERE category = 'park') AS park_cnt, count(*) FILTER (WHERE category = 'school') AS school_cnt,
+        count(*) FILTER (WHERE category = 'sub') AS sub_cnt, count(*) FILTER (WHERE category = 'tour') AS tour_cnt
+      FROM pp GROUP BY station_id),
+rd AS (SELECT station_id, count(*) AS road_cnt FROM ({STATION_ROAD_PAIRS_SQL}) GROUP BY station_id)
+SELECT st.station_id, st.station_addr, st.dong_cd,
+       coalesce(bus_cnt, 0) AS bus_cnt, coalesce(culture_cnt, 0) AS culture_cnt, coalesce(event_cnt, 0) AS event_cnt,
+       coalesce(mall_cnt, 0) AS mall_cnt, coalesce(park_cnt, 0) AS park_cnt, coalesce(road_cnt, 0) AS road_cnt,
+       coalesce(school_cnt, 0) AS school_cnt, coalesce(sub_cnt, 0) AS sub_cnt, coalesce(tour_cnt, 0) AS tour_cnt
+FROM st LEFT JOIN c USING (station_id) LEFT JOIN rd USING (station_id)
+"""

@@ -13,7 +13,7 @@ from pedalflow.functions.timefmt import compact_date
 from pedalflow.operators.reshape import unpivot_hours
 from pedalflow.session import work_dir
 from pedalflow.sources.schemas import BUS_PREFIX, HOURS, SUBWAY_PREFIX
-from pedalflow.sources.sinks import publish_table, replace_partitions
+from pedalflow.sources.sinks import read_partitioned, publish_table, replace_partitions
 from pedalflow.sources.tables import RawTables
 
 # The population feeds publish six days late, so a daily run loads the data
@@ -90,7 +90,7 @@ def run_dong_popul_fact(spark: SparkSession, root: str) -> DataFrame:
     fact = dong_popul(t.bus, t.subway, t.living, t.dong_codes)
     path = f"{work_dir(spark)}/tables/dong_popul_all"
     fact.repartition("base_dt").write.mode("overwrite").partitionBy("base_dt").parquet(path)
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return read_partitioned(spark, path, fact.schema).select(*FACT_COLUMNS)
 
 
 def population_data_date(run_date: str | date) -> str:
@@ -116,6 +116,7 @@ def dong_popul_for_run(bus: DataFrame, subway: DataFrame, life: DataFrame, codes
 
 def dong_popul_daily_load(spark: SparkSession, root: str, run_date: str, fact_path: str) -> DataFrame:
     """Daily job: replace the data date's partition of the fact and return its rows."""
+    work_dir(spark)
     t = RawTables(spark, root)
     rows = dong_popul_for_run(t.bus, t.subway, t.living, t.dong_codes, run_date).checkpoint()
     replace_partitions(rows.repartition("base_dt"), fact_path, "base_dt")

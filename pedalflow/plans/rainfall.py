@@ -12,7 +12,7 @@ from pedalflow.functions.text import parse_number
 from pedalflow.functions.timefmt import split_date_time
 from pedalflow.plans.trips import unique_trips
 from pedalflow.session import work_dir
-from pedalflow.sources.sinks import replace_partitions
+from pedalflow.sources.sinks import read_partitioned, replace_partitions
 from pedalflow.sources.tables import RawTables
 
 # Gauges at district offices have names ending in this suffix ("district office").
@@ -52,7 +52,7 @@ def run_gu_rain_fact(spark: SparkSession, root: str) -> DataFrame:
     fact = gu_rain(RawTables(spark, root).rain)
     path = f"{work_dir(spark)}/tables/gu_rain_all"
     fact.repartition("base_dt").write.mode("overwrite").partitionBy("base_dt").parquet(path)
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return read_partitioned(spark, path, fact.schema).select(*FACT_COLUMNS)
 
 
 def rain_data_date(run_date: str | date) -> str:
@@ -71,6 +71,7 @@ def gu_rain_for_run(readings: DataFrame, run_date: str) -> DataFrame:
 
 def gu_rain_daily_load(spark: SparkSession, root: str, run_date: str, fact_path: str) -> DataFrame:
     """Daily job: replace the reading date's partition of the fact; return its rows."""
+    work_dir(spark)
     rows = gu_rain_for_run(RawTables(spark, root).rain, run_date).checkpoint()
     replace_partitions(rows.repartition("base_dt"), fact_path, "base_dt")
     return rows

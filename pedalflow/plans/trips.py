@@ -11,7 +11,7 @@ from pedalflow.functions.timefmt import iso_weekday, month_key
 from pedalflow.operators.dedup import unique_by
 from pedalflow.session import work_dir
 from pedalflow.sources import storage
-from pedalflow.sources.sinks import replace_partitions
+from pedalflow.sources.sinks import read_partitioned, replace_partitions
 from pedalflow.sources.tables import RawTables
 
 TRIP_COLUMNS = ["trip_id", "bike_no", "rent_ts", "rent_station_id", "return_ts",
@@ -68,6 +68,7 @@ def merge_trip_batch(spark: SparkSession, table_path: str, batch: DataFrame,
     the overwrite does not read the files it replaces.  Returns the batch's
     valid trips.
     """
+    work_dir(spark)
     clean, quarantine = split_valid_trips(batch)
     clean = clean.checkpoint()
     if quarantine_path:
@@ -96,7 +97,7 @@ def run_trip_history_load(spark: SparkSession, root: str) -> DataFrame:
     base = f"{work_dir(spark)}/tables"
     write_trip_table(clean, f"{base}/trips")
     quarantine.write.mode("overwrite").parquet(f"{base}/trips_quarantine")
-    return spark.read.parquet(f"{base}/trips").select(*TRIP_COLUMNS, "rent_dt")
+    return read_partitioned(spark, f"{base}/trips", clean.schema).select(*TRIP_COLUMNS, "rent_dt")
 
 
 # ---------------------------------------------------------- calendar features

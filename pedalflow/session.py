@@ -8,6 +8,7 @@ as tests set it when they run locally.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,13 +50,19 @@ def prepare_session(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none, since a machine-local fallback would
-    lose data when executors move or fail.
+    On a cluster the setting is required, since a machine-local folder would
+    lose data when executors move or fail.  A local-mode session without the
+    setting (a laptop or a test run) gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        root = tempfile.mkdtemp(prefix="pedalflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
     prepare_session(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

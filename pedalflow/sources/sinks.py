@@ -56,3 +56,12 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)
        .parquet(path))
+
+
+def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a partitioned table with its declared schema.
+
+    Without a schema Spark infers partition values' types, turning text
+    dates such as ``20240501`` into numbers.
+    """
+    return spark.read.schema(schema).parquet(path)
