@@ -18,13 +18,27 @@ TRIP_COLUMNS = ["trip_id", "bike_no", "rent_ts", "rent_station_id", "return_ts",
                 "return_station_id", "use_minutes", "use_meters", "user_type"]
 
 
+# Column metadata flag on trip_id: the rows are already one per trip.
+_UNIQUE_FLAG = "pedalflow.one_row_per_trip"
+
+
+def mark_unique_trips(trips: DataFrame) -> DataFrame:
+    """Flag a trip table that is already one row per trip_id (for example a
+    materialised de-duplicated copy), so later steps skip the shuffle."""
+    return trips.withColumn("trip_id", F.col("trip_id").alias("trip_id", metadata={_UNIQUE_FLAG: True}))
+
+
 def unique_trips(trips: DataFrame, *cols: str) -> DataFrame:
     """One row per trip_id (rows sharing a trip_id are identical copies).
 
-    Selecting the needed columns first keeps the de-duplication shuffle narrow.
+    Selecting the needed columns first keeps the de-duplication shuffle narrow;
+    a table flagged by :func:`mark_unique_trips` is used as it is.
     """
     keep = ["trip_id", *[c for c in cols if c != "trip_id"]] if cols else trips.columns
-    return unique_by(trips.select(*keep), "trip_id")
+    narrowed = trips.select(*keep)
+    if trips.schema["trip_id"].metadata.get(_UNIQUE_FLAG):
+        return narrowed
+    return unique_by(narrowed, "trip_id")
 
 
 def distinct_holidays(holidays: DataFrame) -> DataFrame:
