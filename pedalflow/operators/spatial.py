@@ -90,7 +90,7 @@ def radius_join_angle(centres: DataFrame, points: DataFrame, angle_rad: float, *
 
 
 def nearest_point(centres: DataFrame, points: DataFrame, key: str, point_key: str, *,
-                  start_km: float = 2.0, growth: float = 4.0,
+                  start_km: float = 2.0, growth: float = 8.0,
                   centre_lon: str = "c_lon", centre_lat: str = "c_lat",
                   point_lon: str = "p_lon", point_lat: str = "p_lat") -> DataFrame:
     """Exact nearest point per centre, with no distance limit.
@@ -99,7 +99,9 @@ def nearest_point(centres: DataFrame, points: DataFrame, key: str, point_key: st
     the current radius is final, because every point within that radius was
     compared.  Unresolved centres move on to a radius ``growth`` times larger,
     until the radius spans the sphere.  Ties go to the smallest point key.
-    Each round's unresolved centres are checkpointed to cut the lineage.
+    Each round's results are checkpointed, and the unresolved centres are
+    always derived from the base table and those results, so the lineage
+    never grows with the number of rounds.
 
     Returns ``key, point_key, angle`` for every centre with coordinates; the
     point columns are null when there are no points at all.
@@ -121,7 +123,10 @@ def nearest_point(centres: DataFrame, points: DataFrame, key: str, point_key: st
         found.append(best)
         if angle >= math.pi:
             break
-        remaining = remaining.join(best.select(key), key, "left_anti").checkpoint()
+        done = found[0].select(key)
+        for part in found[1:]:
+            done = done.unionByName(part.select(key))
+        remaining = base.join(done, key, "left_anti")
         if remaining.isEmpty():
             break
         angle = min(angle * growth, math.pi)

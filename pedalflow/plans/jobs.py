@@ -4,6 +4,7 @@ publishing, the mart refresh and the nightly run."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,6 +98,8 @@ def run_marts_db_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------- mart refresh
 
+MART_THREADS = 4
+
 MART_NAMES = ["station_usage", "month_usage", "time_usage", "month_time_usage", "popul_usage",
               "rain_usage", "station_near"]
 
@@ -130,10 +133,15 @@ def usage_marts_refresh(spark: SparkSession, root: str, marts_root: str) -> Data
     """
     work_dir(spark)
     builders = build_marts(RawTables(spark, root))
-    counts = []
-    for name in MART_NAMES:
+
+    def publish(name: str) -> tuple[str, int]:
         version = publish_table(builders[name](), f"{marts_root}/{name}")
-        counts.append((name, spark.read.parquet(version).count()))
+        return name, spark.read.parquet(version).count()
+
+    # The marts are independent Spark jobs; submitting them from a few
+    # threads lets the scheduler overlap small jobs instead of idling cores.
+    with ThreadPoolExecutor(max_workers=MART_THREADS) as pool:
+        counts = list(pool.map(publish, MART_NAMES))
     return spark.createDataFrame(counts, "mart string, rows bigint")
 
 
@@ -150,7 +158,9 @@ class StepFailed(RuntimeError):
 def nightly_refresh(spark: SparkSession, root: str, run_date: str, base: str) -> DataFrame:
     """One night's run: land, load both daily facts, merge trips, refresh marts.
 
-    Steps run in dependency order and the first failure stops the run.  Every
+    Each step reports the number of rows it returns; the trip merge reports
+    the distinct trips of the batch and the mart refresh the sum of its row
+    counts.  Steps run in dependency order and the first failure stops the run.  Every
     step replaces what it wrote before, so rerunning a date repeats no rows.
     """
     report: list[tuple[str, int]] = []
@@ -161,8 +171,7 @@ def nightly_refresh(spark: SparkSession, root: str, run_date: str, base: str) ->
         except Exception as exc:
             raise StepFailed(f"step {name} failed after {[s for s, _ in report]}") from exc
 
-    step("raw_feed_landing",
-         lambda: raw_feed_landing(spark, root, run_date, f"{base}/landing").agg(F.sum("rows_written")).first()[0] or 0)
+    step("raw_feed_landing", lambda: raw_feed_landing(spark, root, run_date, f"{base}/landing").count())
     step("dong_popul_daily_load",
          lambda: population.dong_popul_daily_load(spark, root, run_date, f"{base}/tables/dong_popul").count())
     step("gu_rain_daily_load",

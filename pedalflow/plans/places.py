@@ -372,3 +372,42 @@ SELECT st.station_id, st.station_addr, st.dong_cd,
        coalesce(school_cnt, 0) AS school_cnt, coalesce(sub_cnt, 0) AS sub_cnt, coalesce(tour_cnt, 0) AS tour_cnt
 FROM st LEFT JOIN c USING (station_id) LEFT JOIN rd USING (station_id)
 """
+
+
+# ------------------------------------------------------------ place lookups
+
+def place_key(name) -> F.Column:
+    """Join key of a place name: surrounding blanks removed, inner runs of
+    white space collapsed, lower-cased."""
+    return F.lower(F.regexp_replace(F.trim(name), r"\s+", " "))
+
+
+def enrich_places(places: DataFrame, lookup: DataFrame, name_col: str = "name",
+                  lookup_name_col: str = "name", attach: list[str] | None = None,
+                  prefer: str | None = None) -> DataFrame:
+    """Attach separately sourced attributes (coordinates, ratings) to a place list.
+
+    Places and lookup rows meet on :func:`place_key` of their names.  Each key
+    keeps one lookup row (the smallest ``prefer`` value, else the smallest
+    attached values), so a place never fans out; unmatched places stay with
+    null attributes and ``matched`` false.  Reducing the lookup to one row
+    per key is an aggregation, so a popular name does not gather in one task.
+    """
+    attach = attach or [c for c in lookup.columns if c != lookup_name_col]
+    order = [prefer] if prefer else attach
+    best = (lookup.where(F.col(lookup_name_col).isNotNull())
+            .withColumn("_key", place_key(F.col(lookup_name_col)))
+            .groupBy("_key")
+            .agg(F.min(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_a_{c}") for c in attach]))
+                 .alias("_pick")))
+    best = best.select("_key", *[F.col(f"_pick._a_{c}").alias(c) for c in attach], F.lit(True).alias("matched"))
+    out = places.withColumn("_key", place_key(F.col(name_col))).join(best, "_key", "left")
+    return out.drop("_key").withColumn("matched", F.coalesce(F.col("matched"), F.lit(False)))
+
+
+TOUR_AND_CULTURE = ["tour", "culture"]
+
+
+def tour_culture_places(points: DataFrame) -> DataFrame:
+    """The tour and culture place lists (id, category, name) from facility points."""
+    return points.where(F.col("category").isin(TOUR_AND_CULTURE)).select("poi_id", "category", "name")
