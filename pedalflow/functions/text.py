@@ -28,5 +28,14 @@ def empty_to_null(col: Column) -> Column:
 
 def decimal_label(col: Column) -> Column:
     """A double as the shortest decimal text that reads back as the same value,
-    with at least one fractional digit: 0.0, 9.5, 10.0."""
-    return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(col.cast("string"))
+    with at least one fractional digit: 0.0, 9.5, 10.0.
+
+    Spark writes very small and very large doubles in scientific notation
+    (1.0E-4); those are re-expanded through an exact decimal of the same
+    digits, trailing zeros dropped.
+    """
+    text = col.cast("string")
+    expanded = F.regexp_replace(text.cast("decimal(38,18)").cast("string"), r"0+$", "")
+    expanded = F.when(expanded.endswith("."), F.concat(expanded, F.lit("0"))).otherwise(expanded)
+    sci = text.contains("E") & ~F.isnan(col) & (F.abs(col) < 1e20)
+    return F.when(col.isNull(), F.lit(None).cast("string")).when(sci, expanded).otherwise(text)

@@ -99,7 +99,8 @@ def split_road_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     parts = (F.when(gtype == "LineString", F.array(F.from_json(raw, LINE)))
               .when(gtype == "MultiLineString", F.from_json(raw, MULTI_LINE)))
     f = f.withColumn("parts", parts).withColumn("vertices", F.size(F.flatten(F.col("parts"))))
-    reason = (F.when(F.col("_f.geometry").isNull() | gtype.isNull(), F.lit("unparsable"))
+    reason = (F.when(F.col("_f").isNull() | F.col("_f.geometry").isNull() | gtype.isNull(), F.lit("unparsable"))
+               .when(F.coalesce(F.col("_f.type"), F.lit("")) != "Feature", F.lit("not_a_feature"))
                .when(~gtype.isin("LineString", "MultiLineString"), F.lit("unsupported_geometry"))
                .when(F.col("parts").isNull(), F.lit("bad_coordinates"))
                .when(F.coalesce(F.col("vertices"), F.lit(0)) < 1, F.lit("no_vertices")))
@@ -335,14 +336,14 @@ SELECT s.station_id, b.poi_id, b.dist_km FROM s LEFT JOIN b USING (station_id)
 
 ROAD_FEATURES_LOAD_SQL = """
 WITH f AS (SELECT file_name, CAST(body AS JSON) AS j FROM bike_road_files WHERE json_valid(body)),
-g AS (SELECT file_name, j->>'$.geometry.type' AS geom_type, j->'$.geometry.coordinates' AS coords,
+g AS (SELECT file_name, j->>'$.type' AS feature_type, j->>'$.geometry.type' AS geom_type, j->'$.geometry.coordinates' AS coords,
              j->>'$.properties.ROAD_ID' AS road_id, nullif(j->>'$.properties.ROAD_NAME', '') AS name,
              j->>'$.properties.LINK_L' AS link_l, j->>'$.properties.MIN_X' AS min_x,
              j->>'$.properties.MAX_X' AS max_x, j->>'$.properties.MIN_Y' AS min_y,
              j->>'$.properties.MAX_Y' AS max_y FROM f),
 p AS (SELECT *, CASE geom_type WHEN 'LineString' THEN [TRY_CAST(coords AS DOUBLE[][])]
                                WHEN 'MultiLineString' THEN TRY_CAST(coords AS DOUBLE[][][]) END AS parts
-      FROM g WHERE geom_type IN ('LineString', 'MultiLineString'))
+      FROM g WHERE geom_type IN ('LineString', 'MultiLineString') AND feature_type = 'Feature')
 SELECT file_name, road_id, name, geom_type, parts, CAST(len(flatten(parts)) AS INTEGER) AS vertices,
        CAST(trunc(TRY_CAST(link_l AS DOUBLE)) AS BIGINT) AS link_len_m, TRY_CAST(min_x AS DOUBLE) AS min_x,
        TRY_CAST(max_x AS DOUBLE) AS max_x, TRY_CAST(min_y AS DOUBLE) AS min_y, TRY_CAST(max_y AS DOUBLE) AS max_y

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions.text import parse_number
 from pedalflow.functions.timefmt import compact_date
+from pedalflow.operators.ranking import sorted_for_write
 from pedalflow.operators.reshape import unpivot_hours
 from pedalflow.session import work_dir
 from pedalflow.sources.schemas import BUS_PREFIX, HOURS, SUBWAY_PREFIX
@@ -89,7 +90,7 @@ def run_dong_popul_fact(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     fact = dong_popul(t.bus, t.subway, t.living, t.dong_codes)
     path = f"{work_dir(spark)}/tables/dong_popul_all"
-    fact.repartition("base_dt").write.mode("overwrite").partitionBy("base_dt").parquet(path)
+    sorted_for_write(fact, "base_dt", "base_tm", "dong_cd").write.mode("overwrite").partitionBy("base_dt").parquet(path)
     return read_partitioned(spark, path, fact.schema).select(*FACT_COLUMNS)
 
 
@@ -119,7 +120,7 @@ def dong_popul_daily_load(spark: SparkSession, root: str, run_date: str, fact_pa
     work_dir(spark)
     t = RawTables(spark, root)
     rows = dong_popul_for_run(t.bus, t.subway, t.living, t.dong_codes, run_date).checkpoint()
-    replace_partitions(rows.repartition("base_dt"), fact_path, "base_dt")
+    replace_partitions(sorted_for_write(rows, "base_dt", "base_tm", "dong_cd"), fact_path, "base_dt")
     return rows
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions.text import parse_number
 from pedalflow.functions.timefmt import split_date_time
+from pedalflow.operators.ranking import sorted_for_write
 from pedalflow.plans.trips import unique_trips
 from pedalflow.session import work_dir
 from pedalflow.sources.sinks import read_partitioned, replace_partitions
@@ -51,7 +52,7 @@ def run_gu_rain_fact(spark: SparkSession, root: str) -> DataFrame:
     """Build the fact over all readings and write it partitioned by base_dt."""
     fact = gu_rain(RawTables(spark, root).rain)
     path = f"{work_dir(spark)}/tables/gu_rain_all"
-    fact.repartition("base_dt").write.mode("overwrite").partitionBy("base_dt").parquet(path)
+    sorted_for_write(fact, "base_dt", "base_tm", "gu_cd").write.mode("overwrite").partitionBy("base_dt").parquet(path)
     return read_partitioned(spark, path, fact.schema).select(*FACT_COLUMNS)
 
 
@@ -73,7 +74,7 @@ def gu_rain_daily_load(spark: SparkSession, root: str, run_date: str, fact_path:
     """Daily job: replace the reading date's partition of the fact; return its rows."""
     work_dir(spark)
     rows = gu_rain_for_run(RawTables(spark, root).rain, run_date).checkpoint()
-    replace_partitions(rows.repartition("base_dt"), fact_path, "base_dt")
+    replace_partitions(sorted_for_write(rows, "base_dt", "base_tm", "gu_cd"), fact_path, "base_dt")
     return rows
 
 
