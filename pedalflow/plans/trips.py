@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pedalflow.functions.text import clean_label
 from pedalflow.functions.timefmt import iso_weekday, month_key
 from pedalflow.operators.dedup import unique_by
+from pedalflow.operators.ranking import sorted_for_write
 from pedalflow.session import work_dir
 from pedalflow.sources import storage
 from pedalflow.sources.sinks import read_partitioned, replace_partitions
@@ -69,7 +70,7 @@ def split_valid_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def write_trip_table(clean: DataFrame, path: str) -> None:
     """Write clean trips partitioned by rental date, replacing touched dates."""
-    replace_partitions(clean.repartition("rent_dt"), path, "rent_dt")
+    replace_partitions(sorted_for_write(clean, "rent_dt", "rent_station_id", "rent_ts"), path, "rent_dt")
 
 
 def merge_trip_batch(spark: SparkSession, table_path: str, batch: DataFrame,

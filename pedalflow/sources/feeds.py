@@ -46,7 +46,7 @@ def land_feed(rows: DataFrame, path: str, landing_col: str = "batch_dt") -> None
     Dynamic partition overwrite replaces only the landing dates present in
     ``rows``, so landing one day again leaves the other days untouched.
     """
-    (rows.repartition(landing_col).write.mode("overwrite")
+    (rows.hint("rebalance", landing_col).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").option("encoding", "UTF-8")
          .partitionBy(landing_col).json(path))
 
