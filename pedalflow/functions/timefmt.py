@@ -35,3 +35,20 @@ def month_key(ts: Column) -> Column:
 def compact_date(text: Column) -> Column:
     """A ``yyyyMMdd`` text date as a date (null when malformed)."""
     return F.try_to_date(text, "yyyyMMdd")
+
+
+def hour_start(ts: Column) -> Column:
+    """A local wall-clock timestamp truncated to its hour, as ``timestamp_ntz``.
+
+    Built from the timestamp's own fields, so the session time zone plays no
+    part.
+    """
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def text_hour_start(day: Column, clock: Column) -> Column:
+    """The hour of a ``yyyy-MM-dd`` date text and ``HH:mm`` clock text as a
+    ``timestamp_ntz``; null when either part is malformed."""
+    d = F.try_to_date(day, "yyyy-MM-dd")
+    hour = F.get(F.split(clock, ":"), 0).try_cast("int")
+    return F.try_make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), hour, F.lit(0), F.lit(0))

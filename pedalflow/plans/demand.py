@@ -105,7 +105,8 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
     t = t.withColumn("_p", prev)
     moved = t.where(F.col("_p.st").isNotNull() & F.col("_p.ts").isNotNull()
                     & (F.col("rent_station_id") != F.col("_p.st")))
-    micros = F.unix_micros(F.col("rent_ts").cast("timestamp")) - F.unix_micros(F.col("_p.ts").cast("timestamp"))
+    # Wall-clock difference of two zone-free timestamps; no session time zone applies.
+    micros = F.timestamp_diff("MICROSECOND", F.col("_p.ts"), F.col("rent_ts"))
     return moved.select(
         F.col("trip_id").alias("next_trip_id"), "bike_no",
         F.col("_p.st").alias("from_station_id"), F.col("rent_station_id").alias("to_station_id"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.plans.rainfall import FACT_COLUMNS as RAIN_FACT_COLUMNS
+from pedalflow.functions.timefmt import hour_start, text_hour_start
 from pedalflow.plans.rainfall import district_gauges
 from pedalflow.session import new_work_path, work_dir
 from pedalflow.sources import schemas, storage
@@ -158,7 +159,7 @@ def trips_stream_station_hourly(spark: SparkSession, landing: str, base: str,
     def build(t: DataFrame) -> DataFrame:
         return (t.where(F.col("rent_station_id").isNotNull())
                 .groupBy(F.col("rent_station_id").alias("station_id"),
-                         F.date_trunc("hour", F.col("rent_ts")).alias("window_start"), "_day")
+                         hour_start(F.col("rent_ts")).alias("window_start"), "_day")
                 .agg(F.count(F.lit(1)).alias("rentals")))
 
     def on_new(batch: DataFrame, _epoch: int) -> None:
@@ -188,8 +189,7 @@ def rain_stream_gu_hourly(spark: SparkSession, landing: str, base: str,
     schema = rows.schema
 
     def build(t: DataFrame) -> DataFrame:
-        ts = F.try_to_timestamp(F.concat_ws(" ", "base_dt", "base_tm"), F.lit("yyyy-MM-dd HH:mm"))
-        return (t.withColumn("window_start", F.date_trunc("hour", ts).cast("timestamp_ntz"))
+        return (t.withColumn("window_start", text_hour_start(F.col("base_dt"), F.col("base_tm")))
                 .groupBy("gu_cd", "window_start", "_day")
                 .agg(F.count(F.lit(1)).alias("readings"), F.sum("rain_amt").alias("rain_mm")))
 

@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from pedalflow.functions.timefmt import hour_start, text_hour_start
 from pedalflow.plans.rainfall import gu_rain
 from pedalflow.plans.trips import unique_trips
 from pedalflow.sources.feeds import land_feed
@@ -42,7 +43,7 @@ def test_trip_streams_equal_batch(spark, odd):
     hourly = spark.read.parquet(f"{base}/station_hourly").select("station_id", "window_start", "rentals")
     want = (unique_trips(raw).where(F.col("rent_station_id").isNotNull())
             .groupBy(F.col("rent_station_id").alias("station_id"),
-                     F.date_trunc("hour", "rent_ts").alias("window_start"))
+                     hour_start(F.col("rent_ts")).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("rentals")))
     assert rows_of(hourly) == rows_of(want)
 
@@ -53,8 +54,20 @@ def test_rain_hourly_stream_equals_batch(spark, odd):
     _land_in_two_steps(spark, raw, f"{base}/landing", lambda: incremental.rain_stream_gu_hourly(
         spark, f"{base}/landing", base, files_per_trigger=3))
     got = spark.read.parquet(f"{base}/gu_hourly").select("gu_cd", "window_start", "readings", "rain_mm")
-    ts = F.try_to_timestamp(F.concat_ws(" ", "base_dt", "base_tm"), F.lit("yyyy-MM-dd HH:mm"))
-    want = (gu_rain(raw).withColumn("window_start", F.date_trunc("hour", ts).cast("timestamp_ntz"))
+    want = (gu_rain(raw).withColumn("window_start", text_hour_start(F.col("base_dt"), F.col("base_tm")))
             .groupBy("gu_cd", "window_start")
             .agg(F.count(F.lit(1)).alias("readings"), F.sum("rain_amt").alias("rain_mm")))
     assert rows_of(got) == rows_of(want)
+
+
+def test_hour_start_ignores_session_time_zone(spark):
+    import datetime as dt
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30, 5), "2024-03-10", "02:50")],
+                               "ts timestamp_ntz, d string, c string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = df.select(hour_start(F.col("ts")).alias("a"), text_hour_start(F.col("d"), F.col("c")).alias("b")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.a == row.b == dt.datetime(2024, 3, 10, 2, 0)
