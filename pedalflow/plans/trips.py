@@ -56,7 +56,7 @@ def split_valid_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     A trip is valid when it has a renting station and, if returned, was not
     returned before it was rented.  Quarantined rows carry a ``reason``.
     """
-    t = unique_trips(trips, *TRIP_COLUMNS)
+    t = unique_trips(trips, *TRIP_COLUMNS, "batch_dt")
     reason = (F.when(F.col("rent_station_id").isNull(), F.lit("null_rent_station"))
                .when(F.col("return_ts") < F.col("rent_ts"), F.lit("return_before_rent")))
     t = t.withColumn("reason", reason)
@@ -87,7 +87,9 @@ def merge_trip_batch(spark: SparkSession, table_path: str, batch: DataFrame,
     clean, quarantine = split_valid_trips(batch)
     clean = clean.checkpoint()
     if quarantine_path:
-        quarantine.write.mode("append").parquet(quarantine_path)
+        # Replacing the batch's landing dates keeps a reloaded batch from
+        # quarantining its rows twice.
+        replace_partitions(quarantine, quarantine_path, "batch_dt")
     if storage.exists(spark, table_path):
         # One row per calendar date: small whatever the batch size.
         dates = F.broadcast(clean.select("rent_dt").distinct())
@@ -111,7 +113,7 @@ def run_trip_history_load(spark: SparkSession, root: str) -> DataFrame:
     clean, quarantine = split_valid_trips(tables.trips)
     base = f"{work_dir(spark)}/tables"
     write_trip_table(clean, f"{base}/trips")
-    quarantine.write.mode("overwrite").parquet(f"{base}/trips_quarantine")
+    quarantine.write.mode("overwrite").partitionBy("batch_dt").parquet(f"{base}/trips_quarantine")
     return read_partitioned(spark, f"{base}/trips", clean.schema).select(*TRIP_COLUMNS, "rent_dt")
 
 

@@ -66,8 +66,11 @@ def test_trip_merge_by_batches_equals_full_load(spark, odd):
     raw = RawTables(spark, odd).trips
     days = sorted(r[0] for r in raw.select("batch_dt").distinct().collect())
     chunks = [days[: len(days) // 3], days[len(days) // 3: 2 * len(days) // 3], days[2 * len(days) // 3:]]
+    quarantine = f"{_scratch()}/quarantine"
     for chunk in chunks + [chunks[1]]:
-        trips.merge_trip_batch(spark, path, raw.where(F.col("batch_dt").isin(chunk)))
+        trips.merge_trip_batch(spark, path, raw.where(F.col("batch_dt").isin(chunk)), quarantine)
+    assert rows_of(spark.read.parquet(quarantine).select("trip_id", "reason")) == \
+        rows_of(trips.split_valid_trips(raw)[1].select("trip_id", "reason"))
     merged = spark.read.parquet(path).select(*trips.TRIP_COLUMNS, "rent_dt")
     full = trips.split_valid_trips(raw)[0]
     assert rows_of(merged) == rows_of(full)
