@@ -7,6 +7,8 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from pedalflow.plans import dashboard, places, population, rainfall
 from pedalflow.sources import feeds, schemas
 
@@ -147,3 +149,29 @@ def test_facility_points_quarantine(spark):
     assert [tuple(r) for r in points.collect()] == [(1, "park", "공원", 127.0, 37.5)]
     assert {r.poi_id: r.reason for r in quarantine.collect()} == {
         2: "short_coordinates", 3: "unknown_collection", 4: "no_location", 5: "null_coordinate"}
+
+
+def test_station_points_round_trip_as_geojson(spark):
+    master = places.station_master(spark.createDataFrame([
+        (1, "ST-1", "하나", "서울특별시 가온구 1", "11000001", 127.0, 37.5, 10, dt.date(2020, 1, 1)),
+        (1, "ST-1", "하나", "서울특별시 가온구 1", "11000001", 127.0, 37.5, 10, dt.date(2020, 1, 1)),
+        (2, "ST-2", "둘", "서울특별시 나래구 2", None, 0.0, 0.0, None, dt.date(2020, 1, 1)),
+        (3, "ST-3", "셋", "서울특별시 나래구 3", None, None, 37.5, None, dt.date(2020, 1, 1)),
+    ], schemas.STATIONS))
+    assert {(r.station_id, r.has_point) for r in master.collect()} == {(1, True), (2, False), (3, False)}
+    path = os.path.join(_tmp(), "points")
+    feeds.sink_geo_points(master.where("has_point").select(
+        F.col("station_code").alias("bike_station_id"), "station_addr", "lon", "lat"), path)
+    back = feeds.scan_geo_points(spark, path, "station", "station_addr", "bike_station_id").collect()
+    assert [tuple(r) for r in back] == [("ST-1", "station", "서울특별시 가온구 1", 127.0, 37.5)]
+
+
+def test_daily_batch_reads_one_landing_day(spark):
+    path = os.path.join(_tmp(), "rain")
+    rows = spark.createDataFrame([
+        ("1", "가온구청", "101", "가온구", "0", "2024-06-01 00:00", dt.date(2024, 6, 2)),
+        ("1", "가온구청", "101", "가온구", "0", "2024-06-02 00:00", dt.date(2024, 6, 3)),
+    ], schemas.RAIN_READINGS)
+    feeds.land_feed(rows, path)
+    got = feeds.scan_daily_batch(spark, path, schemas.RAIN_READINGS, "2024-06-03", 1).collect()
+    assert [r.RECEIVE_TIME for r in got] == ["2024-06-01 00:00"]
