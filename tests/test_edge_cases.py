@@ -77,6 +77,7 @@ def test_district_gauge_suffix_and_time_split(spark):
 
 
 def test_csv_keeps_codes_as_text(spark):
+    # A made-up code list for the test.
     path = os.path.join(_tmp(), "codes.csv")
     with open(path, "w", encoding="utf-8") as f:
         f.write("H_SDNG_CD,H_DNG_CD,H_DNG_NM,RESD_CD\n0100001,01000010, 가동 ,011\n")
@@ -85,6 +86,7 @@ def test_csv_keeps_codes_as_text(spark):
 
 
 def test_json_array_and_api_pages(spark):
+    # Made-up feed rows and API pages for the test.
     base = _tmp()
     with open(os.path.join(base, "life.json"), "w", encoding="utf-8") as f:
         json.dump([{"STDR_DE_ID": "20240601", "TMZON_PD_SE": "00", "ADSTRD_CODE_SE": "01000010",
@@ -111,6 +113,7 @@ def _feature(name, gtype, coords):
 
 
 def test_road_files_both_geometries(spark):
+    # Made-up road files for the test; d.json is deliberately broken JSON.
     files = spark.createDataFrame([
         ("a.json", _feature("A", "LineString", [[127.0, 37.5], [127.001, 37.5]])),
         ("b.json", _feature("B", "MultiLineString", [[[127.0, 37.5], [127.002, 37.5]], [[127.1, 37.6]]])),
@@ -138,6 +141,7 @@ def test_road_pairs_need_every_vertex_inside(spark):
 
 
 def test_facility_points_quarantine(spark):
+    # Made-up facility documents for the test, several deliberately unusable.
     docs = spark.createDataFrame([
         (1, "PARK", "공원", {"type": "Point", "coordinates": [127.0, 37.5]}),
         (2, "PARK", "", {"type": "Point", "coordinates": [127.0]}),
@@ -152,6 +156,7 @@ def test_facility_points_quarantine(spark):
 
 
 def test_station_points_round_trip_as_geojson(spark):
+    # Made-up stations and addresses for the test.
     master = places.station_master(spark.createDataFrame([
         (1, "ST-1", "하나", "서울특별시 가온구 1", "11000001", 127.0, 37.5, 10, dt.date(2020, 1, 1)),
         (1, "ST-1", "하나", "서울특별시 가온구 1", "11000001", 127.0, 37.5, 10, dt.date(2020, 1, 1)),
