@@ -370,6 +370,40 @@ def run_trip_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return trip_duration_quantiles(RawTables(spark, root).trips)
 
 
+# -------------------------------------------------------- net flow profile
+
+def station_net_flow_profile(trips: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Average rentals, returns and net flow per station and hour of day, on
+    workdays and on offdays (weekends and public holidays).
+
+    Averages are per calendar day of the type within the rental span, so a
+    day without activity at a station counts as zero: the expected hourly
+    shortfall or surplus a rebalancing plan has to cover.
+    """
+    demand = station_hourly_demand(trips)
+    span = unique_trips(trips, "rent_ts").agg(F.to_date(F.min("rent_ts")).alias("lo"),
+                                              F.to_date(F.max("rent_ts")).alias("hi"))
+    hol = distinct_holidays(holidays).withColumn("_hol", F.lit(True)).withColumnRenamed("holiday_dt", "base_dt")
+    days = span.select(F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("base_dt")) \
+               .join(hol, "base_dt", "left")
+    off = (iso_weekday(F.col("base_dt")) >= 6) | F.col("_hol").isNotNull()
+    # One row per calendar date of the span, so it stays small enough to broadcast.
+    calendar = F.broadcast(days.select("base_dt", F.when(off, "offday").otherwise("workday").alias("day_type")))
+    counts = F.broadcast(calendar.groupBy("day_type").agg(F.count(F.lit(1)).alias("_days")))
+    per = demand.join(calendar, "base_dt", "inner").groupBy("station_id", "day_type", "base_tm") \
+                .agg(F.sum("rentals").alias("_r"), F.sum("returns").alias("_b"))
+    return per.join(counts, "day_type").select(
+        "station_id", "day_type", "base_tm",
+        (F.col("_r") / F.col("_days")).alias("avg_rentals"),
+        (F.col("_b") / F.col("_days")).alias("avg_returns"),
+        ((F.col("_b") - F.col("_r")) / F.col("_days")).alias("avg_net"))
+
+
+def run_station_net_flow_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return station_net_flow_profile(t.trips, t.holidays)
+
+
 # ---------------------------------------------------------------- SQL tests
 
 _T = "(SELECT DISTINCT * FROM bike_trips)"
@@ -520,3 +554,16 @@ FROM t
 
 
 TRIP_DISTANCE_CHECK_SQL = _distance_sql()
+
+STATION_NET_FLOW_PROFILE_SQL = f"""
+WITH d AS ({STATION_HOURLY_DEMAND_SQL}),
+span AS (SELECT min(CAST(rent_ts AS DATE)) AS lo, max(CAST(rent_ts AS DATE)) AS hi FROM bike_trips),
+cal AS (SELECT CAST(g AS DATE) AS base_dt,
+               CASE WHEN isodow(g) >= 6 OR CAST(g AS DATE) IN (SELECT holiday_dt FROM public_holidays)
+                    THEN 'offday' ELSE 'workday' END AS day_type
+        FROM span, unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS t(g)),
+n AS (SELECT day_type, count(*) AS days FROM cal GROUP BY 1)
+SELECT station_id, day_type, base_tm, sum(rentals) / any_value(n.days) AS avg_rentals,
+       sum(returns) / any_value(n.days) AS avg_returns, (sum(returns) - sum(rentals)) / any_value(n.days) AS avg_net
+FROM d JOIN cal USING (base_dt) JOIN n USING (day_type) GROUP BY 1, 2, 3
+"""

@@ -23,6 +23,7 @@ CASES = [
     ("user_type_mix", demand.run_user_type_mix, demand.USER_TYPE_MIX_SQL),
     ("bike_daily_utilization", demand.run_bike_daily_utilization, demand.BIKE_DAILY_UTILIZATION_SQL),
     ("trip_distance_check", demand.run_trip_distance_check, demand.TRIP_DISTANCE_CHECK_SQL),
+    ("station_net_flow_profile", demand.run_station_net_flow_profile, demand.STATION_NET_FLOW_PROFILE_SQL),
 ]
 
 
