@@ -7,7 +7,9 @@ its spherical cap's bounding box touches (about 3 x 4 cells at mid latitudes).
 The equi-join on the cell key then becomes a shuffle (or a size-checked
 broadcast chosen by adaptive execution) and only nearby candidates are compared
 with the exact haversine angle.  Each (centre, point) pair meets in one cell
-only, so no pair is produced twice.  Longitude cells wrap at the antimeridian,
+only, so no pair is produced twice.  A cell holding very many points (a
+dense district) is split into hashed parts with its centres copied to each
+part, so one crowded cell never lands in a single task.  Longitude cells wrap at the antimeridian,
 and a cap that reaches a pole covers every longitude cell.
 """
 
@@ -22,6 +24,10 @@ from pedalflow.session import work_dir
 from pedalflow.functions.geo import cap_lon_half_width_deg, central_angle, km_to_radians
 
 _CY, _CX = "_cell_y", "_cell_x"
+_SALT, _PARTS = "_cell_salt", "_cell_parts"
+
+# Points per grid cell above which a cell is split across several tasks.
+HOT_CELL_ROWS = 200_000
 
 
 def _grid(angle_rad: float) -> tuple[int, float, int, float]:
@@ -61,7 +67,7 @@ def _centre_cells(centres: DataFrame, lon: str, lat: str, angle_rad: float) -> D
 def radius_join(centres: DataFrame, points: DataFrame, km: float, *,
                 centre_lon: str = "c_lon", centre_lat: str = "c_lat",
                 point_lon: str = "p_lon", point_lat: str = "p_lat",
-                angle_col: str = "angle") -> DataFrame:
+                angle_col: str = "angle", hot_cell_rows: int = HOT_CELL_ROWS) -> DataFrame:
     """All (centre, point) pairs whose central angle is at most the radius.
 
     ``km`` converts to an angle with the package's unit rule (see
@@ -72,21 +78,41 @@ def radius_join(centres: DataFrame, points: DataFrame, km: float, *,
     """
     return radius_join_angle(centres, points, km_to_radians(km), centre_lon=centre_lon,
                              centre_lat=centre_lat, point_lon=point_lon, point_lat=point_lat,
-                             angle_col=angle_col)
+                             angle_col=angle_col, hot_cell_rows=hot_cell_rows)
 
 
 def radius_join_angle(centres: DataFrame, points: DataFrame, angle_rad: float, *,
                       centre_lon: str = "c_lon", centre_lat: str = "c_lat",
                       point_lon: str = "p_lon", point_lat: str = "p_lat",
-                      angle_col: str = "angle") -> DataFrame:
-    """As :func:`radius_join` with the radius given as a central angle in radians."""
+                      angle_col: str = "angle", hot_cell_rows: int = HOT_CELL_ROWS) -> DataFrame:
+    """As :func:`radius_join` with the radius given as a central angle in radians.
+
+    Hot cells are split: a cell holding more than ``hot_cell_rows`` points is
+    divided into ``ceil(count / hot_cell_rows)`` parts, its points spread
+    over the parts by a hash and its centres copied to every part, so no
+    task receives more than about ``hot_cell_rows`` points of one cell.  The
+    per-cell counts are a partial aggregation, and only the hot cells (at
+    most points / ``hot_cell_rows`` rows) are broadcast.
+    """
+    # The bucket of a point is a hash of its own columns, so a retried task
+    # sends every point to the same bucket again.
+    point_cols = points.columns
     c = _centre_cells(centres, centre_lon, centre_lat, angle_rad)
     p = _point_cells(points, point_lon, point_lat, angle_rad)
+    hot = F.broadcast(p.groupBy(_CY, _CX).count()
+                      .where(F.col("count") > hot_cell_rows)
+                      .select(_CY, _CX, F.ceil(F.col("count") / hot_cell_rows).cast("int").alias(_PARTS)))
+    p = p.join(hot, [_CY, _CX], "left").withColumn(
+        _SALT, F.when(F.col(_PARTS).isNull(), F.lit(0))
+                .otherwise(F.pmod(F.xxhash64(*[F.col(x) for x in point_cols]), F.col(_PARTS)).cast("int"))
+    ).drop(_PARTS)
+    c = c.join(hot, [_CY, _CX], "left").withColumn(
+        _SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_PARTS), F.lit(1)) - 1))).drop(_PARTS)
     angle = central_angle(F.col(centre_lon), F.col(centre_lat), F.col(point_lon), F.col(point_lat))
-    return (c.join(p, [_CY, _CX], "inner")
+    return (c.join(p, [_CY, _CX, _SALT], "inner")
             .withColumn(angle_col, angle)
             .where(F.col(angle_col) <= F.lit(angle_rad))
-            .drop(_CY, _CX))
+            .drop(_CY, _CX, _SALT))
 
 
 def nearest_point(centres: DataFrame, points: DataFrame, key: str, point_key: str, *,
