@@ -93,3 +93,16 @@ def test_nightly_refresh_rerun(spark, odd):
     assert list(a) == ["raw_feed_landing", "dong_popul_daily_load", "gu_rain_daily_load",
                        "trip_history_load", "usage_marts_refresh"]
     assert spark.read.parquet(f"{base}/tables/trips").count() == trips_after
+
+
+def test_jdbc_partitioned_read_equals_whole(spark, odd):
+    from pedalflow.plans import usage
+    from pedalflow.sources.jdbc import scan_jdbc, sink_jdbc_replace
+    url = jobs.embedded_db_url("partitioned_read")
+    su = usage.station_usage(RawTables(spark, odd).trips)
+    sink_jdbc_replace(su, url, "SU", jobs.EMBEDDED_DRIVER, max_connections=2)
+    whole = scan_jdbc(spark, url, "SU", properties=jobs.EMBEDDED_DRIVER)
+    parts = scan_jdbc(spark, url, "SU", ["station_id", "rent_amt"], jobs.EMBEDDED_DRIVER,
+                      partition_column="station_id", lower=0, upper=100, num_partitions=4)
+    assert parts.rdd.getNumPartitions() == 4
+    assert rows_of(parts) == rows_of(whole.select("station_id", "rent_amt"))
