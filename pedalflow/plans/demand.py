@@ -201,8 +201,10 @@ def weekday_hour_profile(trips: DataFrame) -> DataFrame:
         .withColumn("weekday", iso_weekday(F.col("_d")).cast("int"))
     counts = t.groupBy("weekday", F.hour("rent_ts").cast("int").alias("base_tm")) \
               .agg(F.count(F.lit(1)).alias("trips"))
-    # At most seven rows, one per weekday.
-    days = F.broadcast(t.groupBy("weekday").agg(F.count_distinct("_d").alias("_days")))
+    # At most seven rows; copies of a trip share its date, so raw rows serve.
+    raw = trips.select(F.to_date("rent_ts").alias("_d"))
+    days = F.broadcast(raw.groupBy(iso_weekday(F.col("_d")).cast("int").alias("weekday"))
+                       .agg(F.count_distinct("_d").alias("_days")))
     return counts.join(days, "weekday").select("weekday", "base_tm", "trips",
                                                (F.col("trips") / F.col("_days")).alias("avg_trips"))
 
@@ -381,8 +383,7 @@ def station_net_flow_profile(trips: DataFrame, holidays: DataFrame) -> DataFrame
     shortfall or surplus a rebalancing plan has to cover.
     """
     demand = station_hourly_demand(trips)
-    span = unique_trips(trips, "rent_ts").agg(F.to_date(F.min("rent_ts")).alias("lo"),
-                                              F.to_date(F.max("rent_ts")).alias("hi"))
+    span = trips.agg(F.to_date(F.min("rent_ts")).alias("lo"), F.to_date(F.max("rent_ts")).alias("hi"))
     hol = distinct_holidays(holidays).withColumn("_hol", F.lit(True)).withColumnRenamed("holiday_dt", "base_dt")
     days = span.select(F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("base_dt")) \
                .join(hol, "base_dt", "left")

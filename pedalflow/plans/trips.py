@@ -42,6 +42,17 @@ def unique_trips(trips: DataFrame, *cols: str) -> DataFrame:
     return unique_by(narrowed, "trip_id")
 
 
+def rental_span(trips: DataFrame) -> tuple:
+    """First and last rental date as scalar-subquery Columns.
+
+    Repeated rows of a trip share its rental time, so no de-duplication is
+    needed; both bounds come from one aggregation, evaluated once.
+    """
+    span = trips.select(F.struct(F.to_date(F.min("rent_ts")).alias("lo"),
+                                 F.to_date(F.max("rent_ts")).alias("hi"))).scalar()
+    return span.getField("lo"), span.getField("hi")
+
+
 def distinct_holidays(holidays: DataFrame) -> DataFrame:
     """Holiday dates, one row each.  At most one row per calendar day, so the
     table stays small enough to broadcast whatever the size of the trips."""
@@ -143,7 +154,7 @@ def holiday_calendar(trips: DataFrame, holidays: DataFrame) -> DataFrame:
     the day's distinct trips (0 on days without any)."""
     t = unique_trips(trips, "rent_ts").withColumn("base_dt", F.to_date("rent_ts"))
     daily = t.groupBy("base_dt").agg(F.count(F.lit(1)).alias("trips"))
-    span = t.agg(F.min("base_dt").alias("lo"), F.max("base_dt").alias("hi"))
+    span = trips.agg(F.to_date(F.min("rent_ts")).alias("lo"), F.to_date(F.max("rent_ts")).alias("hi"))
     dates = span.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("base_dt"))
     names = F.broadcast(holidays.groupBy(F.col("holiday_dt").alias("base_dt"))
                         .agg(F.min("holiday_name").alias("holiday_name"),

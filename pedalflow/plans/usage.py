@@ -52,7 +52,8 @@ def time_usage(trips: DataFrame) -> DataFrame:
     inlined into the projection, so there is no join.
     """
     t = unique_trips(trips, "rent_ts")
-    days = t.select(F.count_distinct(F.to_date("rent_ts"))).scalar()
+    # Copies of a trip share its date, so the day count reads the rows as they are.
+    days = trips.select(F.count_distinct(F.to_date("rent_ts"))).scalar()
     return (t.groupBy(F.hour("rent_ts").cast("int").alias("base_tm"))
             .agg(F.count(F.lit(1)).alias("_n"))
             .select("base_tm", (F.col("_n") / days).cast("double").alias("usage_amt")))
@@ -64,7 +65,8 @@ def month_time_usage(trips: DataFrame) -> DataFrame:
     counts = t.groupBy("base_mm", F.hour("rent_ts").cast("int").alias("base_tm")) \
               .agg(F.count(F.lit(1)).alias("_n"))
     # At most twelve rows, one per month of year.
-    days = F.broadcast(t.groupBy("base_mm").agg(F.count_distinct(F.to_date("rent_ts")).alias("_days")))
+    days = F.broadcast(trips.groupBy(F.date_format("rent_ts", "MM").alias("base_mm"))
+                       .agg(F.count_distinct(F.to_date("rent_ts")).alias("_days")))
     return counts.join(days, "base_mm").select(
         "base_mm", "base_tm", (F.col("_n") / F.col("_days")).cast("double").alias("usage_amt"))
 
