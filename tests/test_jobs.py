@@ -106,3 +106,21 @@ def test_jdbc_partitioned_read_equals_whole(spark, odd):
                       partition_column="station_id", lower=0, upper=100, num_partitions=4)
     assert parts.rdd.getNumPartitions() == 4
     assert rows_of(parts) == rows_of(whole.select("station_id", "rent_amt"))
+
+
+def test_nightly_refresh_stops_at_first_failure(spark, odd):
+    import os
+    import pytest
+    from pedalflow.sources import storage
+    # An input folder missing the rental history, so the trip merge fails
+    # after landing and both daily loads have run.
+    broken = _scratch()
+    for name in os.listdir(odd):
+        if name != "bike_trips.parquet":
+            os.symlink(os.path.join(odd, name), os.path.join(broken, name))
+    base = _scratch()
+    with pytest.raises(jobs.StepFailed, match="trip_history_load"):
+        jobs.nightly_refresh(spark, broken, "2024-06-10", base)
+    assert storage.exists(spark, f"{base}/tables/dong_popul")
+    assert storage.exists(spark, f"{base}/tables/gu_rain")
+    assert not storage.exists(spark, f"{base}/marts")
