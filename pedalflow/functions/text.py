@@ -17,8 +17,9 @@ def is_bad_number(col: Column) -> Column:
 
 
 def clean_label(col: Column) -> Column:
-    """Trim surrounding white space and lower-case, e.g. ' Member' -> 'member'."""
-    return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
+    """Trim surrounding white space (any Unicode space, including no-break and
+    ideographic spaces) and lower-case, e.g. ' Member' -> 'member'."""
+    return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
 
 
 def empty_to_null(col: Column) -> Column:

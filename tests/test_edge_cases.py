@@ -180,3 +180,9 @@ def test_daily_batch_reads_one_landing_day(spark):
     feeds.land_feed(rows, path)
     got = feeds.scan_daily_batch(spark, path, schemas.RAIN_READINGS, "2024-06-03", 1).collect()
     assert [r.RECEIVE_TIME for r in got] == ["2024-06-01 00:00"]
+
+
+def test_ticket_type_cleaning_strips_unicode_spaces(spark):
+    from pedalflow.functions.text import clean_label
+    df = spark.createDataFrame([(" Member",), ("MEMBER　",), (" Day_Pass\t",), ("group",)], "t string")
+    assert [r[0] for r in df.select(clean_label(F.col("t"))).collect()] == ["member", "member", "day_pass", "group"]
