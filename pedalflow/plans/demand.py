@@ -19,7 +19,7 @@ from pedalflow.functions.timefmt import compact_date, iso_weekday, month_key
 from pedalflow.operators.ranking import top_k
 from pedalflow.plans.population import dong_popul
 from pedalflow.plans.rainfall import station_districts
-from pedalflow.plans.trips import distinct_holidays, unique_trips
+from pedalflow.plans.trips import distinct_holidays, rental_span, unique_trips
 from pedalflow.sources.tables import RawTables
 
 
@@ -160,8 +160,8 @@ def rolling_7day_station_usage(trips: DataFrame) -> DataFrame:
     """
     daily = _rentals(trips).groupBy("station_id", F.to_date("rent_ts").alias("day")) \
         .agg(F.count(F.lit(1)).alias("n"))
-    span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
+    # Copies of a trip share its rental time, so the span reads the rows as they are.
+    lo, hi = rental_span(trips.where(F.col("rent_station_id").isNotNull()))
     spread = daily.select("station_id", "n", "day",
                           F.explode(F.sequence(F.col("day"), F.date_add("day", 6))).alias("base_dt"))
     spread = spread.where(F.col("base_dt") <= hi)

@@ -108,11 +108,3 @@ def sink_geo_points(rows: DataFrame, path: str, lon: str = "lon", lat: str = "la
     doc = rows.select(*others, F.struct(F.lit("Point").alias("type"),
                                         F.array(F.col(lon), F.col(lat)).alias("coordinates")).alias("location"))
     doc.write.mode("overwrite").option("encoding", "UTF-8").json(path)
-
-
-def concat_pages(*dfs: DataFrame) -> DataFrame:
-    """Concatenate page row sets by column name, keeping duplicates."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d)
-    return out

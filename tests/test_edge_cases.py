@@ -186,3 +186,11 @@ def test_ticket_type_cleaning_strips_unicode_spaces(spark):
     from pedalflow.functions.text import clean_label
     df = spark.createDataFrame([(" Member",), ("MEMBER　",), (" Day_Pass\t",), ("group",)], "t string")
     assert [r[0] for r in df.select(clean_label(F.col("t"))).collect()] == ["member", "member", "day_pass", "group"]
+
+
+def test_concat_batches_keeps_duplicates(spark):
+    from pedalflow.operators.reshape import concat_batches
+    a = spark.createDataFrame([("1", 1.0), ("1", 1.0)], "code string, v double")
+    b = spark.createDataFrame([(2.0, "2")], "v double, code string")
+    got = sorted(tuple(r) for r in concat_batches(a, b).collect())
+    assert got == [("1", 1.0), ("1", 1.0), ("2", 2.0)]
