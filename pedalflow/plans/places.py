@@ -3,6 +3,8 @@ per-station facility features."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -232,12 +234,40 @@ def run_station_near(spark: SparkSession, root: str) -> DataFrame:
 DEFAULT_CENTRE = (126.9779, 37.5663)
 
 
+def cap_bounding_box(lon0: float, lat0: float, angle_rad: float) -> tuple:
+    """``(lon_min, lat_min, lon_max, lat_max)`` in degrees around a spherical cap,
+    slightly widened against rounding; the longitude bounds are ``None`` when
+    every longitude can fall inside."""
+    pad = 1e-9
+    d = math.degrees(angle_rad) * (1 + pad) + pad
+    lat_lo, lat_hi = max(-90.0, lat0 - d), min(90.0, lat0 + d)
+    if abs(lat0) + math.degrees(angle_rad) >= 90.0:
+        return None, lat_lo, None, lat_hi
+    ratio = math.sin(angle_rad) / math.cos(math.radians(lat0))
+    if ratio >= 1.0:
+        return None, lat_lo, None, lat_hi
+    half = math.degrees(math.asin(ratio)) * (1 + pad) + pad
+    if lon0 - half < -180.0 or lon0 + half > 180.0:
+        return None, lat_lo, None, lat_hi
+    return lon0 - half, lat_lo, lon0 + half, lat_hi
+
+
 def facilities_within_radius(points: DataFrame, lon0: float, lat0: float,
                              km: float = DEFAULT_RADIUS_KM) -> DataFrame:
-    """Facility points inside a spherical cap around one point, with distance."""
+    """Facility points inside a spherical cap around one point, with distance.
+
+    A bounding box of the cap is applied first: on a table with top-level
+    ``lon`` / ``lat`` columns it reaches the Parquet scan as range filters, so
+    row groups far from the centre are skipped.  The longitude bound is left
+    out when the cap crosses the antimeridian or reaches a pole.
+    """
     theta = km_to_radians(km)
+    box = cap_bounding_box(float(lon0), float(lat0), theta)
+    near = points.where(F.col("lat").between(box[1], box[3]))
+    if box[0] is not None:
+        near = near.where(F.col("lon").between(box[0], box[2]))
     angle = central_angle(F.lit(float(lon0)), F.lit(float(lat0)), F.col("lon"), F.col("lat"))
-    return (points.withColumn("_a", angle).where(F.col("_a") <= F.lit(theta))
+    return (near.withColumn("_a", angle).where(F.col("_a") <= F.lit(theta))
             .select("poi_id", "category", "name", "lon", "lat", radians_to_km(F.col("_a")).alias("dist_km")))
 
 

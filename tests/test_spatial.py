@@ -89,3 +89,15 @@ def test_radius_join_plan_has_no_nested_loop(spark):
     p = spark.createDataFrame([(2, 127.0, 37.5)], "pid long, p_lon double, p_lat double")
     plan = radius_join(c, p, 2.0)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_point_search_box_keeps_every_point_inside(spark):
+    from pedalflow.plans.places import facilities_within_radius
+    # Made-up points for the test around three centres: mid latitude, the antimeridian and a pole.
+    for lon0, lat0 in [(127.0, 37.5), (179.995, 10.0), (45.0, 89.995)]:
+        pts = [(i, "park", "p", ((lon0 + dx + 180) % 360) - 180, max(-90.0, min(90.0, lat0 + dy)))
+               for i, (dx, dy) in enumerate((a * 0.007, b * 0.007) for a in range(-4, 5) for b in range(-4, 5))]
+        df = spark.createDataFrame(pts, "poi_id long, category string, name string, lon double, lat double")
+        got = sorted(r.poi_id for r in facilities_within_radius(df, lon0, lat0, 2.0).collect())
+        want = sorted(p[0] for p in pts if haversine(lon0, lat0, p[3], p[4]) <= km_to_radians(2.0))
+        assert got == want and want
