@@ -131,39 +131,48 @@ def chosen_ids(spark: SparkSession, tables: RawTables, ids: list[int] | None) ->
 # ------------------------------------------------------------ entry points
 
 def run_station_count(spark: SparkSession, root: str) -> DataFrame:
+    """Overview tile: number of stations in the facility mart."""
     return station_count(station_near_from(RawTables(spark, root)))
 
 
 def run_total_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Overview tile: total trips over the monthly mart."""
     return total_usage(month_usage(RawTables(spark, root).trips))
 
 
 def run_top_stations(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Overview ranking: the ``k`` busiest stations by rentals, then returns."""
     return top_stations(station_usage(RawTables(spark, root).trips), k)
 
 
 def run_rain_response(spark: SparkSession, root: str, month: str = DEFAULT_RAIN_MONTH) -> DataFrame:
+    """Overview chart: rainy days of the month plus the earliest dry day, by rainfall."""
     t = RawTables(spark, root)
     return rain_response(rain_usage(t.trips, gu_rain(t.rain), month))
 
 
 def run_monthly_series(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data: trips per month in month order."""
     return monthly_series(month_usage(RawTables(spark, root).trips))
 
 
 def run_hourly_series(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data: average daily trips per hour in hour order."""
     return hourly_series(time_usage(RawTables(spark, root).trips))
 
 
 def run_life_vs_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data: average living population beside average daily trips per hour."""
     return population_series(popul_usage_from(RawTables(spark, root)), "life_popul")
 
 
 def run_subway_vs_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data: average subway boardings beside average daily trips per hour."""
     return population_series(popul_usage_from(RawTables(spark, root)), "sub_popul")
 
 
 def run_bus_vs_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data: average bus boardings beside average daily trips per hour."""
     return population_series(popul_usage_from(RawTables(spark, root)), "bus_popul")
 
 
@@ -173,14 +182,17 @@ def _scatter(spark: SparkSession, root: str, build) -> DataFrame:
 
 
 def run_transport_vs_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Scatter data: station usage beside bus stops and subway stations within 2 km."""
     return _scatter(spark, root, transport_vs_usage)
 
 
 def run_neighborhood_vs_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Scatter data: station usage beside neighbourhood facilities within 2 km."""
     return _scatter(spark, root, neighborhood_vs_usage)
 
 
 def run_education_vs_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Scatter data: station usage beside schools within 2 km."""
     return _scatter(spark, root, education_vs_usage)
 
 
@@ -190,14 +202,18 @@ def _around(spark: SparkSession, root: str, categories: list[str], ids: list[int
 
 
 def run_transport_around(spark: SparkSession, root: str, ids: list[int] | None = None) -> DataFrame:
+    """Map layer: chosen stations (default the top three) with bus and subway stops within 2 km."""
     return _around(spark, root, TRANSPORT, ids)
 
 
 def run_neighborhood_around(spark: SparkSession, root: str, ids: list[int] | None = None) -> DataFrame:
+    """Map layer: chosen stations (default the top three) with parks and malls within 2 km."""
     return _around(spark, root, NEIGHBOURHOOD, ids)
 
 
 def run_education_around(spark: SparkSession, root: str, ids: list[int] | None = None) -> DataFrame:
+    """Map layer: chosen stations (default the top three) with schools and tour, culture and event
+    places within 2 km."""
     return _around(spark, root, EDUCATION, ids)
 
 

@@ -45,6 +45,7 @@ def station_hourly_demand(trips: DataFrame) -> DataFrame:
 
 
 def run_station_hourly_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals, returns and net flow per station, date and hour."""
     return station_hourly_demand(RawTables(spark, root).trips)
 
 
@@ -81,6 +82,7 @@ def station_rebalance_need(trips: DataFrame) -> DataFrame:
 
 
 def run_station_rebalance_need(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes needed at opening and peak surplus per station and day."""
     return station_rebalance_need(RawTables(spark, root).trips)
 
 
@@ -115,6 +117,7 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
 
 
 def run_bike_relocations(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals starting away from the bike's last return station."""
     return bike_relocations(RawTables(spark, root).trips)
 
 
@@ -136,10 +139,12 @@ def od_top_routes(flows: DataFrame, k: int = 10) -> DataFrame:
 
 
 def run_od_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and average ride minutes per origin-destination pair."""
     return od_flows(RawTables(spark, root).trips)
 
 
 def run_od_top_routes(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` most travelled routes between two different stations."""
     return od_top_routes(od_flows(RawTables(spark, root).trips), k)
 
 
@@ -176,6 +181,7 @@ def rolling_7day_station_usage(trips: DataFrame) -> DataFrame:
 
 
 def run_rolling_7day_station_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Daily and trailing seven-day rentals per station over the rental span."""
     return rolling_7day_station_usage(RawTables(spark, root).trips)
 
 
@@ -190,6 +196,7 @@ def monthly_station_rank(trips: DataFrame) -> DataFrame:
 
 
 def run_monthly_station_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Stations ranked by rentals within each month, with their share."""
     return monthly_station_rank(RawTables(spark, root).trips)
 
 
@@ -225,10 +232,12 @@ def offday_hour_profile(trips: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def run_weekday_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Average trips per ISO weekday and hour."""
     return weekday_hour_profile(RawTables(spark, root).trips)
 
 
 def run_offday_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Average trips per hour on workdays and offdays."""
     t = RawTables(spark, root)
     return offday_hour_profile(t.trips, t.holidays)
 
@@ -250,6 +259,7 @@ def dong_usage_vs_population(trips: DataFrame, stations: DataFrame, fact: DataFr
 
 
 def run_dong_usage_vs_population(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals per neighbourhood and date beside the day's living population."""
     t = RawTables(spark, root)
     return dong_usage_vs_population(t.trips, t.stations, dong_popul(t.bus, t.subway, t.living, t.dong_codes))
 
@@ -268,6 +278,7 @@ def usage_rollup(trips: DataFrame, stations: DataFrame, codes: DataFrame) -> Dat
 
 
 def run_usage_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals by district, neighbourhood and station with subtotals and a total."""
     t = RawTables(spark, root)
     return usage_rollup(t.trips, t.stations, t.dong_codes)
 
@@ -291,10 +302,12 @@ def user_type_mix(trips: DataFrame) -> DataFrame:
 
 
 def run_trip_duration_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per five-minute duration bin and ticket type."""
     return trip_duration_histogram(RawTables(spark, root).trips)
 
 
 def run_user_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each ticket type among each station's rentals."""
     return user_type_mix(RawTables(spark, root).trips)
 
 
@@ -315,6 +328,7 @@ def bike_daily_utilization(trips: DataFrame) -> DataFrame:
 
 
 def run_bike_daily_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, minutes and stations touched per bike and day."""
     return bike_daily_utilization(RawTables(spark, root).trips)
 
 
@@ -336,6 +350,7 @@ def trip_distance_check(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def run_trip_distance_check(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded ride distance against the straight line between stations."""
     t = RawTables(spark, root)
     return trip_distance_check(t.trips, t.stations)
 
@@ -365,10 +380,12 @@ def trip_duration_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFram
 
 
 def run_approx_distinct_bikes(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct bikes rented per station."""
     return approx_distinct_bikes(RawTables(spark, root).trips)
 
 
 def run_trip_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile ride minutes per station."""
     return trip_duration_quantiles(RawTables(spark, root).trips)
 
 
@@ -401,6 +418,7 @@ def station_net_flow_profile(trips: DataFrame, holidays: DataFrame) -> DataFrame
 
 
 def run_station_net_flow_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Average hourly rentals, returns and net flow per station on workdays and offdays."""
     t = RawTables(spark, root)
     return station_net_flow_profile(t.trips, t.holidays)
 

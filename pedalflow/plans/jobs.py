@@ -58,6 +58,7 @@ DEFAULT_BATCH_DAY = "2024-06-10"
 
 
 def run_raw_feed_landing(spark: SparkSession, root: str, batch_day: str = DEFAULT_BATCH_DAY) -> DataFrame:
+    """Land one batch day of the four feeds under the working folder; one row per feed."""
     return raw_feed_landing(spark, root, batch_day, f"{work_dir(spark)}/landing")
 
 
@@ -92,6 +93,8 @@ def marts_db_round_trip(spark: SparkSession, root: str, url: str,
 
 
 def run_marts_db_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the station marts to an in-process database and rebuild the transport scatter from
+    them."""
     import uuid
     return marts_db_round_trip(spark, root, embedded_db_url(f"marts_{uuid.uuid4().hex[:8]}"), EMBEDDED_DRIVER)
 
@@ -146,6 +149,7 @@ def usage_marts_refresh(spark: SparkSession, root: str, marts_root: str) -> Data
 
 
 def run_usage_marts_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild and publish the seven marts under the working folder; one row per mart."""
     return usage_marts_refresh(spark, root, f"{work_dir(spark)}/marts")
 
 
@@ -192,4 +196,5 @@ DEFAULT_RUN_DATE = "2024-06-10"
 
 
 def run_nightly_refresh(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """One night's run for ``run_date`` under the working folder; one row per step."""
     return nightly_refresh(spark, root, run_date, work_dir(spark))

@@ -79,6 +79,7 @@ def facility_points(docs: DataFrame) -> DataFrame:
 
 
 def run_facility_points_load(spark: SparkSession, root: str) -> DataFrame:
+    """Normalise facility documents, quarantine unusable ones and publish the point table."""
     points, quarantine = split_facility_points(RawTables(spark, root).facility_points)
     base = f"{work_dir(spark)}/tables"
     quarantine.write.mode("overwrite").parquet(f"{base}/facility_points_quarantine")
@@ -129,6 +130,7 @@ def road_features(files: DataFrame) -> DataFrame:
 
 
 def run_road_features_load(spark: SparkSession, root: str) -> DataFrame:
+    """Parse road files, quarantine unusable ones and publish the road table."""
     roads, quarantine = split_road_files(RawTables(spark, root).road_files)
     base = f"{work_dir(spark)}/tables"
     quarantine.write.mode("overwrite").parquet(f"{base}/roads_quarantine")
@@ -154,6 +156,7 @@ def station_point_documents(master: DataFrame) -> DataFrame:
 
 
 def run_station_master_load(spark: SparkSession, root: str) -> DataFrame:
+    """De-duplicate stations, export located ones as GeoJSON and publish the station table."""
     base = f"{work_dir(spark)}/tables"
     master = station_master(RawTables(spark, root).stations).checkpoint()
     station_point_documents(master).write.mode("overwrite").option("encoding", "UTF-8") \
@@ -214,16 +217,19 @@ def station_near_from(tables: RawTables, km: float = DEFAULT_RADIUS_KM) -> DataF
 
 
 def run_station_poi_pairs(spark: SparkSession, root: str, km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+    """Every station and facility point pair within ``km``."""
     t = RawTables(spark, root)
     return station_poi_pairs(t.stations, facility_points(t.facility_points), km)
 
 
 def run_station_road_pairs(spark: SparkSession, root: str, km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+    """Station and road pairs with the whole road within ``km``."""
     t = RawTables(spark, root)
     return station_road_pairs(t.stations, road_features(t.road_files), km)
 
 
 def run_station_near(spark: SparkSession, root: str) -> DataFrame:
+    """Build and publish the per-station facility count mart."""
     near = station_near_from(RawTables(spark, root))
     return spark.read.parquet(publish_table(near, f"{work_dir(spark)}/marts/station_near"))
 
@@ -273,6 +279,7 @@ def facilities_within_radius(points: DataFrame, lon0: float, lat0: float,
 
 def run_facilities_within_radius(spark: SparkSession, root: str, lon0: float = DEFAULT_CENTRE[0],
                                  lat0: float = DEFAULT_CENTRE[1], km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+    """Facility points within ``km`` of one point (default the city hall)."""
     return facilities_within_radius(facility_points(RawTables(spark, root).facility_points), lon0, lat0, km)
 
 
@@ -285,6 +292,7 @@ def nearest_subway_distance(stations: DataFrame, points: DataFrame) -> DataFrame
 
 
 def run_nearest_subway_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest subway station and its distance for every located station."""
     t = RawTables(spark, root)
     return nearest_subway_distance(t.stations, facility_points(t.facility_points))
 
@@ -301,6 +309,7 @@ def station_crowding(stations: DataFrame, km: float = CROWDING_RADIUS_KM) -> Dat
 
 
 def run_station_crowding(spark: SparkSession, root: str, km: float = CROWDING_RADIUS_KM) -> DataFrame:
+    """Other stations within ``km`` (default 0.5) of each station."""
     return station_crowding(RawTables(spark, root).stations, km)
 
 

@@ -129,6 +129,8 @@ DEFAULT_POPULATION_RUN_DATE = "2024-06-10"
 
 def run_dong_popul_daily_load(spark: SparkSession, root: str,
                               run_date: str = DEFAULT_POPULATION_RUN_DATE) -> DataFrame:
+    """Daily population load for ``run_date``: replaces the data date six days earlier in the fact
+    under the working folder and returns the rows written."""
     return dong_popul_daily_load(spark, root, run_date, f"{work_dir(spark)}/tables/dong_popul")
 
 
@@ -145,6 +147,7 @@ def gu_population_hourly(fact: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def run_gu_population_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Living, bus and subway population per district, date and hour."""
     t = RawTables(spark, root)
     return gu_population_hourly(dong_popul(t.bus, t.subway, t.living, t.dong_codes), t.dong_codes)
 
@@ -196,6 +199,7 @@ def feed_completeness(bus: DataFrame, subway: DataFrame, life: DataFrame, codes:
 
 
 def run_feed_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Completeness of the three population feeds per data date."""
     t = RawTables(spark, root)
     return feed_completeness(t.bus, t.subway, t.living, t.dong_codes)
 

@@ -83,6 +83,8 @@ DEFAULT_RAIN_RUN_DATE = "2024-06-10"
 
 def run_gu_rain_daily_load(spark: SparkSession, root: str,
                            run_date: str = DEFAULT_RAIN_RUN_DATE) -> DataFrame:
+    """Daily rain load for ``run_date``: replaces yesterday's partition of the fact under the
+    working folder and returns the rows written."""
     return gu_rain_daily_load(spark, root, run_date, f"{work_dir(spark)}/tables/gu_rain")
 
 
@@ -103,6 +105,7 @@ def gu_daily_rain(fact: DataFrame) -> DataFrame:
 
 
 def run_gu_daily_rain(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rainfall per district from district-office gauges."""
     return gu_daily_rain(gu_rain(RawTables(spark, root).rain))
 
 
@@ -124,6 +127,7 @@ def rain_gauge_coverage(readings: DataFrame) -> DataFrame:
 
 
 def run_rain_gauge_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Readings received per gauge and date against the 144 expected."""
     return rain_gauge_coverage(RawTables(spark, root).rain)
 
 
@@ -153,6 +157,7 @@ def hourly_rain_usage(trips: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def run_hourly_rain_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Trips beside mean district rainfall per date and hour."""
     t = RawTables(spark, root)
     return hourly_rain_usage(t.trips, t.rain)
 
@@ -189,21 +194,28 @@ def dry_trips(trips: DataFrame, stations: DataFrame, codes: DataFrame, readings:
 
 
 def run_dry_trips(spark: SparkSession, root: str, grain: str = "hour") -> DataFrame:
+    """Trips outside wet slots of their station's district (``grain`` hour or day)."""
     t = RawTables(spark, root)
     return dry_trips(t.trips, t.stations, t.dong_codes, t.rain, grain)
 
 
-GU_RAIN_FACT_SQL = """
+def _gu_rain_sql(extra_filter: str = "") -> str:
+    """DuckDB SQL of the rain fact, optionally over a subset of readings."""
+    return f"""
 SELECT TRY_CAST(RAINFALL10 AS DOUBLE) AS rain_amt, GU_CODE AS gu_cd,
        split_part(RECEIVE_TIME, ' ', 1) AS base_dt,
        CASE WHEN strpos(RECEIVE_TIME, ' ') > 0 THEN split_part(RECEIVE_TIME, ' ', 2) END AS base_tm,
        GU_NAME AS gu_name
-FROM (SELECT DISTINCT * EXCLUDE (batch_dt) FROM rain_readings WHERE ends_with(RAINGAUGE_NAME, '구청'))
+FROM (SELECT DISTINCT * EXCLUDE (batch_dt) FROM rain_readings
+      WHERE ends_with(RAINGAUGE_NAME, '구청') {extra_filter})
 """
 
-GU_RAIN_DAILY_LOAD_SQL = f"""
-SELECT * FROM ({GU_RAIN_FACT_SQL.replace("WHERE ends_with", f"WHERE batch_dt <= DATE '{DEFAULT_RAIN_RUN_DATE}' AND starts_with(RECEIVE_TIME, '{rain_data_date(DEFAULT_RAIN_RUN_DATE)}') AND ends_with")})
-"""
+
+GU_RAIN_FACT_SQL = _gu_rain_sql()
+
+GU_RAIN_DAILY_LOAD_SQL = _gu_rain_sql(
+    f"AND batch_dt <= DATE '{DEFAULT_RAIN_RUN_DATE}' "
+    f"AND starts_with(RECEIVE_TIME, '{rain_data_date(DEFAULT_RAIN_RUN_DATE)}')")
 
 GU_DAILY_RAIN_SQL = f"""
 SELECT gu_cd, base_dt, min(gu_name) AS gu_name, count(*) AS readings, sum(rain_amt) AS rain_mm,

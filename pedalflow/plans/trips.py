@@ -170,11 +170,13 @@ def holiday_calendar(trips: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def run_trip_calendar_features(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar attributes and holiday flags for every trip."""
     t = RawTables(spark, root)
     return trip_calendar_features(t.trips, t.holidays)
 
 
 def run_holiday_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Every date of the rental span with calendar flags and its trip count."""
     t = RawTables(spark, root)
     return holiday_calendar(t.trips, t.holidays)
 
@@ -215,6 +217,7 @@ def trip_quality_report(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def run_trip_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of data-quality issues in the rental history."""
     t = RawTables(spark, root)
     return trip_quality_report(t.trips, t.stations)
 

@@ -103,18 +103,22 @@ def rain_usage(trips: DataFrame, fact: DataFrame, month: str = DEFAULT_RAIN_MONT
 # ------------------------------------------------------------- entry points
 
 def run_station_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Build and publish the station usage mart; returns the published table."""
     return _publish(spark, station_usage(RawTables(spark, root).trips), "station_usage")
 
 
 def run_month_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Build and publish the monthly usage mart; returns the published table."""
     return _publish(spark, month_usage(RawTables(spark, root).trips), "month_usage")
 
 
 def run_time_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Build and publish the hourly usage mart; returns the published table."""
     return _publish(spark, time_usage(RawTables(spark, root).trips), "time_usage")
 
 
 def run_month_time_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Build and publish the month-of-year by hour usage mart; returns the published table."""
     return _publish(spark, month_time_usage(RawTables(spark, root).trips), "month_time_usage")
 
 
@@ -124,10 +128,12 @@ def popul_usage_from(tables: RawTables) -> DataFrame:
 
 
 def run_popul_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Build and publish the population-hour usage mart; returns the published table."""
     return _publish(spark, popul_usage_from(RawTables(spark, root)), "popul_usage")
 
 
 def run_rain_usage(spark: SparkSession, root: str, month: str = DEFAULT_RAIN_MONTH) -> DataFrame:
+    """Build and publish the rain usage mart for one month; returns the published table."""
     t = RawTables(spark, root)
     return _publish(spark, rain_usage(t.trips, gu_rain(t.rain), month), "rain_usage")
 

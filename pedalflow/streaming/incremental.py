@@ -126,6 +126,7 @@ def trips_stream_dedup(spark: SparkSession, landing: str, table: str, checkpoint
 
 
 def run_trips_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Land every trip batch, stream them into a table holding each trip once, return it."""
     from pedalflow.plans.jobs import land_all_batches
     base = new_work_path(spark, "trip_stream")
     landing = land_all_batches(spark, root, "bike_trips", f"{base}/landing")
@@ -173,6 +174,7 @@ def trips_stream_station_hourly(spark: SparkSession, landing: str, base: str,
 
 
 def run_trips_stream_station_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Land every trip batch and stream them into hourly rentals per station."""
     from pedalflow.plans.jobs import land_all_batches
     base = new_work_path(spark, "trip_hourly_stream")
     landing = land_all_batches(spark, root, "bike_trips", f"{base}/landing")
@@ -204,6 +206,7 @@ def rain_stream_gu_hourly(spark: SparkSession, landing: str, base: str,
 
 
 def run_rain_stream_gu_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Land every rain batch and stream them into hourly rainfall per district."""
     from pedalflow.plans.jobs import land_all_batches
     base = new_work_path(spark, "rain_hourly_stream")
     landing = land_all_batches(spark, root, "rain_readings", f"{base}/landing")
