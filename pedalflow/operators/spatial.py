@@ -116,7 +116,7 @@ def radius_join_angle(centres: DataFrame, points: DataFrame, angle_rad: float, *
 
 
 def nearest_point(centres: DataFrame, points: DataFrame, key: str, point_key: str, *,
-                  start_km: float = 2.0, growth: float = 8.0,
+                  start_km: float = 2.0, growth: float = 32.0,
                   centre_lon: str = "c_lon", centre_lat: str = "c_lat",
                   point_lon: str = "p_lon", point_lat: str = "p_lat") -> DataFrame:
     """Exact nearest point per centre, with no distance limit.
