@@ -24,11 +24,20 @@ def _stream(spark: SparkSession, path: str, schema, files_per_trigger: int | Non
     return reader.json(path)
 
 
-def _run(stream: DataFrame, checkpoint: str, handler) -> None:
-    """Process everything landed so far, then stop (restartable from the checkpoint)."""
-    q = (stream.writeStream.foreachBatch(handler)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def _run(stream: DataFrame, checkpoint: str, handler, processing_time: str | None = None):
+    """Run the stream from its checkpoint.
+
+    Without ``processing_time`` everything landed so far is processed and
+    the call returns when done (a scheduled catch-up run).  With an interval
+    such as ``"5 minutes"`` the query keeps running and its handle is
+    returned for the caller to monitor or stop.
+    """
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    q = writer.trigger(availableNow=True).start()
     q.awaitTermination()
+    return None
 
 
 def _append_new(spark: SparkSession, batch: DataFrame, target: str, keys: list[str],
@@ -67,7 +76,7 @@ def _rain_stream_rows(stream: DataFrame) -> DataFrame:
 
 
 def gu_rain_incremental_load(spark: SparkSession, landing: str, fact_path: str, checkpoint: str,
-                             files_per_trigger: int | None = None) -> None:
+                             files_per_trigger: int | None = None, processing_time: str | None = None):
     """Stream landed rain readings into the rain fact, each reading once.
 
     A reading is identified by its gauge and receive time; copies landing in
@@ -81,7 +90,7 @@ def gu_rain_incremental_load(spark: SparkSession, landing: str, fact_path: str,
     def handle(batch: DataFrame, _epoch: int) -> None:
         _append_new(batch.sparkSession, batch, fact_path, RAIN_KEYS, "base_dt", schema)
 
-    _run(rows, checkpoint, handle)
+    return _run(rows, checkpoint, handle, processing_time)
 
 
 RAIN_TABLE_SCHEMA = "gauge_cd string, rain_amt double, gu_cd string, base_tm string, gu_name string, base_dt string"
@@ -104,7 +113,7 @@ def run_gu_rain_incremental_load(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------- trip table
 
 def trips_stream_dedup(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                       files_per_trigger: int | None = None, on_new=None) -> None:
+                       files_per_trigger: int | None = None, on_new=None, processing_time: str | None = None):
     """Stream landed trip rows into a table holding each trip_id once.
 
     The table is partitioned by rental date; a trip's copies share it, so the
@@ -122,7 +131,7 @@ def trips_stream_dedup(spark: SparkSession, landing: str, table: str, checkpoint
         if on_new is not None:
             on_new(batch, epoch)
 
-    _run(stream, checkpoint, handle)
+    return _run(stream, checkpoint, handle, processing_time)
 
 
 def run_trips_stream_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -71,3 +71,16 @@ def test_hour_start_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row.a == row.b == dt.datetime(2024, 3, 10, 2, 0)
+
+
+def test_continuous_trigger_returns_a_running_query(spark, odd):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = RawTables(spark, odd).rain
+    land_feed(raw, f"{base}/landing")
+    query = incremental.gu_rain_incremental_load(spark, f"{base}/landing", f"{base}/fact", f"{base}/ckpt",
+                                                 processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(incremental.read_rain_fact(spark, f"{base}/fact")) == rows_of(gu_rain(raw))
