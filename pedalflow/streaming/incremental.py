@@ -157,9 +157,12 @@ def _refresh_hours(spark: SparkSession, source: DataFrame, touched_dates: DataFr
 
 
 def trips_stream_station_hourly(spark: SparkSession, landing: str, base: str,
-                                files_per_trigger: int | None = None) -> str:
+                                files_per_trigger: int | None = None, processing_time: str | None = None):
     """Streaming hourly rentals per station; late rows update their hour.
 
+    Returns the hourly table's folder after a catch-up run, or the running
+    query when ``processing_time`` is given.
+
     New trips go into the de-duplicated trip table; the hourly counts of every
     date a batch touched are then recomputed from that table.
     """
@@ -178,8 +181,9 @@ def trips_stream_station_hourly(spark: SparkSession, landing: str, base: str,
         src = read_partitioned(spark, table, schema).withColumn("_day", F.col("rent_dt"))
         _refresh_hours(spark, src, batch.select(F.col("rent_dt").alias("_day")), hourly, build)
 
-    trips_stream_dedup(spark, landing, table, f"{base}/checkpoint", files_per_trigger, on_new)
-    return hourly
+    query = trips_stream_dedup(spark, landing, table, f"{base}/checkpoint", files_per_trigger, on_new,
+                               processing_time)
+    return query if processing_time else hourly
 
 
 def run_trips_stream_station_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -192,8 +196,12 @@ def run_trips_stream_station_hourly(spark: SparkSession, root: str) -> DataFrame
 
 
 def rain_stream_gu_hourly(spark: SparkSession, landing: str, base: str,
-                          files_per_trigger: int | None = None) -> str:
-    """Streaming hourly rainfall per district; late readings update their hour."""
+                          files_per_trigger: int | None = None, processing_time: str | None = None):
+    """Streaming hourly rainfall per district; late readings update their hour.
+
+    Returns the hourly table's folder after a catch-up run, or the running
+    query when ``processing_time`` is given.
+    """
     work_dir(spark)
     fact, hourly = f"{base}/gu_rain", f"{base}/gu_hourly"
     rows = _rain_stream_rows(_stream(spark, landing, schemas.RAIN_READINGS, files_per_trigger))
@@ -210,8 +218,8 @@ def rain_stream_gu_hourly(spark: SparkSession, landing: str, base: str,
         src = read_partitioned(s, fact, schema).withColumn("_day", F.col("base_dt"))
         _refresh_hours(s, src, batch.select(F.col("base_dt").alias("_day")), hourly, build)
 
-    _run(rows, f"{base}/checkpoint", handle)
-    return hourly
+    query = _run(rows, f"{base}/checkpoint", handle, processing_time)
+    return query if processing_time else hourly
 
 
 def run_rain_stream_gu_hourly(spark: SparkSession, root: str) -> DataFrame:
