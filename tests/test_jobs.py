@@ -124,3 +124,14 @@ def test_nightly_refresh_stops_at_first_failure(spark, odd):
     assert storage.exists(spark, f"{base}/tables/dong_popul")
     assert storage.exists(spark, f"{base}/tables/gu_rain")
     assert not storage.exists(spark, f"{base}/marts")
+
+
+def test_jdbc_column_list_is_pushed_to_the_database(spark, odd):
+    from pedalflow.plans import places
+    from pedalflow.sources.jdbc import scan_jdbc, sink_jdbc_replace
+    url = jobs.embedded_db_url("column_list")
+    sink_jdbc_replace(places.station_near_from(RawTables(spark, odd)), url, "NEAR", jobs.EMBEDDED_DRIVER)
+    near = scan_jdbc(spark, url, "NEAR", ["station_id", "bus_cnt", "sub_cnt"], jobs.EMBEDDED_DRIVER)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert read_schema == "struct<station_id:bigint,bus_cnt:bigint,sub_cnt:bigint>"
