@@ -1,15 +1,15 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text.
-Both hold the same common words; the toxic one also holds the word beginnings
-that toxic documents use far more often than ordinary ones, and the ordinary
-one the reverse.  A text is cut into windows, each window is compressed with
+Both hold the words most common in ordinary text; the toxic one also holds the
+word beginnings that toxic documents use far more often.  A text is cut into windows, each window is compressed with
 both, and the bytes that the toxic dictionary saves are turned into a
 probability by thresholds calibrated on documents that neither dictionary saw.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,12 +24,14 @@ from pyspark.sql import types as T
 from pedalflow.llm.frames import fold, with_row
 from pedalflow.session import work_dir
 
-WINDOW_WORDS = 16
-COMMON_WORDS = 100
-SEGMENTS = 160
+WINDOW_WORDS = 24
+COMMON_WORDS = 30
+SEGMENTS = 400
+CONTRAST = 0.125        # correlation of a word beginning with toxicity from which the toxic dictionary holds it
 SEGMENT_CHARS = (4, 10)
 SAMPLE_ROWS = 10_000    # labelled documents of each kind at most that a model is fitted on
-FEATURES = 4
+GAINS = (1, 2, 3, 4, 6)     # bytes saved in a window
+FEATURES = len(GAINS) + 3
 
 
 @dataclass
@@ -55,18 +57,15 @@ class ToxicityModel:
 
 
 def features(text: str | None, pair: tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor]) -> list[float]:
-    """What the window lengths of one text say: a constant, the largest and the summed gain, and the text's length."""
+    """What the window lengths of one text say: a constant, the largest gain, windows by gain, all windows."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     ordinary, toxic = pair[0].compress, pair[1].compress
-    best = total = 0
+    gains = []
     for begin in range(0, len(words), WINDOW_WORDS):
         window = b" %b " % b" ".join(words[begin:begin + WINDOW_WORDS])
-        gain = len(ordinary(window)) - len(toxic(window))
-        if gain > 0:
-            total += gain
-            best = max(best, gain)
-    windows = -(-len(words) // WINDOW_WORDS)
-    return [1.0, float(min(best, 12)), float(np.log1p(total)), float(np.log1p(windows))]
+        gains.append(len(ordinary(window)) - len(toxic(window)))
+    counts = [len(gains), *(sum(gain >= least for gain in gains) for least in GAINS)]
+    return [1.0, float(min(max(gains, default=0), 12)), *map(math.log1p, counts)]
 
 
 def _segments(text: str | None) -> tuple[set[str], set[str]]:
@@ -96,17 +95,17 @@ def count_segments(docs: DataFrame) -> DataFrame:
                                              F.sum(F.expr("if(toxic = 1, 0, n)")).alias("ordinary")))
 
 
-def _strongest(rows: list, own: str, other: str) -> bytes:
-    """The telling segments, without those that a longer one nearly always replaces, the strongest last."""
+def _strongest(rows: list) -> bytes:
+    """The telling segments, without those that a longer one nearly always continues, the most frequent last."""
     longest: dict[str, int] = {}
     kept = []
     for row in sorted(rows, key=lambda r: (-len(r["segment"]), r["segment"])):
-        if longest.get(row["segment"], 0) < 0.9 * row[own]:
+        if longest.get(row["segment"], 0) < 0.9 * row["toxic"]:
             kept.append(row)
         for k in range(1, len(row["segment"])):
             start = row["segment"][:k]
-            longest[start] = max(longest.get(start, 0), row[own])
-    kept.sort(key=lambda r: (r[own] - r[other], r["segment"]))
+            longest[start] = max(longest.get(start, 0), row["toxic"])
+    kept.sort(key=lambda r: (r["toxic"], r["segment"]))
     return "".join(f" {r['segment']}" for r in kept[-SEGMENTS:]).encode()
 
 
@@ -128,20 +127,20 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     n_toxic, n_ordinary = sizes.get(1, 0), sum(n for kind, n in sizes.items() if kind != 1)
     if not n_toxic or not n_ordinary:
         rate = n_toxic / max(n_toxic + n_ordinary, 1)
-        return ToxicityModel(b"", b"", np.array([np.log((rate + 0.01) / (1.01 - rate)), 0, 0, 0]))
+        return ToxicityModel(b"", b"", np.array([math.log((rate + 0.01) / (1.01 - rate))] + [0.0] * (FEATURES - 1)))
     counts = count_segments(sample).checkpoint()
     share = (F.col("toxic") + F.col("ordinary")) / (n_toxic + n_ordinary)
     strength = ((F.col("toxic") / n_toxic - F.col("ordinary") / n_ordinary)
                 / F.sqrt(share * (1 - share + 1e-9) * (1 / n_toxic + 1 / n_ordinary)))
     starts = counts.where("not whole and toxic + ordinary > 2").withColumn("strength", strength)
-    telling = {side: starts.where(sign * F.col("strength") > 4).orderBy(-sign * F.col("strength"), "segment")
-               .limit(4 * SEGMENTS).collect() for side, sign in (("toxic", 1), ("ordinary", -1))}
+    least = max(4.0, CONTRAST * math.sqrt(n_toxic + n_ordinary))
+    telling = (starts.where(F.col("strength") > least).orderBy(F.desc("strength"), "segment")
+               .limit(4 * SEGMENTS).collect())
     common = counts.where("whole").orderBy(F.desc("ordinary"), "segment").limit(COMMON_WORDS).collect()
     shared = " ".join(["", *(r["segment"] for r in reversed(common)), ""]).encode()
-    own = {"toxic": _strongest(telling["toxic"], "toxic", "ordinary"),
-           "ordinary": _strongest(telling["ordinary"], "ordinary", "toxic")}
-    width = len(own["toxic"])     # both of one length, so that common words cost the same
-    model = ToxicityModel(own["ordinary"][-width:].rjust(width) + shared, own["toxic"] + shared, np.zeros(FEATURES))
+    own = _strongest(telling)
+    # Both of one length, so that common words cost the same.
+    model = ToxicityModel(b"\1" * len(own) + shared, own + shared, np.zeros(FEATURES))
     held = with_features(rows.where("fold = 4").select("doc_id", "text", "toxic"), model)
     held = held.select("features", "row.toxic").toArrow()
     if held.num_rows:
