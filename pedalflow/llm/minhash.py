@@ -56,8 +56,8 @@ def fingerprints(texts: pa.Array, shingle: int = SHINGLE_WORDS) -> np.ndarray:
     attempt = 0
     while len(row):
         attempt += 1
-        pick = (mix(bin_.astype(np.uint64) * _STEPS[62] + np.uint64(attempt) * _STEPS[63])
-                % np.uint64(BINS)).astype(np.int64)
+        number = bin_.astype(np.uint64) + np.uint64(attempt * BINS)
+        pick = (mix(number * _STEPS[63]) % np.uint64(BINS)).astype(np.int64)
         found = filled[row, pick]
         least[row[found], bin_[found]] = least[row[found], pick[found]]
         row, bin_ = row[~found], bin_[~found]
