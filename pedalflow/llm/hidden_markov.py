@@ -37,7 +37,7 @@ END_HASH = 0            # the word hash that stands for the end mark
 STEPS = 4
 STRETCH = 256
 FREQUENT_WORDS = 65_536
-BLOCK = 16 << 20
+BLOCK = 4 << 20
 
 
 @dataclass
@@ -125,7 +125,7 @@ def baum_welch_step(training: DataFrame, model: HiddenMarkovModel, average: np.n
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0.0
-        for block in blocks(batches, limit=BLOCK // 4, each=64):
+        for block in blocks(batches, limit=BLOCK, each=64):
             line, first = sequences(split_words(block.column(0)))
             total = total + expected_counts(line, *_stretches(first), shared.value)
         if isinstance(total, np.ndarray):
