@@ -6,14 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_number(col: Column) -> Column:
-    """Numeric text as a double; null for null, empty or non-numeric text."""
-    return col.try_cast("double")
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 
+def parse_number(col: Column) -> Column:
+    """Numeric text as a double; null for null, empty or non-numeric text.
 
-def is_bad_number(col: Column) -> Column:
-    """True when the text is null, empty or not a number."""
-    return parse_number(col).isNull()
+    A plain cast also takes type suffixes and names such as ``1d`` or ``NaN``,
+    so the text is checked first.
+    """
+    return F.when(col.rlike(NUMBER), col.try_cast("double"))
 
 
 def clean_label(col: Column) -> Column:

@@ -17,11 +17,6 @@ def split_date_time(text: Column) -> tuple[Column, Column]:
     return F.get(parts, 0), F.get(parts, 1)
 
 
-def batch_date_key(day: Column, lag_days: int, fmt: str = "yyyyMMdd") -> Column:
-    """The date ``lag_days`` before ``day``, formatted as text (default yyyyMMdd)."""
-    return F.date_format(F.date_sub(day, lag_days), fmt)
-
-
 def iso_weekday(day: Column) -> Column:
     """ISO day number: Monday 1 to Sunday 7."""
     return F.weekday(day) + 1

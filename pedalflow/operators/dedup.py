@@ -14,16 +14,6 @@ def unique_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def drop_repeated_landings(df: DataFrame, landing_col: str = "batch_dt") -> DataFrame:
-    """Rows identical in every column except the landing date count once.
-
-    The earliest landing date of a repeated row is kept, so lateness measures
-    the first arrival.  Partial aggregation combines copies before the shuffle.
-    """
-    keys = [c for c in df.columns if c != landing_col]
-    return df.groupBy(*keys).agg(F.min(landing_col).alias(landing_col)).select(*df.columns)
-
-
 def repeated_count(df: DataFrame, landing_col: str = "batch_dt") -> DataFrame:
     """Per row identity (all columns but the landing date): its number of copies."""
     keys = [c for c in df.columns if c != landing_col]

@@ -26,8 +26,8 @@ from pedalflow.functions.geo import cap_lon_half_width_deg, central_angle, km_to
 _CY, _CX = "_cell_y", "_cell_x"
 _SALT, _PARTS = "_cell_salt", "_cell_parts"
 
-# Points per grid cell above which a cell is split across several tasks.
-HOT_CELL_ROWS = 200_000
+# Pairs to compare in a grid cell that one task gets at most.
+HOT_CELL_PAIRS = 50_000_000
 
 
 def _grid(angle_rad: float) -> tuple[int, float, int, float]:
@@ -67,7 +67,7 @@ def _centre_cells(centres: DataFrame, lon: str, lat: str, angle_rad: float) -> D
 def radius_join(centres: DataFrame, points: DataFrame, km: float, *,
                 centre_lon: str = "c_lon", centre_lat: str = "c_lat",
                 point_lon: str = "p_lon", point_lat: str = "p_lat",
-                angle_col: str = "angle", hot_cell_rows: int = HOT_CELL_ROWS) -> DataFrame:
+                angle_col: str = "angle", hot_cell_pairs: int = HOT_CELL_PAIRS) -> DataFrame:
     """All (centre, point) pairs whose central angle is at most the radius.
 
     ``km`` converts to an angle with the package's unit rule (see
@@ -78,30 +78,29 @@ def radius_join(centres: DataFrame, points: DataFrame, km: float, *,
     """
     return radius_join_angle(centres, points, km_to_radians(km), centre_lon=centre_lon,
                              centre_lat=centre_lat, point_lon=point_lon, point_lat=point_lat,
-                             angle_col=angle_col, hot_cell_rows=hot_cell_rows)
+                             angle_col=angle_col, hot_cell_pairs=hot_cell_pairs)
 
 
 def radius_join_angle(centres: DataFrame, points: DataFrame, angle_rad: float, *,
                       centre_lon: str = "c_lon", centre_lat: str = "c_lat",
                       point_lon: str = "p_lon", point_lat: str = "p_lat",
-                      angle_col: str = "angle", hot_cell_rows: int = HOT_CELL_ROWS) -> DataFrame:
+                      angle_col: str = "angle", hot_cell_pairs: int = HOT_CELL_PAIRS) -> DataFrame:
     """As :func:`radius_join` with the radius given as a central angle in radians.
 
-    Hot cells are split: a cell holding more than ``hot_cell_rows`` points is
-    divided into ``ceil(count / hot_cell_rows)`` parts, its points spread
-    over the parts by a hash and its centres copied to every part, so no
-    task receives more than about ``hot_cell_rows`` points of one cell.  The
-    per-cell counts are a partial aggregation, and only the hot cells (at
-    most points / ``hot_cell_rows`` rows) are broadcast.
+    Hot cells are split: a cell whose centres and points make more than
+    ``hot_cell_pairs`` pairs is divided into parts, its points spread over the
+    parts by a hash and its centres copied to every part.  The counts per cell
+    are partial aggregations; the parts are found by a join on the cell.
     """
     # The bucket of a point is a hash of its own columns, so a retried task
     # sends every point to the same bucket again.
     point_cols = points.columns
     c = _centre_cells(centres, centre_lon, centre_lat, angle_rad)
     p = _point_cells(points, point_lon, point_lat, angle_rad)
-    hot = F.broadcast(p.groupBy(_CY, _CX).count()
-                      .where(F.col("count") > hot_cell_rows)
-                      .select(_CY, _CX, F.ceil(F.col("count") / hot_cell_rows).cast("int").alias(_PARTS)))
+    hot = (p.groupBy(_CY, _CX).agg(F.count("*").alias("_points"))
+           .join(c.groupBy(_CY, _CX).agg(F.count("*").alias("_centres")), [_CY, _CX])
+           .withColumn(_PARTS, F.least("_points", F.ceil(F.col("_points") * F.col("_centres") / hot_cell_pairs)).cast("int"))
+           .where(F.col(_PARTS) > 1).select(_CY, _CX, _PARTS))
     p = p.join(hot, [_CY, _CX], "left").withColumn(
         _SALT, F.when(F.col(_PARTS).isNull(), F.lit(0))
                 .otherwise(F.pmod(F.xxhash64(*[F.col(x) for x in point_cols]), F.col(_PARTS)).cast("int"))
@@ -116,7 +115,7 @@ def radius_join_angle(centres: DataFrame, points: DataFrame, angle_rad: float, *
 
 
 def nearest_point(centres: DataFrame, points: DataFrame, key: str, point_key: str, *,
-                  start_km: float = 2.0, growth: float = 32.0,
+                  start_km: float = 2.0, growth: float = 4.0,
                   centre_lon: str = "c_lon", centre_lat: str = "c_lat",
                   point_lon: str = "p_lon", point_lat: str = "p_lat") -> DataFrame:
     """Exact nearest point per centre, with no distance limit.
@@ -127,14 +126,16 @@ def nearest_point(centres: DataFrame, points: DataFrame, key: str, point_key: st
     until the radius spans the sphere.  Ties go to the smallest point key.
     Each round's results are checkpointed, and the unresolved centres are
     always derived from the base table and those results, so the lineage
-    never grows with the number of rounds.
+    never grows with the number of rounds.  Each distinct coordinate is searched
+    once, so that centres recorded at one far-off place cost as much as one.
 
     Returns ``key, point_key, angle`` for every centre with coordinates; the
     point columns are null when there are no points at all.
     """
     work_dir(centres.sparkSession)
-    base = centres.select(key, centre_lon, centre_lat).where(
-        F.col(centre_lon).isNotNull() & F.col(centre_lat).isNotNull())
+    at = [centre_lon, centre_lat]
+    located = centres.select(key, *at).where(F.col(centre_lon).isNotNull() & F.col(centre_lat).isNotNull())
+    base = located.select(*at).distinct()
     pts = points.select(point_key, point_lon, point_lat)
     remaining = base
     found: list[DataFrame] = []
@@ -142,21 +143,21 @@ def nearest_point(centres: DataFrame, points: DataFrame, key: str, point_key: st
     while True:
         pairs = radius_join_angle(remaining, pts, angle, centre_lon=centre_lon, centre_lat=centre_lat,
                                   point_lon=point_lon, point_lat=point_lat, angle_col="angle")
-        best = (pairs.groupBy(key)
+        best = (pairs.groupBy(*at)
                 .agg(F.min(F.struct("angle", point_key)).alias("_best"))
-                .select(key, F.col("_best")[point_key].alias(point_key), F.col("_best.angle").alias("angle"))
+                .select(*at, F.col("_best")[point_key].alias(point_key), F.col("_best.angle").alias("angle"))
                 .checkpoint())
         found.append(best)
         if angle >= math.pi:
             break
-        done = found[0].select(key)
+        done = found[0].select(*at)
         for part in found[1:]:
-            done = done.unionByName(part.select(key))
-        remaining = base.join(done, key, "left_anti")
+            done = done.unionByName(part.select(*at))
+        remaining = base.join(done, at, "left_anti")
         if remaining.isEmpty():
             break
         angle = min(angle * growth, math.pi)
     resolved = found[0]
     for part in found[1:]:
         resolved = resolved.unionByName(part)
-    return base.select(key).join(resolved, key, "left")
+    return located.join(resolved, at, "left").select(key, point_key, "angle")

@@ -148,7 +148,7 @@ def run_top_stations(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 def run_rain_response(spark: SparkSession, root: str, month: str = DEFAULT_RAIN_MONTH) -> DataFrame:
     """Overview chart: rainy days of the month plus the earliest dry day, by rainfall."""
     t = RawTables(spark, root)
-    return rain_response(rain_usage(t.trips, gu_rain(t.rain), month))
+    return rain_response(rain_usage(t.trips, gu_rain(readings_of(t.rain, month)), month))
 
 
 def run_monthly_series(spark: SparkSession, root: str) -> DataFrame:

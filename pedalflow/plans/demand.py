@@ -160,24 +160,19 @@ def rolling_7day_station_usage(trips: DataFrame) -> DataFrame:
     """Per station and date in the rental span: rentals that day and in the
     seven days ending that day.
 
-    Each day's count is sent to the seven dates whose window contains it and
-    summed there, so the rolling sum is an aggregation, not a window.
+    The window runs over the daily grid, which has one row per station and
+    date however many rentals a station has.
     """
-    daily = _rentals(trips).groupBy("station_id", F.to_date("rent_ts").alias("day")) \
+    daily = _rentals(trips).groupBy("station_id", F.to_date("rent_ts").alias("base_dt")) \
         .agg(F.count(F.lit(1)).alias("n"))
     # Copies of a trip share its rental time, so the span reads the rows as they are.
     lo, hi = rental_span(trips.where(F.col("rent_station_id").isNotNull()))
-    spread = daily.select("station_id", "n", "day",
-                          F.explode(F.sequence(F.col("day"), F.date_add("day", 6))).alias("base_dt"))
-    spread = spread.where(F.col("base_dt") <= hi)
-    rolled = spread.groupBy("station_id", "base_dt").agg(
-        F.sum("n").alias("rentals_7d"),
-        F.sum(F.when(F.col("day") == F.col("base_dt"), F.col("n")).otherwise(0)).alias("rentals"))
     grid = daily.select("station_id").distinct().select(
         "station_id", F.explode(F.sequence(lo, hi)).alias("base_dt"))
-    return grid.join(rolled, ["station_id", "base_dt"], "left").select(
-        "station_id", "base_dt", F.coalesce("rentals", F.lit(0)).cast("bigint").alias("rentals"),
-        F.coalesce("rentals_7d", F.lit(0)).cast("bigint").alias("rentals_7d"))
+    week = Window.partitionBy("station_id").orderBy("base_dt").rowsBetween(-6, 0)
+    n = F.coalesce("n", F.lit(0))
+    return grid.join(daily, ["station_id", "base_dt"], "left").select(
+        "station_id", "base_dt", n.cast("bigint").alias("rentals"), F.sum(n).over(week).cast("bigint").alias("rentals_7d"))
 
 
 def run_rolling_7day_station_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -218,13 +213,14 @@ def weekday_hour_profile(trips: DataFrame) -> DataFrame:
 
 def offday_hour_profile(trips: DataFrame, holidays: DataFrame) -> DataFrame:
     """Trips and average trips per day per hour, workdays against offdays."""
-    t = unique_trips(trips, "rent_ts").withColumn("_d", F.to_date("rent_ts"))
+    hourly = (unique_trips(trips, "rent_ts")
+              .groupBy(F.to_date("rent_ts").alias("_d"), F.hour("rent_ts").cast("int").alias("base_tm"))
+              .agg(F.count(F.lit(1)).alias("n")))
     hol = distinct_holidays(holidays).withColumn("_hol", F.lit(True))
-    t = t.join(hol, t["_d"] == hol["holiday_dt"], "left")
+    t = hourly.join(hol, hourly["_d"] == hol["holiday_dt"], "left")
     off = (iso_weekday(F.col("_d")) >= 6) | F.col("_hol").isNotNull()
     t = t.withColumn("day_type", F.when(off, F.lit("offday")).otherwise(F.lit("workday")))
-    counts = t.groupBy("day_type", F.hour("rent_ts").cast("int").alias("base_tm")) \
-              .agg(F.count(F.lit(1)).alias("trips"))
+    counts = t.groupBy("day_type", "base_tm").agg(F.sum("n").alias("trips"))
     # Two rows: workday and offday.
     days = F.broadcast(t.groupBy("day_type").agg(F.count_distinct("_d").alias("_days")))
     return counts.join(days, "day_type").select("day_type", "base_tm", "trips",
@@ -247,9 +243,10 @@ def run_offday_hour_profile(spark: SparkSession, root: str) -> DataFrame:
 def dong_usage_vs_population(trips: DataFrame, stations: DataFrame, fact: DataFrame) -> DataFrame:
     """Per neighbourhood and date: rentals at its stations beside its living population."""
     st = stations.select(F.col("station_id").alias("rent_station_id"), "dong_cd").dropDuplicates(["rent_station_id"])
-    t = unique_trips(trips, "rent_station_id", "rent_ts").join(st, "rent_station_id", "inner") \
-        .where(F.col("dong_cd").isNotNull())
-    rentals = t.groupBy("dong_cd", F.to_date("rent_ts").alias("base_dt")).agg(F.count(F.lit(1)).alias("rentals"))
+    per_station = (unique_trips(trips, "rent_station_id", "rent_ts")
+                   .groupBy("rent_station_id", F.to_date("rent_ts").alias("base_dt")).agg(F.count(F.lit(1)).alias("n")))
+    rentals = (per_station.join(st.where(F.col("dong_cd").isNotNull()), "rent_station_id", "inner")
+               .groupBy("dong_cd", "base_dt").agg(F.sum("n").alias("rentals")))
     pop = fact.groupBy("dong_cd", compact_date(F.col("base_dt")).alias("base_dt")) \
               .agg(F.sum("life_popul").alias("life_popul_sum"))
     ratio = F.when(F.col("life_popul_sum").isNull() | (F.col("life_popul_sum") == 0), F.lit(None)) \
@@ -270,10 +267,11 @@ def usage_rollup(trips: DataFrame, stations: DataFrame, codes: DataFrame) -> Dat
     ``level`` counts the rolled-up columns: 0 per station, 3 for the total.
     """
     gu = station_districts(stations, codes).withColumnRenamed("station_id", "rent_station_id")
-    t = unique_trips(trips, "rent_station_id").where(F.col("rent_station_id").isNotNull()) \
-        .join(gu, "rent_station_id", "left").withColumnRenamed("rent_station_id", "station_id")
+    per_station = (unique_trips(trips, "rent_station_id").where(F.col("rent_station_id").isNotNull())
+                   .groupBy("rent_station_id").agg(F.count(F.lit(1)).alias("n")))
+    t = per_station.join(gu, "rent_station_id", "left").withColumnRenamed("rent_station_id", "station_id")
     return (t.rollup("gu_cd", "dong_cd", "station_id")
-            .agg(F.count(F.lit(1)).alias("trips"), F.bit_count(F.grouping_id()).cast("int").alias("level"))
+            .agg(F.sum("n").alias("trips"), F.bit_count(F.grouping_id()).cast("int").alias("level"))
             .select("level", "gu_cd", "dong_cd", "station_id", "trips"))
 
 

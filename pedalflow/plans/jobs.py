@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pedalflow.plans import dashboard, places, population, rainfall, trips, usage
 from pedalflow.session import work_dir
 from pedalflow.sources import schemas
-from pedalflow.sources.feeds import land_feed, scan_landing
+from pedalflow.sources.feeds import land_day, land_feed, scan_landing
 from pedalflow.sources.jdbc import scan_jdbc, sink_jdbc_append, sink_jdbc_replace
-from pedalflow.sources.sinks import publish_table
+from pedalflow.sources.sinks import replace_table
 from pedalflow.sources.tables import RawTables, read_raw
 
 LANDED_FEEDS = ["bus_boardings", "subway_boardings", "living_population", "rain_readings"]
@@ -40,7 +40,7 @@ def raw_feed_landing(spark: SparkSession, root: str, batch_day: str, landing_roo
     for feed in LANDED_FEEDS:
         rows = read_raw(spark, root, feed).where(F.col("batch_dt") == F.lit(batch_day).cast("date"))
         path = f"{landing_root}/{feed}"
-        land_feed(rows, path)
+        land_day(rows, path, batch_day)
         landed = scan_landing(spark, path, schemas.RAW_TABLES[feed]) \
             .where(F.col("batch_dt") == F.lit(batch_day).cast("date"))
         counts.append((feed, landed.count()))
@@ -80,6 +80,23 @@ def run_gu_rain_jdbc_append(spark: SparkSession, root: str,
     return scan_jdbc(spark, url, "GU_RAIN", properties=EMBEDDED_DRIVER).select(*rainfall.FACT_COLUMNS)
 
 
+def dong_popul_jdbc_append(spark: SparkSession, root: str, run_date: str, url: str, table: str,
+                           properties: dict[str, str] | None = None) -> None:
+    """Append one daily population fact batch to a database table (no de-duplication)."""
+    t = RawTables(spark, root)
+    batch = population.dong_popul_for_run(t.bus, t.subway, t.living, t.dong_codes, run_date)
+    sink_jdbc_append(batch, url, table, properties)
+
+
+def run_dong_popul_jdbc_append(spark: SparkSession, root: str,
+                               run_date: str = population.DEFAULT_POPULATION_RUN_DATE) -> DataFrame:
+    """One append into a fresh embedded table, read back."""
+    import uuid
+    url = embedded_db_url(f"popul_{uuid.uuid4().hex[:8]}")
+    dong_popul_jdbc_append(spark, root, run_date, url, "DONG_POPUL", EMBEDDED_DRIVER)
+    return scan_jdbc(spark, url, "DONG_POPUL", properties=EMBEDDED_DRIVER).select(*population.FACT_COLUMNS)
+
+
 def marts_db_round_trip(spark: SparkSession, root: str, url: str,
                         properties: dict[str, str] | None = None) -> DataFrame:
     """Publish station_usage and station_near to a database and rebuild the
@@ -123,7 +140,7 @@ def build_marts(tables: RawTables, rain_month: str = usage.DEFAULT_RAIN_MONTH) -
         "time_usage": lambda: usage.time_usage(once),
         "month_time_usage": lambda: usage.month_time_usage(once),
         "popul_usage": lambda: usage.popul_usage(once, fact),
-        "rain_usage": lambda: usage.rain_usage(once, rainfall.gu_rain(t.rain), rain_month),
+        "rain_usage": lambda: usage.rain_usage(once, rainfall.gu_rain(rainfall.readings_of(t.rain, rain_month)), rain_month),
         "station_near": lambda: places.station_near_from(t),
     }
 
@@ -131,14 +148,14 @@ def build_marts(tables: RawTables, rain_month: str = usage.DEFAULT_RAIN_MONTH) -
 def usage_marts_refresh(spark: SparkSession, root: str, marts_root: str) -> DataFrame:
     """Rebuild and publish all seven marts; one row per mart with its row count.
 
-    Each mart is published as a new committed version, so a failed run leaves
-    every mart either as it was or fully replaced.
+    A mart is computed before its old rows go, so a failing computation leaves
+    it as it was.
     """
     work_dir(spark)
     builders = build_marts(RawTables(spark, root))
 
     def publish(name: str) -> tuple[str, int]:
-        version = publish_table(builders[name](), f"{marts_root}/{name}")
+        version = replace_table(builders[name](), f"{marts_root}/{name}")
         return name, spark.read.parquet(version).count()
 
     # The marts are independent Spark jobs; submitting them from a few

@@ -13,7 +13,7 @@ from pedalflow.functions.geo import central_angle, km_to_radians, point_document
 from pedalflow.functions.text import empty_to_null
 from pedalflow.operators.spatial import nearest_point, radius_join
 from pedalflow.session import work_dir
-from pedalflow.sources.sinks import publish_table
+from pedalflow.sources.sinks import replace_table
 from pedalflow.sources.tables import RawTables
 
 DEFAULT_RADIUS_KM = 2.0
@@ -83,7 +83,7 @@ def run_facility_points_load(spark: SparkSession, root: str) -> DataFrame:
     points, quarantine = split_facility_points(RawTables(spark, root).facility_points)
     base = f"{work_dir(spark)}/tables"
     quarantine.write.mode("overwrite").parquet(f"{base}/facility_points_quarantine")
-    return spark.read.parquet(publish_table(points, f"{base}/facility_points"))
+    return spark.read.parquet(replace_table(points, f"{base}/facility_points"))
 
 
 # --------------------------------------------------------------------- roads
@@ -134,7 +134,7 @@ def run_road_features_load(spark: SparkSession, root: str) -> DataFrame:
     roads, quarantine = split_road_files(RawTables(spark, root).road_files)
     base = f"{work_dir(spark)}/tables"
     quarantine.write.mode("overwrite").parquet(f"{base}/roads_quarantine")
-    return spark.read.parquet(publish_table(roads, f"{base}/roads"))
+    return spark.read.parquet(replace_table(roads, f"{base}/roads"))
 
 
 # ------------------------------------------------------------------ stations
@@ -161,7 +161,7 @@ def run_station_master_load(spark: SparkSession, root: str) -> DataFrame:
     master = station_master(RawTables(spark, root).stations).checkpoint()
     station_point_documents(master).write.mode("overwrite").option("encoding", "UTF-8") \
         .json(f"{base}/station_points_geojson")
-    return spark.read.parquet(publish_table(master, f"{base}/stations"))
+    return spark.read.parquet(replace_table(master, f"{base}/stations"))
 
 
 def located_stations(stations: DataFrame) -> DataFrame:
@@ -231,7 +231,7 @@ def run_station_road_pairs(spark: SparkSession, root: str, km: float = DEFAULT_R
 def run_station_near(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish the per-station facility count mart."""
     near = station_near_from(RawTables(spark, root))
-    return spark.read.parquet(publish_table(near, f"{work_dir(spark)}/marts/station_near"))
+    return spark.read.parquet(replace_table(near, f"{work_dir(spark)}/marts/station_near"))
 
 
 # ------------------------------------------------------------ point searches
@@ -424,25 +424,25 @@ def place_key(name) -> F.Column:
 
 def enrich_places(places: DataFrame, lookup: DataFrame, name_col: str = "name",
                   lookup_name_col: str = "name", attach: list[str] | None = None,
-                  prefer: str | None = None) -> DataFrame:
+                  prefer: str | None = None, category_col: str = "category") -> DataFrame:
     """Attach separately sourced attributes (coordinates, ratings) to a place list.
 
-    Places and lookup rows meet on :func:`place_key` of their names.  Each key
+    Places and lookup rows meet on their category and :func:`place_key` of their
+    names; a blank name matches nothing.  Each key
     keeps one lookup row (the smallest ``prefer`` value, else the smallest
     attached values), so a place never fans out; unmatched places stay with
     null attributes and ``matched`` false.  Reducing the lookup to one row
     per key is an aggregation, so a popular name does not gather in one task.
     """
-    attach = attach or [c for c in lookup.columns if c != lookup_name_col]
+    attach = attach or [c for c in lookup.columns if c not in (lookup_name_col, category_col)]
     order = [prefer] if prefer else attach
-    best = (lookup.where(F.col(lookup_name_col).isNotNull())
-            .withColumn("_key", place_key(F.col(lookup_name_col)))
-            .groupBy("_key")
+    best = (lookup.withColumn("_key", place_key(F.col(lookup_name_col))).where(F.col("_key") != "")
+            .groupBy(category_col, "_key")
             .agg(F.min(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_a_{c}") for c in attach]))
                  .alias("_pick")))
-    best = best.select("_key", *[F.col(f"_pick._a_{c}").alias(c) for c in attach], F.lit(True).alias("matched"))
-    out = places.withColumn("_key", place_key(F.col(name_col))).join(best, "_key", "left")
-    return out.drop("_key").withColumn("matched", F.coalesce(F.col("matched"), F.lit(False)))
+    best = best.select(category_col, "_key", *[F.col(f"_pick._a_{c}").alias(c) for c in attach], F.lit(True).alias("matched"))
+    out = places.withColumn("_key", place_key(F.col(name_col))).join(best, [category_col, "_key"], "left")
+    return out.select(*places.columns, *attach, "matched").withColumn("matched", F.coalesce(F.col("matched"), F.lit(False)))
 
 
 TOUR_AND_CULTURE = ["tour", "culture"]
@@ -451,3 +451,17 @@ TOUR_AND_CULTURE = ["tour", "culture"]
 def tour_culture_places(points: DataFrame) -> DataFrame:
     """The tour and culture place lists (id, category, name) from facility points."""
     return points.where(F.col("category").isin(TOUR_AND_CULTURE)).select("poi_id", "category", "name")
+
+
+def listed_places(listings: DataFrame) -> DataFrame:
+    """A second source's tour and culture places in the shape of a lookup, the latest listing preferred."""
+    return listings.select("listing_id", category_of(F.col("collection")).alias("category"),
+                           F.col("place_nm").alias("name"), "lon", "lat", "rating",
+                           F.struct(-F.unix_date("collected_dt"), "listing_id").alias("latest"))
+
+
+def run_enrich_places(spark: SparkSession, root: str) -> DataFrame:
+    """Tour and culture places with the coordinates and rating that the second source lists for them."""
+    t = RawTables(spark, root)
+    return enrich_places(tour_culture_places(facility_points(t.facility_points)), listed_places(t.listings),
+                         attach=["lon", "lat", "rating"], prefer="latest")

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions.text import parse_number
 from pedalflow.functions.timefmt import compact_date
+from pedalflow.operators.dedup import repeated_count
 from pedalflow.operators.ranking import sorted_for_write
 from pedalflow.operators.reshape import unpivot_hours
 from pedalflow.session import work_dir
 from pedalflow.sources.schemas import BUS_PREFIX, HOURS, SUBWAY_PREFIX
-from pedalflow.sources.sinks import read_partitioned, publish_table, replace_partitions
+from pedalflow.sources.sinks import read_partitioned, rebuild_partitioned, replace_partition, replace_table
 from pedalflow.sources.tables import RawTables
 
 # The population feeds publish six days late, so a daily run loads the data
@@ -82,7 +83,7 @@ def run_dong_code_dim(spark: SparkSession, root: str) -> DataFrame:
     """Load the code list and publish it as the code dimension table."""
     dim = dong_code_dim(RawTables(spark, root).dong_codes)
     path = f"{work_dir(spark)}/tables/dong_code"
-    return spark.read.parquet(publish_table(dim, path))
+    return spark.read.parquet(replace_table(dim, path))
 
 
 def run_dong_popul_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +91,7 @@ def run_dong_popul_fact(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     fact = dong_popul(t.bus, t.subway, t.living, t.dong_codes)
     path = f"{work_dir(spark)}/tables/dong_popul_all"
-    sorted_for_write(fact, "base_dt", "base_tm", "dong_cd").write.mode("overwrite").partitionBy("base_dt").parquet(path)
+    rebuild_partitioned(sorted_for_write(fact, "base_dt", "base_tm", "dong_cd"), path, "base_dt")
     return read_partitioned(spark, path, fact.schema).select(*FACT_COLUMNS)
 
 
@@ -120,7 +121,8 @@ def dong_popul_daily_load(spark: SparkSession, root: str, run_date: str, fact_pa
     work_dir(spark)
     t = RawTables(spark, root)
     rows = dong_popul_for_run(t.bus, t.subway, t.living, t.dong_codes, run_date).checkpoint()
-    replace_partitions(sorted_for_write(rows, "base_dt", "base_tm", "dong_cd"), fact_path, "base_dt")
+    replace_partition(rows.sortWithinPartitions("base_tm", "dong_cd"), fact_path, "base_dt",
+                      population_data_date(run_date))
     return rows
 
 
@@ -155,8 +157,7 @@ def run_gu_population_hourly(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------- feed completeness
 
 def _transit_completeness(feed: DataFrame, name: str, prefix: str, known: DataFrame) -> DataFrame:
-    ids = [c for c in feed.columns if c != "batch_dt"]
-    grouped = feed.groupBy(*ids).agg(F.count(F.lit(1)).alias("_copies"), F.min("batch_dt").alias("batch_dt"))
+    grouped = repeated_count(feed)
     nulls = sum((F.col(f"{prefix}{h}HH").isNull().cast("int") for h in HOURS), F.lit(0))
     rows = (grouped.withColumn("_nulls", nulls)
             .withColumn("_late", F.col("batch_dt") > F.date_add(compact_date(F.col("CRTR_DT")), 6))
@@ -167,13 +168,12 @@ def _transit_completeness(feed: DataFrame, name: str, prefix: str, known: DataFr
         F.count_distinct(F.when(F.col("_known").isNull(), F.col("ADMDONG_ID"))).alias("unknown_codes"),
         F.sum("_nulls").cast("bigint").alias("null_values"),
         F.count_if(F.coalesce(F.col("_late"), F.lit(False))).alias("late_rows"),
-        F.sum(F.col("_copies") - 1).cast("bigint").alias("repeated_rows"),
+        F.sum(F.col("copies") - 1).cast("bigint").alias("repeated_rows"),
     ).withColumn("feed", F.lit(name))
 
 
 def _life_completeness(feed: DataFrame, known: DataFrame) -> DataFrame:
-    ids = [c for c in feed.columns if c != "batch_dt"]
-    grouped = feed.groupBy(*ids).agg(F.count(F.lit(1)).alias("_copies"), F.min("batch_dt").alias("batch_dt"))
+    grouped = repeated_count(feed)
     rows = (grouped
             .withColumn("_late", F.col("batch_dt") > F.date_add(compact_date(F.col("STDR_DE_ID")), 6))
             .join(known, F.col("ADSTRD_CODE_SE") == known["_code"], "left"))
@@ -183,7 +183,7 @@ def _life_completeness(feed: DataFrame, known: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("_known").isNull(), F.col("ADSTRD_CODE_SE"))).alias("unknown_codes"),
         F.count_if(parse_number(F.col("TOT_LVPOP_CO")).isNull()).alias("null_values"),
         F.count_if(F.coalesce(F.col("_late"), F.lit(False))).alias("late_rows"),
-        F.sum(F.col("_copies") - 1).cast("bigint").alias("repeated_rows"),
+        F.sum(F.col("copies") - 1).cast("bigint").alias("repeated_rows"),
     ).withColumn("feed", F.lit("living_population"))
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions.text import parse_number
 from pedalflow.functions.timefmt import split_date_time
+from pedalflow.operators.dedup import repeated_count
 from pedalflow.operators.ranking import sorted_for_write
 from pedalflow.plans.trips import unique_trips
 from pedalflow.session import work_dir
-from pedalflow.sources.sinks import read_partitioned, replace_partitions
+from pedalflow.sources.sinks import read_partitioned, rebuild_partitioned, replace_partition
 from pedalflow.sources.tables import RawTables
 
 # Gauges at district offices have names ending in this suffix ("district office").
@@ -31,12 +32,16 @@ def district_gauges(readings: DataFrame, suffix: str = DISTRICT_OFFICE_SUFFIX) -
     return readings.where(F.col("RAINGAUGE_NAME").endswith(suffix))
 
 
-def rain_fact_rows(readings: DataFrame) -> DataFrame:
-    """Map readings to the fact's shape: amount, district, date and time text."""
+def readings_of(readings: DataFrame, period: str) -> DataFrame:
+    """Readings received in a month or on a day, given as the beginning of their time text; reaches the scan."""
+    return readings.where(F.col("RECEIVE_TIME").startswith(period))
+
+
+def rain_fact_columns() -> list[Column]:
+    """The fact's columns from a reading's: amount, district, date and time text."""
     day, clock = split_date_time(F.col("RECEIVE_TIME"))
-    return readings.select(parse_number(F.col("RAINFALL10")).alias("rain_amt"),
-                           F.col("GU_CODE").alias("gu_cd"), day.alias("base_dt"),
-                           clock.alias("base_tm"), F.col("GU_NAME").alias("gu_name"))
+    return [parse_number(F.col("RAINFALL10")).alias("rain_amt"), F.col("GU_CODE").alias("gu_cd"),
+            day.alias("base_dt"), clock.alias("base_tm"), F.col("GU_NAME").alias("gu_name")]
 
 
 def gu_rain(readings: DataFrame) -> DataFrame:
@@ -45,14 +50,14 @@ def gu_rain(readings: DataFrame) -> DataFrame:
     District-office gauges only; rows identical except for the landing date
     count once.
     """
-    return rain_fact_rows(district_gauges(readings).drop("batch_dt").distinct())
+    return district_gauges(readings).drop("batch_dt").distinct().select(*rain_fact_columns())
 
 
 def run_gu_rain_fact(spark: SparkSession, root: str) -> DataFrame:
     """Build the fact over all readings and write it partitioned by base_dt."""
     fact = gu_rain(RawTables(spark, root).rain)
     path = f"{work_dir(spark)}/tables/gu_rain_all"
-    sorted_for_write(fact, "base_dt", "base_tm", "gu_cd").write.mode("overwrite").partitionBy("base_dt").parquet(path)
+    rebuild_partitioned(sorted_for_write(fact, "base_dt", "base_tm", "gu_cd"), path, "base_dt")
     return read_partitioned(spark, path, fact.schema).select(*FACT_COLUMNS)
 
 
@@ -74,7 +79,7 @@ def gu_rain_daily_load(spark: SparkSession, root: str, run_date: str, fact_path:
     """Daily job: replace the reading date's partition of the fact; return its rows."""
     work_dir(spark)
     rows = gu_rain_for_run(RawTables(spark, root).rain, run_date).checkpoint()
-    replace_partitions(sorted_for_write(rows, "base_dt", "base_tm", "gu_cd"), fact_path, "base_dt")
+    replace_partition(rows.sortWithinPartitions("base_tm", "gu_cd"), fact_path, "base_dt", rain_data_date(run_date))
     return rows
 
 
@@ -112,8 +117,7 @@ def run_gu_daily_rain(spark: SparkSession, root: str) -> DataFrame:
 def rain_gauge_coverage(readings: DataFrame) -> DataFrame:
     """Per gauge and date: slots received out of 144, missing, bad and late rows,
     and repeated landings.  All gauges, not only district offices."""
-    ids = [c for c in readings.columns if c != "batch_dt"]
-    once = readings.groupBy(*ids).agg(F.count(F.lit(1)).alias("_copies"), F.min("batch_dt").alias("batch_dt"))
+    once = repeated_count(readings)
     day, _ = split_date_time(F.col("RECEIVE_TIME"))
     once = once.withColumn("base_dt", day)
     late = F.col("batch_dt") > F.date_add(F.try_to_date(F.col("base_dt"), "yyyy-MM-dd"), RAIN_LAG_DAYS)
@@ -123,7 +127,7 @@ def rain_gauge_coverage(readings: DataFrame) -> DataFrame:
         (F.lit(SLOTS_PER_DAY) - slots).cast("bigint").alias("missing"),
         F.count_if(parse_number(F.col("RAINFALL10")).isNull()).alias("bad_amounts"),
         F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"),
-        F.sum(F.col("_copies") - 1).cast("bigint").alias("repeated_rows"))
+        F.sum(F.col("copies") - 1).cast("bigint").alias("repeated_rows"))
 
 
 def run_rain_gauge_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pedalflow.operators.dedup import unique_by
 from pedalflow.operators.ranking import sorted_for_write
 from pedalflow.session import work_dir
 from pedalflow.sources import storage
-from pedalflow.sources.sinks import read_partitioned, replace_partitions
+from pedalflow.sources.sinks import read_partitioned, rebuild_partitioned, replace_partitions
 from pedalflow.sources.tables import RawTables
 
 TRIP_COLUMNS = ["trip_id", "bike_no", "rent_ts", "rent_station_id", "return_ts",
@@ -104,7 +104,7 @@ def merge_trip_batch(spark: SparkSession, table_path: str, batch: DataFrame,
     if storage.exists(spark, table_path):
         # One row per calendar date: small whatever the batch size.
         dates = F.broadcast(clean.select("rent_dt").distinct())
-        existing = spark.read.parquet(table_path).join(dates, "rent_dt", "left_semi")
+        existing = read_partitioned(spark, table_path, clean.schema).join(dates, "rent_dt", "left_semi")
         kept = existing.join(clean.select("trip_id"), "trip_id", "left_anti")
         merged = kept.unionByName(clean).checkpoint()
     else:
@@ -123,8 +123,8 @@ def run_trip_history_load(spark: SparkSession, root: str) -> DataFrame:
     tables = RawTables(spark, root)
     clean, quarantine = split_valid_trips(tables.trips)
     base = f"{work_dir(spark)}/tables"
-    write_trip_table(clean, f"{base}/trips")
-    quarantine.write.mode("overwrite").partitionBy("batch_dt").parquet(f"{base}/trips_quarantine")
+    rebuild_partitioned(sorted_for_write(clean, "rent_dt", "rent_station_id", "rent_ts"), f"{base}/trips", "rent_dt")
+    rebuild_partitioned(quarantine, f"{base}/trips_quarantine", "batch_dt")
     return read_partitioned(spark, f"{base}/trips", clean.schema).select(*TRIP_COLUMNS, "rent_dt")
 
 
@@ -195,21 +195,24 @@ def trip_quality_report(trips: DataFrame, stations: DataFrame) -> DataFrame:
                      "user_type", "batch_dt")
     known = stations.select(F.col("station_id").alias("rent_station_id")).distinct() \
                     .withColumn("_known", F.lit(True))
-    t = t.join(known, "rent_station_id", "left")
 
     def n(cond):
         return F.count_if(F.coalesce(cond, F.lit(False)))
 
-    per_trip = t.agg(
+    # Counted per station first, so that only one row of a busy station meets the station master.
+    per_station = t.groupBy("rent_station_id").agg(
         F.count(F.lit(1)).alias("trips"),
         n(F.col("rent_station_id").isNull()).alias("null_rent_station"),
-        n(F.col("rent_station_id").isNotNull() & F.col("_known").isNull()).alias("unknown_rent_station"),
         n(F.col("return_ts").isNull()).alias("unreturned"),
         n(F.col("return_ts") < F.col("rent_ts")).alias("return_before_rent"),
         n(F.col("use_meters").isNull() | (F.col("use_meters") == 0)).alias("null_or_zero_meters"),
         n(F.col("batch_dt") > F.date_add(F.to_date("rent_ts"), 1)).alias("late"),
         n(F.col("user_type") != clean_label(F.col("user_type"))).alias("odd_user_type"),
-    )
+    ).join(known, "rent_station_id", "left")
+    unknown = F.when(F.col("rent_station_id").isNotNull() & F.col("_known").isNull(), F.col("trips")).otherwise(0)
+    totals = [c for c in per_station.columns if c not in ("rent_station_id", "_known")]
+    per_trip = per_station.agg(F.coalesce(F.sum(unknown), F.lit(0)).alias("unknown_rent_station"),
+                               *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in totals))
     wide = (per_trip.withColumn("total_rows", total_rows)
             .withColumn("repeated_rows", F.col("total_rows") - F.col("trips")))
     stack = ", ".join(f"'{c}', CAST({c} AS BIGINT)" for c in QUALITY_CHECKS)

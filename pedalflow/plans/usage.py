@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions.timefmt import month_key
 from pedalflow.plans.population import dong_popul
-from pedalflow.plans.rainfall import gu_rain, mean_district_rain
+from pedalflow.plans.rainfall import gu_rain, mean_district_rain, readings_of
 from pedalflow.plans.trips import unique_trips
 from pedalflow.session import work_dir
-from pedalflow.sources.sinks import publish_table
+from pedalflow.sources.sinks import replace_table
 from pedalflow.sources.tables import RawTables
 
 DEFAULT_RAIN_MONTH = "2024-06"
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write a mart as a new committed version and return it read back."""
-    return spark.read.parquet(publish_table(df, f"{work_dir(spark)}/marts/{name}"))
+    """Write a mart in place of the last one and return it read back."""
+    return spark.read.parquet(replace_table(df, f"{work_dir(spark)}/marts/{name}"))
 
 
 def station_usage(trips: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def run_popul_usage(spark: SparkSession, root: str) -> DataFrame:
 def run_rain_usage(spark: SparkSession, root: str, month: str = DEFAULT_RAIN_MONTH) -> DataFrame:
     """Build and publish the rain usage mart for one month; returns the published table."""
     t = RawTables(spark, root)
-    return _publish(spark, rain_usage(t.trips, gu_rain(t.rain), month), "rain_usage")
+    return _publish(spark, rain_usage(t.trips, gu_rain(readings_of(t.rain, month)), month), "rain_usage")
 
 
 STATION_USAGE_SQL = """

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pedalflow.functions.geo import point_lon_lat
-from pedalflow.functions.timefmt import batch_date_key
 from pedalflow.sources.schemas import GEO_POINT
 
 # Service names of the open-data API envelopes, per feed table.
@@ -34,6 +33,11 @@ def scan_json_array(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).option("multiLine", True).json(path)
 
 
+# Timestamps are landed with all six fractional digits that they can have.
+JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+              "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def landing_schema(schema: T.StructType, landing_col: str = "batch_dt") -> T.StructType:
     """The row schema of a landing folder: fields plus the partition column last."""
     fields = [f for f in schema.fields if f.name != landing_col]
@@ -47,13 +51,19 @@ def land_feed(rows: DataFrame, path: str, landing_col: str = "batch_dt") -> None
     ``rows``, so landing one day again leaves the other days untouched.
     """
     (rows.hint("rebalance", landing_col).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").option("encoding", "UTF-8")
+         .option("partitionOverwriteMode", "dynamic").option("encoding", "UTF-8").options(**JSON_TIMES)
          .partitionBy(landing_col).json(path))
 
 
+def land_day(rows: DataFrame, path: str, day: str, landing_col: str = "batch_dt") -> None:
+    """Replace one landing day by ``rows``, all of that day; without rows the day is left empty."""
+    (rows.drop(landing_col).write.mode("overwrite").option("encoding", "UTF-8").options(**JSON_TIMES)
+         .json(f"{path}/{landing_col}={day}"))
+
+
 def scan_landing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a JSON Lines landing folder with an explicit schema."""
-    return spark.read.schema(landing_schema(schema)).json(path)
+    return spark.read.schema(landing_schema(schema)).options(**JSON_TIMES).json(path)
 
 
 def scan_daily_batch(spark: SparkSession, path: str, schema: T.StructType, run_date: str,
@@ -66,11 +76,6 @@ def scan_daily_batch(spark: SparkSession, path: str, schema: T.StructType, run_d
     return scan_landing(spark, path, schema).where(F.col("batch_dt") == day)
 
 
-def batch_key_for(run_date: str, lag_days: int) -> F.Column:
-    """The compact (yyyyMMdd) data date a run on ``run_date`` asks the API for."""
-    return batch_date_key(F.lit(run_date).cast("date"), lag_days)
-
-
 def page_schema(service: str, row: T.StructType) -> T.StructType:
     """Envelope of one saved API page: ``{service: {list_total_count, row: [...]}}``."""
     return T.StructType([T.StructField(service, T.StructType([

@@ -74,6 +74,21 @@ RAIN_READINGS = _fields(
     ("batch_dt", T.DateType()),
 )
 
+STATION_STATUS = _fields(
+    ("station_id", T.LongType()), ("ts", T.TimestampNTZType()),
+    ("bikes_available", T.IntegerType()), ("docks_available", T.IntegerType()),
+)
+
+WEATHER_READINGS = _fields(
+    ("site_code", T.StringType()), ("gu_code", T.StringType()), ("obs_ts", T.TimestampNTZType()),
+    ("temp_c", T.DoubleType()), ("wind_ms", T.DoubleType()), ("batch_dt", T.DateType()),
+)
+
+PLACE_LISTINGS = _fields(
+    ("listing_id", T.LongType()), ("place_nm", T.StringType()), ("collection", T.StringType()),
+    ("lon", T.DoubleType()), ("lat", T.DoubleType()), ("rating", T.DoubleType()), ("collected_dt", T.DateType()),
+)
+
 PUBLIC_HOLIDAYS = _fields(("holiday_dt", T.DateType()), ("holiday_name", T.StringType()))
 
 RAW_TABLES: dict[str, T.StructType] = {
@@ -87,4 +102,7 @@ RAW_TABLES: dict[str, T.StructType] = {
     "living_population": LIVING_POPULATION,
     "rain_readings": RAIN_READINGS,
     "public_holidays": PUBLIC_HOLIDAYS,
+    "station_status": STATION_STATUS,
+    "weather_readings": WEATHER_READINGS,
+    "place_listings": PLACE_LISTINGS,
 }

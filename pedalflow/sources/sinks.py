@@ -2,47 +2,33 @@
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalflow.sources import storage
-
-_VERSION_PREFIX = "v="
+from pedalflow.session import work_dir
 
 
-def publish_table(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a new version of the table at ``path`` and return it.
+def replace_table(df: DataFrame, path: str) -> str:
+    """Replace the table at ``path`` by the rows of ``df`` and return the path.
 
-    Each write goes to its own folder ``<path>/v=<millis>-<id>``; Spark's commit
-    protocol adds ``_SUCCESS`` only once every task has committed.  Readers take
-    the newest committed version, so a failed write leaves the previous
-    version in place and a reader never sees a partly written table.  Older
-    versions are kept for rollback and time travel; retention is left to the
-    storage's housekeeping.
+    The rows are computed and saved before the old ones go, so a failing
+    computation leaves the table as it was, and ``df`` may read the table itself.
     """
-    version = f"{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    target = f"{path.rstrip('/')}/{version}"
-    df.write.mode("errorifexists").parquet(target)
-    return target
-
-
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest committed version of a published table, if any."""
-    base = path.rstrip("/")
-    for name in reversed(storage.list_dirs(spark, base)):
-        if name.startswith(_VERSION_PREFIX) and storage.exists(spark, f"{base}/{name}/_SUCCESS"):
-            return f"{base}/{name}"
-    return None
-
-
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed version of a table written by :func:`publish_table`."""
-    version = current_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(f"no committed version under {path}")
-    return spark.read.parquet(version)
+    work_dir(df.sparkSession)
+    df.checkpoint().write.mode("overwrite").parquet(path)
+    return path
+
+
+def rebuild_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace a whole partitioned table, including partitions that ``df`` has no rows for."""
+    (df.write.mode("overwrite")
+       .option("partitionOverwriteMode", "static")
+       .partitionBy(partition_col)
+       .parquet(path))
+
+
+def replace_partition(df: DataFrame, path: str, partition_col: str, value: str) -> None:
+    """Replace one partition by the rows of ``df``, which leaves it empty if there are none."""
+    df.drop(partition_col).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:

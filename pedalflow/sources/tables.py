@@ -67,3 +67,15 @@ class RawTables:
     @cached_property
     def holidays(self) -> DataFrame:
         return self._read("public_holidays")
+
+    @cached_property
+    def status(self) -> DataFrame:
+        return self._read("station_status")
+
+    @cached_property
+    def weather(self) -> DataFrame:
+        return self._read("weather_readings")
+
+    @cached_property
+    def listings(self) -> DataFrame:
+        return self._read("place_listings")

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from pedalflow.plans.rainfall import FACT_COLUMNS as RAIN_FACT_COLUMNS
 from pedalflow.functions.timefmt import hour_start, text_hour_start
-from pedalflow.plans.rainfall import district_gauges
+from pedalflow.plans.rainfall import district_gauges, rain_fact_columns
 from pedalflow.session import new_work_path, work_dir
 from pedalflow.sources import schemas, storage
-from pedalflow.sources.feeds import landing_schema
+from pedalflow.sources.feeds import JSON_TIMES, landing_schema
 from pedalflow.sources.sinks import read_partitioned, replace_partitions
 
 TRIP_FIELDS = [f.name for f in schemas.TRIPS.fields]
 
 
 def _stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(landing_schema(schema))
+    reader = spark.readStream.schema(landing_schema(schema)).options(**JSON_TIMES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.json(path)
@@ -61,18 +61,13 @@ def _append_new(spark: SparkSession, batch: DataFrame, target: str, keys: list[s
 
 # ---------------------------------------------------------------- rain fact
 
-RAIN_TABLE_COLUMNS = ["gauge_cd", *RAIN_FACT_COLUMNS]
-RAIN_KEYS = ["gauge_cd", "base_dt", "base_tm"]
+RAIN_KEYS = ["gauge_cd", "receive_time"]
 
 
 def _rain_stream_rows(stream: DataFrame) -> DataFrame:
-    """District-office readings in the fact's shape plus the gauge code."""
-    parts = F.split(F.col("RECEIVE_TIME"), " ")
-    return district_gauges(stream).select(
-        F.col("RAINGAUGE_CODE").alias("gauge_cd"),
-        F.col("RAINFALL10").try_cast("double").alias("rain_amt"),
-        F.col("GU_CODE").alias("gu_cd"), F.get(parts, 0).alias("base_dt"), F.get(parts, 1).alias("base_tm"),
-        F.col("GU_NAME").alias("gu_name"))
+    """District-office readings in the fact's shape plus what identifies a reading."""
+    return district_gauges(stream).select(F.col("RAINGAUGE_CODE").alias("gauge_cd"),
+                                          F.col("RECEIVE_TIME").alias("receive_time"), *rain_fact_columns())
 
 
 def gu_rain_incremental_load(spark: SparkSession, landing: str, fact_path: str, checkpoint: str,
@@ -80,7 +75,7 @@ def gu_rain_incremental_load(spark: SparkSession, landing: str, fact_path: str,
     """Stream landed rain readings into the rain fact, each reading once.
 
     A reading is identified by its gauge and receive time; copies landing in
-    later batches are skipped.  The fact keeps the gauge code beside the five
+    later batches are skipped.  The fact keeps both beside the five
     fact columns so two gauges of one district stay separate readings.
     """
     work_dir(spark)
@@ -93,7 +88,7 @@ def gu_rain_incremental_load(spark: SparkSession, landing: str, fact_path: str,
     return _run(rows, checkpoint, handle, processing_time)
 
 
-RAIN_TABLE_SCHEMA = "gauge_cd string, rain_amt double, gu_cd string, base_tm string, gu_name string, base_dt string"
+RAIN_TABLE_SCHEMA = "gauge_cd string, receive_time string, rain_amt double, gu_cd string, base_tm string, gu_name string, base_dt string"
 
 
 def read_rain_fact(spark: SparkSession, fact_path: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pedalflow.plans import jobs, population, rainfall, trips
 from pedalflow.sources import schemas
 from pedalflow.sources.feeds import scan_landing
-from pedalflow.sources.sinks import read_published
 from pedalflow.sources.tables import RawTables
 from tests.conftest import duck_for, rows_of, sql_rows
 
@@ -81,7 +80,7 @@ def test_marts_refresh_rerun(spark, odd):
     first = {r.mart: r.rows for r in jobs.usage_marts_refresh(spark, odd, base).collect()}
     second = {r.mart: r.rows for r in jobs.usage_marts_refresh(spark, odd, base).collect()}
     assert first == second and set(first) == set(jobs.MART_NAMES)
-    assert read_published(spark, f"{base}/station_near").count() == first["station_near"]
+    assert spark.read.parquet(f"{base}/station_near").count() == first["station_near"]
 
 
 def test_nightly_refresh_rerun(spark, odd):

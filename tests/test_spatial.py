@@ -23,10 +23,10 @@ def brute(centres, points, km):
                   if None not in (c[1], c[2], p[1], p[2]) and haversine(c[1], c[2], p[1], p[2]) <= theta + 1e-15)
 
 
-def grid(spark, centres, points, km, hot_cell_rows=200_000):
+def grid(spark, centres, points, km, hot_cell_pairs=50_000_000):
     c = spark.createDataFrame(centres, "cid long, c_lon double, c_lat double")
     p = spark.createDataFrame(points, "pid long, p_lon double, p_lat double")
-    return sorted((r.cid, r.pid) for r in radius_join(c, p, km, hot_cell_rows=hot_cell_rows).collect())
+    return sorted((r.cid, r.pid) for r in radius_join(c, p, km, hot_cell_pairs=hot_cell_pairs).collect())
 
 
 # Made-up coordinates for the test: a few anchors near the antimeridian, the
@@ -56,7 +56,7 @@ def test_hot_cell_is_split_without_losing_pairs(spark):
     # Made-up points for the test: many at one spot, so one cell is hot.
     centres = [(i, 127.0 + i * 1e-4, 37.5) for i in range(5)]
     points = [(1000 + i, 127.0 + (i % 7) * 1e-4, 37.5 + (i % 5) * 1e-4) for i in range(300)]
-    assert grid(spark, centres, points, 2.0, hot_cell_rows=10) == brute(centres, points, 2.0)
+    assert grid(spark, centres, points, 2.0, hot_cell_pairs=20) == brute(centres, points, 2.0)
 
 
 def test_boundary_zero_distance_and_nulls(spark):
