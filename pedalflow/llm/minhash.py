@@ -61,7 +61,9 @@ def fingerprints(texts: pa.Array, shingle: int = SHINGLE_WORDS) -> np.ndarray:
         found = filled[row, pick]
         least[row[found], bin_[found]] = least[row[found], pick[found]]
         row, bin_ = row[~found], bin_[~found]
-    low = (least & np.uint64(2**BITS - 1)).astype(np.uint8)
+    # Hashed anew for each bin, so that a value in many bins agrees by chance in a few of them, not in all or none.
+    spread = mix(least + np.arange(BINS, dtype=np.uint64) * _STEPS[62])
+    low = (spread & np.uint64(2**BITS - 1)).astype(np.uint8)
     return low[:, 0::2] << np.uint8(BITS) | low[:, 1::2]
 
 
@@ -84,7 +86,8 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.withColumns({"key": F.coalesce("id", F.lit(-2**63)), "same": F.xxhash64("text")})
     cuts = sorted(set(rows.approxQuantile("key", [k / parts for k in range(1, parts)], 0.2 / parts)))
-    stretches = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="at", outputCol="stretch")
+    # One cut at least; what lies at or above a cut belongs to the stretch after it.
+    stretches = Bucketizer(splits=[float("-inf"), *(cuts or [0.0]), float("inf")], inputCol="at", outputCol="stretch")
     rows = (stretches.transform(rows.withColumn("at", F.col("key").cast("double")))
             .withColumn("part", F.col("stretch").cast("int")).drop("at", "stretch"))
     firsts = sorted(rows.groupBy("part").agg(F.min(F.struct("key", "same"))).collect())   # one row for each partition
