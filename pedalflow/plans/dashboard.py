@@ -12,6 +12,7 @@ from pedalflow.functions.text import decimal_label
 from pedalflow.operators.ranking import top_k
 from pedalflow.operators.spatial import radius_join
 from pedalflow.plans.places import DEFAULT_RADIUS_KM, facility_points, station_near_from
+from pedalflow.plans.rainfall import readings_of
 from pedalflow.plans.usage import (DEFAULT_RAIN_MONTH, gu_rain, month_usage, popul_usage_from,
                                    rain_usage, station_usage, time_usage)
 from pedalflow.sources.tables import RawTables
