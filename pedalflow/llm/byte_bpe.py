@@ -2,10 +2,10 @@
 
 A text is split by a pattern, and each piece is merged on its own: again and
 again the neighbouring tokens whose joined bytes have the lowest rank become
-one.  The merges that wait are kept in buckets by rank, below a bitmap of
-several levels of 64-bit words, so that the next rank is found by a few
-find-first-set steps whatever the length of the piece.  A piece of a million
-letters therefore takes time in proportion to its length.
+one.  The positions that wait are kept in buckets by rank, below a bitmap of two
+levels, so that two find-first-set steps give the next rank whatever the length
+of the piece.  A piece of a million letters therefore takes time in proportion
+to its length.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from pedalflow.llm.text import blocks
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The published split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 400_000
+CACHED_PIECES = 600_000
+WORD_BITS = 8           # ranks in one word of the lower bitmap level, as a power of 2
 CACHED_BYTES = 40
 
 
@@ -38,50 +39,6 @@ def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> dict[bytes,
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-class RankQueue:
-    """Positions waiting under their merge rank; the lowest rank comes first."""
-
-    def __init__(self, ranks: int) -> None:
-        self.buckets: dict[int, list[int]] = {}
-        self.levels = []
-        while not self.levels or ranks > 1:
-            ranks = -(-ranks // 64)
-            self.levels.append([0] * ranks)
-
-    def push(self, rank: int, position: int) -> None:
-        """Let a position wait under a rank."""
-        if rank in self.buckets:
-            self.buckets[rank].append(position)
-            return
-        self.buckets[rank] = [position]
-        for words in self.levels:
-            word, bit = rank >> 6, 1 << (rank & 63)
-            filled = words[word]
-            words[word] = filled | bit
-            if filled:
-                return
-            rank = word
-
-    def lowest(self) -> int:
-        """The lowest rank with waiting positions."""
-        at = 0
-        for words in reversed(self.levels):
-            filled = words[at]
-            at = at << 6 | (filled & -filled).bit_length() - 1
-        return at
-
-    def take(self, rank: int) -> list[int]:
-        """Remove and return all positions under a rank, from left to right."""
-        positions, at = self.buckets.pop(rank), rank
-        for words in self.levels:
-            words[at >> 6] &= ~(1 << (at & 63))
-            at >>= 6
-            if words[at]:
-                break
-        positions.sort()
-        return positions
-
-
 class BytePairCoder:
     """Encodes and decodes texts by the ranks of one vocabulary, whose ranks are its token ids."""
 
@@ -89,9 +46,9 @@ class BytePairCoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.single = [ranks.get(bytes([x]), -1) for x in range(256)]
-        self.queue = RankQueue(max(ranks.values()) + 1)
+        self.marks = [0] * ((max(ranks.values()) >> WORD_BITS) + 1)
         self.split = regex.compile(pattern).findall
-        self.cache: dict[str, tuple[int, ...]] = {}
+        self.cache: dict[str, array] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """The token ids of one piece."""
@@ -100,37 +57,57 @@ class BytePairCoder:
         ids, n = [self.single[x] for x in piece], len(piece)
         if -1 in ids:
             raise ValueError("the vocabulary lacks some of the 256 bytes")
-        tokens, ranks, queue = self.tokens, self.ranks, self.queue
+        tokens, rank_of, marks, low = self.tokens, self.ranks.get, self.marks, (1 << WORD_BITS) - 1
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        waits = [ranks.get(piece[k:k + 2], -1) for k in range(n - 1)] + [-1]    # rank of the pair that begins here
+        waits = [rank_of(piece[k:k + 2], -1) for k in range(n)]     # rank of the pair that begins here
+        waits[-1] = -1
+        buckets: dict[int, list[int]] = {}
+        used = 0                            # upper level: which words of the lower one have marks
         for k, rank in enumerate(waits):
-            if rank >= 0:
-                queue.push(rank, k)
-        while queue.buckets:
-            rank = queue.lowest()
-            positions = queue.take(rank)
+            if rank in buckets:
+                buckets[rank].append(k)
+            elif rank >= 0:
+                buckets[rank] = [k]
+                marks[rank >> WORD_BITS] |= 1 << (rank & low)
+                used |= 1 << (rank >> WORD_BITS)
+        while used:
+            at = (used & -used).bit_length() - 1
+            word = marks[at]
+            rank = at << WORD_BITS | (word & -word).bit_length() - 1
+            marks[at] = word = word & (word - 1)
+            if not word:
+                used &= used - 1
+            positions = buckets.pop(rank)
+            if len(positions) > 1:
+                positions.sort()
             for done, k in enumerate(positions, 1):
                 if waits[k] != rank:
-                    continue            # stale: a neighbour was merged meanwhile
+                    continue                # stale: a neighbour was merged meanwhile
                 gone = after[k]
                 ids[k], ids[gone], waits[gone] = rank, -1, -1
                 after[k] = follower = after[gone]
-                new = [k]
+                left, least = before[k], rank
                 if follower < n:
                     before[follower] = k
-                if before[k] >= 0:
-                    new.append(before[k])
-                lower = False
-                for left in new:
-                    right = after[left]
-                    joined = ranks.get(tokens[ids[left]] + tokens[ids[right]], -1) if right < n else -1
-                    waits[left] = joined
-                    if joined >= 0:
-                        queue.push(joined, left)
-                        lower |= joined < rank
-                if lower:               # a lower rank appeared: it goes first
-                    for rest in positions[done:]:
-                        queue.push(rank, rest)
+                    new = [(k, rank_of(tokens[rank] + tokens[ids[follower]], -1))]
+                else:
+                    new = [(k, -1)]
+                if left >= 0:
+                    new.append((left, rank_of(tokens[ids[left]] + tokens[rank], -1)))
+                for begin, joined in new:
+                    waits[begin] = joined
+                    if joined in buckets:
+                        buckets[joined].append(begin)
+                    elif joined >= 0:
+                        buckets[joined] = [begin]
+                        marks[joined >> WORD_BITS] |= 1 << (joined & low)
+                        used |= 1 << (joined >> WORD_BITS)
+                        if joined < least:
+                            least = joined
+                if least < rank and done < len(positions):      # a lower rank appeared: it goes first
+                    buckets[rank] = positions[done:]
+                    marks[rank >> WORD_BITS] |= 1 << (rank & low)
+                    used |= 1 << (rank >> WORD_BITS)
                     break
         return [x for x in ids if x >= 0]
 
@@ -140,7 +117,7 @@ class BytePairCoder:
         for piece in self.split(text):
             found = cache.get(piece)
             if found is None:
-                found = tuple(self.merge(piece.encode("utf-8", "surrogatepass")))
+                found = array("i", self.merge(piece.encode("utf-8", "surrogatepass")))
                 if len(piece) <= CACHED_BYTES:
                     if len(cache) >= CACHED_PIECES:
                         cache.clear()
@@ -153,13 +130,25 @@ class BytePairCoder:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+_coders: dict[str, BytePairCoder] = {}
+
+
+def coder_of(ranks: dict[bytes, int], pattern: str) -> BytePairCoder:
+    """The coder of a vocabulary; a worker's next task finds the pieces that its last one encoded."""
+    last = _coders.get(pattern)
+    if last is None or last.ranks != ranks:
+        _coders.clear()
+        last = _coders[pattern] = BytePairCoder(ranks, pattern)
+    return last
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
     """Columns (row, ids) for every row of ``docs``: the token ids of its ``text``; none for null and empty texts."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     rows = with_row(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = BytePairCoder(shared.value, pattern)
+        coder = coder_of(shared.value, pattern)
         for block in blocks(batches):
             ids, ends = array("i"), [0]
             for text in block.column(0):
@@ -177,7 +166,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = BytePairCoder(shared.value)
+        coder = coder_of(shared.value, PATTERN)
         for batch in batches:
             texts = [coder.decode(x.values.tolist()) for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], ["row", "ids", "decoded"])
