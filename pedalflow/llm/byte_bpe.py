@@ -31,6 +31,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CACHED_PIECES = 600_000
 WORD_BITS = 8           # ranks in one word of the lower bitmap level, as a power of 2
 CACHED_BYTES = 40
+BLOCK = 4 << 20         # bytes of text whose new pieces are merged together
 
 
 def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> dict[bytes, int]:
@@ -47,16 +48,19 @@ class BytePairCoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.single = [ranks.get(bytes([x]), -1) for x in range(256)]
         self.marks = [0] * ((max(ranks.values()) >> WORD_BITS) + 1)
+        pairs = sorted((ranks[token[:k]] << 32 | ranks[token[k:]], rank) for token, rank in ranks.items()
+                       for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks)
+        self.pairs, self.joined = np.array(pairs or [(-1, -1)], np.int64).T.copy()
+        if -1 in self.single:
+            raise ValueError("the vocabulary lacks some of the 256 bytes")
         self.split = regex.compile(pattern).findall
-        self.cache: dict[str, array] = {}
+        self.cache: dict[str, bytes] = {}          # ids of a piece as 32-bit numbers
 
     def merge(self, piece: bytes) -> list[int]:
         """The token ids of one piece."""
         if piece in self.ranks:
             return [self.ranks[piece]]
         ids, n = [self.single[x] for x in piece], len(piece)
-        if -1 in ids:
-            raise ValueError("the vocabulary lacks some of the 256 bytes")
         tokens, rank_of, marks, low = self.tokens, self.ranks.get, self.marks, (1 << WORD_BITS) - 1
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         waits = [rank_of(piece[k:k + 2], -1) for k in range(n)]     # rank of the pair that begins here
@@ -111,19 +115,92 @@ class BytePairCoder:
                     break
         return [x for x in ids if x >= 0]
 
-    def encode(self, text: str) -> array:
-        """The token ids of a text."""
-        ids, cache = array("i"), self.cache
-        for piece in self.split(text):
-            found = cache.get(piece)
-            if found is None:
-                found = array("i", self.merge(piece.encode("utf-8", "surrogatepass")))
-                if len(piece) <= CACHED_BYTES:
-                    if len(cache) >= CACHED_PIECES:
-                        cache.clear()
-                    cache[piece] = found
-            ids.extend(found)
-        return ids
+    def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each two tokens' joined bytes, or -1."""
+        keys = left.astype(np.int64) << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == keys) & (right >= 0), self.joined[at], -1)
+
+    def merge_all(self, pieces: list[bytes]) -> list[bytes]:
+        """The token ids of many pieces as 32-bit numbers, merged side by side: all positions under a rank at once.
+
+        A merge may rarely make a pair of a lower rank than its own, which then
+        goes before others of the same piece; such pieces are merged by themselves.
+        """
+        sizes = np.array([len(x) for x in pieces])
+        ends = np.cumsum(sizes)
+        n = int(ends[-1])
+        ids = np.append(np.array(self.single, np.int64)[np.frombuffer(b"".join(pieces), np.uint8)], -1)
+        after, before = np.arange(1, n + 2), np.arange(-1, n)           # position n stands for no neighbour
+        after[ends - 1], before[ends - sizes] = n, n
+        waits = np.append(self.pair_ranks(ids[:n], ids[after[:n]]), -1)
+        marks, low, buckets, used = self.marks, (1 << WORD_BITS) - 1, {}, 0
+        odd: set[int] = set()
+        begins, ranks = np.arange(n), waits[:n]
+        while True:
+            wait = ranks >= 0
+            begins, ranks = begins[wait], ranks[wait]
+            order = np.argsort(ranks, kind="stable")
+            begins, ranks = begins[order], ranks[order]
+            cuts = np.flatnonzero(np.diff(ranks)) + 1
+            starts = [0, *cuts.tolist()] if len(ranks) else []
+            for start, stop, rank in zip(starts, [*starts[1:], len(ranks)], ranks[starts].tolist() if starts else []):
+                buckets.setdefault(rank, []).append(begins[start:stop])
+                marks[rank >> WORD_BITS] |= 1 << (rank & low)
+                used |= 1 << (rank >> WORD_BITS)
+            if not used:
+                break
+            at = (used & -used).bit_length() - 1
+            word = marks[at]
+            rank = at << WORD_BITS | (word & -word).bit_length() - 1
+            marks[at] = word = word & (word - 1)
+            if not word:
+                used &= used - 1
+            here = np.unique(np.concatenate(buckets.pop(rank)))
+            here = here[waits[here] == rank]                            # others are stale
+            # Of pairs that overlap in a row, every second one goes with the merge before it.
+            number = np.arange(len(here))
+            overlaps = np.append(False, after[here[:-1]] == here[1:])[:len(here)]
+            here = here[(number - np.maximum.accumulate(np.where(overlaps, 0, number))) % 2 == 0]
+            gone = after[here]
+            follower = after[gone]
+            ids[here], ids[gone], waits[gone] = rank, -1, -1
+            after[here], before[follower] = follower, here
+            left = before[here]
+            begins = np.concatenate([here, left[left < n]])
+            ranks = waits[begins] = self.pair_ranks(ids[begins], ids[after[begins]])
+            lower = begins[(ranks >= 0) & (ranks < rank)]
+            if len(lower):
+                odd.update(np.searchsorted(ends, lower, side="right").tolist())
+        kept = ids[:n] >= 0
+        flat = ids[:n][kept].astype(np.int32).tobytes()
+        stops = (4 * np.cumsum(kept)[ends - 1]).tolist()
+        found = [flat[a:b] for a, b in zip([0, *stops], stops)]
+        for k in odd:
+            found[k] = array("i", self.merge(pieces[k])).tobytes()
+        return found
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        split = [self.split(text) for text in texts]
+        cache = self.cache
+        if len(cache) > CACHED_PIECES:
+            cache.clear()
+        new = list(set().union(*split).difference(cache))
+        raw = [piece.encode("utf-8", "surrogatepass") for piece in new]
+        cache.update((piece, array("i", [self.ranks[x]]).tobytes()) for piece, x in zip(new, raw) if x in self.ranks)
+        rest = [(piece, x) for piece, x in zip(new, raw) if x not in self.ranks]
+        if rest:
+            cache.update(zip((piece for piece, _ in rest), self.merge_all([x for _, x in rest])))
+        found = [np.frombuffer(b"".join(map(cache.__getitem__, pieces)), np.int32) for pieces in split]
+        for piece, _ in rest:
+            if len(piece) > CACHED_BYTES:
+                del cache[piece]
+        return found
+
+    def encode(self, text: str) -> np.ndarray:
+        """The token ids of one text."""
+        return self.encode_all([text])[0]
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the token ids stand for."""
@@ -149,12 +226,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = coder_of(shared.value, pattern)
-        for block in blocks(batches):
-            ids, ends = array("i"), [0]
-            for text in block.column(0):
-                ids.extend(coder.encode(text.as_py() or ""))
-                ends.append(len(ids))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+        for block in blocks(batches, limit=BLOCK, each=64):
+            found = coder.encode_all([x or "" for x in block.column(0).to_pylist()])
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
             yield pa.RecordBatch.from_arrays([block.column(1), lists], ["row", "ids"])
 
     schema = T.StructType([rows.schema["row"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
