@@ -41,7 +41,7 @@ def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> dict[bytes,
 
 
 class BytePairCoder:
-    """Encodes and decodes texts by the ranks of one vocabulary, whose ranks are its token ids."""
+    """Encodes texts by the ranks of one vocabulary, whose ranks are its token ids."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN) -> None:
         self.ranks = ranks
@@ -202,10 +202,6 @@ class BytePairCoder:
         """The token ids of one text."""
         return self.encode_all([text])[0]
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that the token ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 _coders: dict[str, BytePairCoder] = {}
 
@@ -241,9 +237,9 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = coder_of(shared.value, PATTERN)
+        token = {rank: token for token, rank in shared.value.items()}.__getitem__
         for batch in batches:
-            texts = [coder.decode(x.values.tolist()) for x in batch.column(1)]
+            texts = [b"".join(map(token, x.values.tolist())) for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], ["row", "ids", "decoded"])
 
     return (encoded.select("row", "ids")
