@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document."""
-    return byte_bpe.encode(docs, byte_bpe.read_ranks()).select(
+    return byte_bpe.encode(docs, byte_bpe.read_ranks(), byte_bpe.PATTERN, "doc_id", "source").select(
         "row.doc_id", "row.source", F.size("ids").alias("n_tokens"), "ids")
 
 

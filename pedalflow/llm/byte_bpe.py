@@ -142,7 +142,7 @@ class BytePairCoder:
             begins, ranks = begins[wait], ranks[wait]
             order = np.argsort(ranks, kind="stable")
             begins, ranks = begins[order], ranks[order]
-            cuts = np.flatnonzero(np.diff(ranks)) + 1
+            cuts = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
             starts = [0, *cuts.tolist()] if len(ranks) else []
             for start, stop, rank in zip(starts, [*starts[1:], len(ranks)], ranks[starts].tolist() if starts else []):
                 buckets.setdefault(rank, []).append(begins[start:stop])
@@ -156,12 +156,16 @@ class BytePairCoder:
             marks[at] = word = word & (word - 1)
             if not word:
                 used &= used - 1
-            here = np.unique(np.concatenate(buckets.pop(rank)))
+            here = np.concatenate(buckets.pop(rank))
             here = here[waits[here] == rank]                            # others are stale
+            here.sort()
+            here = here[np.flatnonzero(np.concatenate([[True], here[1:] != here[:-1]])[:len(here)])]
             # Of pairs that overlap in a row, every second one goes with the merge before it.
-            number = np.arange(len(here))
-            overlaps = np.append(False, after[here[:-1]] == here[1:])[:len(here)]
-            here = here[(number - np.maximum.accumulate(np.where(overlaps, 0, number))) % 2 == 0]
+            overlaps = after[here[:-1]] == here[1:]
+            if overlaps.any():
+                number = np.arange(len(here))
+                begin = np.where(np.concatenate([[False], overlaps]), 0, number)
+                here = here[(number - np.maximum.accumulate(begin)) % 2 == 0]
             gone = after[here]
             follower = after[gone]
             ids[here], ids[gone], waits[gone] = rank, -1, -1
@@ -215,10 +219,13 @@ def coder_of(ranks: dict[bytes, int], pattern: str) -> BytePairCoder:
     return last
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
-    """Columns (row, ids) for every row of ``docs``: the token ids of its ``text``; none for null and empty texts."""
+def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, *keep: str) -> DataFrame:
+    """Columns (row, ids) for every row of ``docs``: the token ids of its ``text``; none for null and empty texts.
+
+    ``row`` holds the columns named in ``keep``, by default all of them.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    rows = with_row(docs)
+    rows = with_row(docs, "text", *keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = coder_of(shared.value, pattern)
@@ -250,7 +257,7 @@ def run_byte_pair_round_trip(spark: SparkSession, root: str, tokenizer_dir: str
     """Encode and decode every document; the ids and the decoded bytes are returned as SHA-256 digests."""
     ranks = read_ranks(tokenizer_dir)
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    both = decode(encode(documents, ranks), ranks)
+    both = decode(encode(documents, ranks, PATTERN, "doc_id"), ranks)
     return both.select("row.doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -18,6 +18,9 @@ def fold(id_column: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit("")).cast("binary")) % 5
 
 
-def with_row(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Columns ``text`` and ``row``, the whole input row, so that no name in it can clash with an operator's own."""
-    return docs.select(F.col(text_column).cast("string").alias("text"), F.struct("*").alias("row"))
+def with_row(docs: DataFrame, text_column: str = "text", *keep: str) -> DataFrame:
+    """Columns ``text`` and ``row``, so that no name in a row can clash with an operator's own.
+
+    ``row`` holds the columns named in ``keep``, by default all of them.
+    """
+    return docs.select(F.col(text_column).cast("string").alias("text"), F.struct(*(keep or ["*"])).alias("row"))
