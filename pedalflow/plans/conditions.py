@@ -1,13 +1,17 @@
-"""What stations meet hour by hour and day by day: weather by district, and bikes and free docks by station."""
+"""What stations meet hour by hour and day by day: weather by district, bikes and free docks by station, and the
+rentals lost while a station was empty."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pedalflow.functions.timefmt import iso_weekday
 from pedalflow.operators.dedup import unique_by
-from pedalflow.plans.demand import STATION_REBALANCE_NEED_SQL, station_rebalance_need
+from pedalflow.plans.demand import (STATION_HOURLY_DEMAND_SQL, STATION_REBALANCE_NEED_SQL, station_hourly_demand,
+                                    station_rebalance_need)
 from pedalflow.plans.rainfall import GU_RAIN_FACT_SQL, gu_rain, hour_of_clock
+from pedalflow.plans.trips import distinct_holidays
 from pedalflow.sources.tables import RawTables
 
 CLOCK = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
@@ -65,6 +69,35 @@ def run_station_availability(spark: SparkSession, root: str) -> DataFrame:
     return station_availability(t.status, t.trips)
 
 
+def unmet_demand(status: DataFrame, trips: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Rentals lost in each hour in which some poll found a station empty.
+
+    ``usual`` is the mean of the station's rentals over its stocked hours at the
+    same hour of day, workdays apart from weekends and public holidays; it is
+    null, like ``lost``, where no such hour exists.  Polls without a number of
+    bikes are ignored.
+    """
+    hour = ["station_id", "base_dt", "base_tm"]
+    polled = (status.where(F.col("bikes_available").isNotNull())
+              .groupBy("station_id", F.to_date("ts").alias("base_dt"), F.hour("ts").cast("int").alias("base_tm"))
+              .agg(F.min("bikes_available").alias("least")))
+    free = distinct_holidays(holidays).agg(F.collect_set("holiday_dt")).scalar()
+    rentals = station_hourly_demand(trips).select(*hour, "rentals")
+    hours = (polled.join(rentals, hour, "left").fillna(0, ["rentals"])
+             .withColumn("offday", (iso_weekday(F.col("base_dt")) >= 6) | F.array_contains(free, F.col("base_dt"))))
+    # One row a day in each of these windows, however busy the station is.
+    alike = Window.partitionBy("station_id", "base_tm", "offday")
+    usual = F.avg(F.when(F.col("least") > 0, F.col("rentals"))).over(alike)
+    lost = F.when(F.col("usual").isNotNull(), F.greatest(F.col("usual") - F.col("rentals"), F.lit(0.0)))
+    return hours.withColumn("usual", usual).where("least <= 0").select(*hour, "rentals", "usual", lost.alias("lost"))
+
+
+def run_unmet_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals lost in the hours in which stations had no bikes."""
+    t = RawTables(spark, root)
+    return unmet_demand(t.status, t.trips, t.holidays)
+
+
 WEATHER_HOURLY_FEATURES_SQL = f"""
 WITH w AS (SELECT gu_code AS gu_cd, CAST(obs_ts AS DATE) AS base_dt, CAST(hour(obs_ts) AS INT) AS base_tm,
              avg(temp_c) FILTER (WHERE NOT isnan(temp_c)) AS temp_c, avg(wind_ms) FILTER (WHERE NOT isnan(wind_ms)) AS wind_ms
@@ -87,3 +120,16 @@ n AS ({STATION_REBALANCE_NEED_SQL})
 SELECT d.*, coalesce(need_at_open, 0) AS need_at_open, coalesce(peak_surplus, 0) AS peak_surplus
 FROM d LEFT JOIN n USING (station_id, base_dt)
 """
+
+UNMET_DEMAND_SQL = f"""
+WITH h AS (SELECT station_id, CAST(ts AS DATE) AS base_dt, CAST(hour(ts) AS INT) AS base_tm,
+             min(bikes_available) AS least
+           FROM station_status WHERE bikes_available IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT station_id, base_dt, base_tm, least, coalesce(rentals, 0) AS rentals,
+        isodow(base_dt) >= 6 OR base_dt IN (SELECT holiday_dt FROM public_holidays) AS offday
+      FROM h LEFT JOIN ({STATION_HOURLY_DEMAND_SQL}) d USING (station_id, base_dt, base_tm)),
+u AS (SELECT station_id, base_tm, offday, avg(rentals) AS usual FROM r WHERE least > 0 GROUP BY 1, 2, 3)
+SELECT station_id, base_dt, base_tm, rentals, usual,
+       CASE WHEN usual IS NOT NULL THEN greatest(usual - rentals, 0) END AS lost
+FROM r LEFT JOIN u USING (station_id, base_tm, offday) WHERE least <= 0
+"""

@@ -129,6 +129,27 @@ def chosen_ids(spark: SparkSession, tables: RawTables, ids: list[int] | None) ->
     return spark.createDataFrame([(i + 1, int(s)) for i, s in enumerate(ids)], "rank int, station_id bigint")
 
 
+# ---------------------------------------------------------- all from marts
+
+def dashboard_datasets(marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every tile, chart and scatter dataset by name, from the stored marts alone."""
+    usage, near, popul = marts["station_usage"], marts["station_near"], marts["popul_usage"]
+    return {
+        "station_count": station_count(near),
+        "total_usage": total_usage(marts["month_usage"]),
+        "top_stations": top_stations(usage),
+        "rain_response": rain_response(marts["rain_usage"]),
+        "monthly_series": monthly_series(marts["month_usage"]),
+        "hourly_series": hourly_series(marts["time_usage"]),
+        "life_vs_usage": population_series(popul, "life_popul"),
+        "subway_vs_usage": population_series(popul, "sub_popul"),
+        "bus_vs_usage": population_series(popul, "bus_popul"),
+        "transport_vs_usage": transport_vs_usage(usage, near),
+        "neighborhood_vs_usage": neighborhood_vs_usage(usage, near),
+        "education_vs_usage": education_vs_usage(usage, near),
+    }
+
+
 # ------------------------------------------------------------ entry points
 
 def run_station_count(spark: SparkSession, root: str) -> DataFrame:

@@ -5,16 +5,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalflow.functions.timefmt import split_date_time
+from pedalflow.operators.ranking import sorted_for_write
 from pedalflow.plans import dashboard, places, population, rainfall, trips, usage
 from pedalflow.session import work_dir
 from pedalflow.sources import schemas
 from pedalflow.sources.feeds import land_day, land_feed, scan_landing
 from pedalflow.sources.jdbc import scan_jdbc, sink_jdbc_append, sink_jdbc_replace
-from pedalflow.sources.sinks import replace_table
+from pedalflow.sources.sinks import read_partitioned, rebuild_partitioned, replace_table
 from pedalflow.sources.tables import RawTables, read_raw
 
 LANDED_FEEDS = ["bus_boardings", "subway_boardings", "living_population", "rain_readings"]
@@ -62,6 +65,49 @@ def run_raw_feed_landing(spark: SparkSession, root: str, batch_day: str = DEFAUL
     return raw_feed_landing(spark, root, batch_day, f"{work_dir(spark)}/landing")
 
 
+def _landed_by(date_text: Column, date_format: str, lag_days: int) -> Column:
+    """Whether a row landed in time for the daily load of its own date; not so if the text is no date."""
+    day = F.try_to_date(date_text, date_format)
+    return (F.date_format(day, date_format) == date_text) & (F.col("batch_dt") <= F.date_add(day, lag_days))
+
+
+def landed_facts_backfill(spark: SparkSession, root: str, base: str) -> DataFrame:
+    """Land every batch day, rebuild both facts from the landed files and report what late rows added.
+
+    One row per fact and data date: ``rows_on_time`` is what the date's daily
+    load alone would have written, ``rows_final`` what the fact holds now.
+    """
+    landed = {}
+    for feed in LANDED_FEEDS:
+        land_feed(read_raw(spark, root, feed), f"{base}/landing/{feed}", whole=True)
+        landed[feed] = scan_landing(spark, f"{base}/landing/{feed}", schemas.RAW_TABLES[feed])
+    bus, subway, living, rain = landed.values()
+    codes = RawTables(spark, root).dong_codes
+    transit = _landed_by(F.col("CRTR_DT"), "yyyyMMdd", population.POPULATION_LAG_DAYS)
+    present = _landed_by(F.col("STDR_DE_ID"), "yyyyMMdd", population.POPULATION_LAG_DAYS)
+    read = _landed_by(split_date_time(F.col("RECEIVE_TIME"))[0], "yyyy-MM-dd", rainfall.RAIN_LAG_DAYS)
+    facts = {
+        "dong_popul_fact": (population.dong_popul(bus, subway, living, codes),
+                            population.dong_popul(bus.where(transit), subway.where(transit), living.where(present),
+                                                  codes)),
+        "gu_rain_fact": (rainfall.gu_rain(rain), rainfall.gu_rain(rain.where(read))),
+    }
+    counted = []
+    for name, (fact, on_time) in facts.items():
+        rebuild_partitioned(sorted_for_write(fact, "base_dt", "base_tm"), f"{base}/tables/{name}", "base_dt")
+        stored = read_partitioned(spark, f"{base}/tables/{name}", fact.schema)
+        counted += [rows.groupBy(F.lit(name).alias("fact"), "base_dt").agg(F.count(F.lit(1)).alias(column))
+                    for rows, column in ((on_time, "rows_on_time"), (stored, "rows_final"))]
+    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counted)
+    return both.groupBy("fact", "base_dt").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows_on_time", "rows_final")))
+
+
+def run_landed_facts_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill both facts from landed files under the working folder; one row per fact and data date."""
+    return landed_facts_backfill(spark, root, f"{work_dir(spark)}/backfill")
+
+
 # ------------------------------------------------------------------ database
 
 def gu_rain_jdbc_append(spark: SparkSession, root: str, run_date: str, url: str, table: str,
@@ -170,6 +216,30 @@ def run_usage_marts_refresh(spark: SparkSession, root: str) -> DataFrame:
     return usage_marts_refresh(spark, root, f"{work_dir(spark)}/marts")
 
 
+def dashboard_refresh(spark: SparkSession, root: str, base: str) -> DataFrame:
+    """Store the marts, then write every dashboard dataset from them: ``dataset, rows, usage_sum``.
+
+    ``usage_sum`` is null for datasets without a column ``usage_amt``.
+    """
+    usage_marts_refresh(spark, root, f"{base}/marts")
+    marts = {name: spark.read.parquet(f"{base}/marts/{name}") for name in MART_NAMES}
+    datasets = dashboard.dashboard_datasets(marts)
+
+    def publish(name: str) -> tuple[str, int, float | None]:
+        stored = spark.read.parquet(replace_table(datasets[name], f"{base}/dashboard/{name}"))
+        usage_sum = F.sum("usage_amt") if "usage_amt" in stored.columns else F.lit(None)
+        return (name, *stored.agg(F.count(F.lit(1)), usage_sum.cast("double")).first())
+
+    with ThreadPoolExecutor(max_workers=MART_THREADS) as pool:
+        report = list(pool.map(publish, datasets))
+    return spark.createDataFrame(report, "dataset string, rows bigint, usage_sum double")
+
+
+def run_dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the marts and all dashboard datasets under the working folder; one row per dataset."""
+    return dashboard_refresh(spark, root, work_dir(spark))
+
+
 # ------------------------------------------------------------- nightly run
 
 class StepFailed(RuntimeError):

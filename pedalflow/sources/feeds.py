@@ -44,15 +44,15 @@ def landing_schema(schema: T.StructType, landing_col: str = "batch_dt") -> T.Str
     return T.StructType(fields + [T.StructField(landing_col, T.DateType(), True)])
 
 
-def land_feed(rows: DataFrame, path: str, landing_col: str = "batch_dt") -> None:
+def land_feed(rows: DataFrame, path: str, landing_col: str = "batch_dt", whole: bool = False) -> None:
     """Write rows as UTF-8 JSON Lines partitioned by landing date.
 
-    Dynamic partition overwrite replaces only the landing dates present in
-    ``rows``, so landing one day again leaves the other days untouched.
+    Only the landing dates present in ``rows`` are replaced, so landing one day
+    again leaves the other days untouched; ``whole`` replaces all of them.
     """
     (rows.hint("rebalance", landing_col).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").option("encoding", "UTF-8").options(**JSON_TIMES)
-         .partitionBy(landing_col).json(path))
+         .option("partitionOverwriteMode", "static" if whole else "dynamic").option("encoding", "UTF-8")
+         .options(**JSON_TIMES).partitionBy(landing_col).json(path))
 
 
 def land_day(rows: DataFrame, path: str, day: str, landing_col: str = "batch_dt") -> None:
