@@ -1,9 +1,9 @@
-"""Exactly-once incremental loads: the rain fact, the clean trip table, and
-hourly aggregates kept current as late batches land."""
+"""Exactly-once incremental loads: the rain fact, the clean trip table, hourly
+aggregates kept current as late batches land, and the times without bikes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalflow.plans.rainfall import FACT_COLUMNS as RAIN_FACT_COLUMNS
@@ -11,8 +11,9 @@ from pedalflow.functions.timefmt import hour_start, text_hour_start
 from pedalflow.plans.rainfall import district_gauges, rain_fact_columns
 from pedalflow.session import new_work_path, work_dir
 from pedalflow.sources import schemas, storage
-from pedalflow.sources.feeds import JSON_TIMES, landing_schema
+from pedalflow.sources.feeds import JSON_TIMES, land_feed, landing_schema
 from pedalflow.sources.sinks import read_partitioned, replace_partitions
+from pedalflow.sources.tables import RawTables
 
 TRIP_FIELDS = [f.name for f in schemas.TRIPS.fields]
 
@@ -224,3 +225,78 @@ def run_rain_stream_gu_hourly(spark: SparkSession, root: str) -> DataFrame:
     landing = land_all_batches(spark, root, "rain_readings", f"{base}/landing")
     hourly = rain_stream_gu_hourly(spark, landing, base, files_per_trigger=8)
     return spark.read.parquet(hourly).select("gu_cd", "window_start", "readings", "rain_mm")
+
+
+# ------------------------------------------------------------ empty stations
+
+RUN_SCHEMA = "station_id bigint, is_empty boolean, start_ts timestamp_ntz, polls bigint, _day date"
+
+
+def _runs(polls: DataFrame) -> DataFrame:
+    """Consecutive polls of a station and day that agree on whether it was empty, as one row each."""
+    by_time = Window.partitionBy("station_id", "_day").orderBy("ts")
+    is_empty = F.col("bikes_available") <= 0
+    return (polls.withColumn("is_empty", is_empty)
+            .withColumn("turns", F.col("is_empty") != F.lag("is_empty", 1).over(by_time))
+            .withColumn("run", F.count_if("turns").over(by_time))
+            .groupBy("station_id", "_day", "run", "is_empty")
+            .agg(F.min("ts").alias("start_ts"), F.count(F.lit(1)).alias("polls")).drop("run"))
+
+
+def stockout_stream(spark: SparkSession, landing: str, base: str, files_per_trigger: int | None = None,
+                    processing_time: str | None = None):
+    """Follow landed station polls and keep each station's runs of empty and stocked polls, day by day.
+
+    A poll that comes late only has its own day worked out again, however
+    long the station was empty around it; :func:`stockout_episodes` joins the
+    runs of neighbouring days.  Polls without a station, a time or a number of
+    bikes are ignored.  Returns the folder of runs after a catch-up run, or the
+    running query when ``processing_time`` is given.
+    """
+    work_dir(spark)
+    polls, runs = f"{base}/polls", f"{base}/runs"
+    rows = (_stream(spark, landing, schemas.STATION_STATUS, files_per_trigger)
+            .where("station_id is not null and ts is not null and bikes_available is not null")
+            .select("station_id", "ts", "bikes_available", F.to_date("ts").alias("poll_dt")))
+    schema = rows.schema
+
+    def handle(batch: DataFrame, _epoch: int) -> None:
+        s = batch.sparkSession
+        _append_new(s, batch, polls, ["station_id", "ts"], "poll_dt", schema)
+        stored = read_partitioned(s, polls, schema).withColumn("_day", F.col("poll_dt"))
+        _refresh_hours(s, stored, batch.select(F.col("poll_dt").alias("_day")), runs, _runs)
+
+    query = _run(rows, f"{base}/checkpoint", handle, processing_time)
+    return query if processing_time else runs
+
+
+def stockout_episodes(runs: DataFrame) -> DataFrame:
+    """Periods without bikes: from a station's first empty poll to its next poll with bikes, null if none came yet."""
+    by_time = Window.partitionBy("station_id").orderBy("start_ts")
+    joined = (runs.withColumn("turns", F.col("is_empty") != F.lag("is_empty", 1).over(by_time))
+              .withColumn("episode", F.count_if("turns").over(by_time))
+              .groupBy("station_id", "episode", "is_empty")
+              .agg(F.min("start_ts").alias("start_ts"), F.sum("polls").alias("polls")))
+    return (joined.withColumn("end_ts", F.lead("start_ts").over(by_time)).where("is_empty")
+            .select("station_id", "start_ts", "end_ts", "polls"))
+
+
+def run_stockout_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Land all station polls by day, stream them and return the periods without bikes."""
+    base = new_work_path(spark, "stockout_stream")
+    status = RawTables(spark, root).status
+    land_feed(status.withColumn("batch_dt", F.to_date("ts")), f"{base}/landing")
+    runs = stockout_stream(spark, f"{base}/landing", base, files_per_trigger=16)
+    return stockout_episodes(read_partitioned(spark, runs, RUN_SCHEMA))
+
+
+STOCKOUT_EPISODES_SQL = """
+WITH p AS (SELECT DISTINCT station_id, ts, bikes_available <= 0 AS is_empty FROM station_status
+           WHERE station_id IS NOT NULL AND ts IS NOT NULL AND bikes_available IS NOT NULL),
+r AS (SELECT *, lead(ts) OVER (PARTITION BY station_id ORDER BY ts) AS next_ts,
+        row_number() OVER (PARTITION BY station_id ORDER BY ts)
+          - row_number() OVER (PARTITION BY station_id, is_empty ORDER BY ts) AS run FROM p)
+SELECT station_id, min(ts) AS start_ts, CASE WHEN count(*) = count(next_ts) THEN max(next_ts) END AS end_ts,
+       count(*) AS polls
+FROM r WHERE is_empty GROUP BY station_id, run
+"""

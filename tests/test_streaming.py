@@ -11,7 +11,7 @@ from pedalflow.plans.trips import unique_trips
 from pedalflow.sources.feeds import land_feed
 from pedalflow.sources.tables import RawTables
 from pedalflow.streaming import incremental
-from tests.conftest import rows_of
+from tests.conftest import assert_same, duck_for, rows_of
 
 
 def _land_in_two_steps(spark, raw, path, run):
@@ -60,6 +60,21 @@ def test_rain_hourly_stream_equals_batch(spark, odd):
     assert rows_of(got) == rows_of(want)
 
 
+def test_stockout_stream_with_polls_in_any_order_equals_batch(spark, odd):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Landing days that have nothing to do with the poll's own day, so that late polls split and join episodes.
+    raw = RawTables(spark, odd).status.withColumn(
+        "batch_dt", F.date_add(F.lit("2024-07-01").cast("date"), F.pmod(F.hash("ts", "station_id"), F.lit(4))))
+    _land_in_two_steps(spark, raw, f"{base}/landing", lambda: incremental.stockout_stream(
+        spark, f"{base}/landing", base, files_per_trigger=8))
+    runs = incremental.read_partitioned(spark, f"{base}/runs", incremental.RUN_SCHEMA)
+    assert_same(incremental.stockout_episodes(runs), duck_for(odd), incremental.STOCKOUT_EPISODES_SQL)
+
+
+def test_stockouts_match_sql(spark, tiny):
+    assert_same(incremental.run_stockout_episodes(spark, tiny), duck_for(tiny), incremental.STOCKOUT_EPISODES_SQL)
+
+
 def test_hour_start_ignores_session_time_zone(spark):
     import datetime as dt
     df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30, 5), "2024-03-10", "02:50")],
