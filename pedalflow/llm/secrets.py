@@ -4,18 +4,23 @@ Three patterns find assignments to secret names, access keys and long
 hexadecimal runs.  The field learns from those findings what secrets and their
 surroundings look like: each word is tagged as the beginning of a secret, its
 inside or outside, from its shape, its neighbours and features of its file.
+So that it finds what the patterns miss, it also learns from the same places
+with the name taken away or the value written in other characters.
 Viterbi decoding gives the best tags of whole texts, and what it finds beside
 the patterns' spans is added to them.
 
 Most words are so clearly outside that no choice of neighbouring tags could
-change it: their score for outside exceeds the others by more than two
-transitions can weigh.  Viterbi runs on the stretches between such words, which
+change it: their score for outside exceeds the others by more than their two
+transitions can gain.  Viterbi runs on the stretches between such words, which
 gives the same tags as running it on the whole text.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,12 +40,19 @@ ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 NAMES = ("passw", "secret", "token", "api")
+NAMED = re.compile(rb"passw(?:or)?d|secret|token|api_?key")
+ALPHABETS = ("0123456789ABCDEF", string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits,
+             string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/_-")
+MARKS = "!$#%&*@^~?"
+LEADS = ("password=", "password = ", "PASSWORD: ", "passwd=", "secret=", "secret: ", "token=", "token: ", "api_key=")
+DISGUISES = 3               # of each kind for each of the patterns' matches
 
 OUTSIDE, BEGIN, INSIDE = range(3)
-SHAPES, NAMES_HASHED, FILES = 256, 512, 4
+SHAPES, TEXTURES, NAMES_HASHED, FILES = 256, 48, 512, 4
 SIDE = 6                    # words on either side of a training example's middle
 SAMPLE_ROWS = 3000          # training examples with and without a secret, at most, of each
 STEPS = 150
+CAUTION = 1.5               # added to the log-odds of a secret's beginning
 
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                                   T.StructField("end", T.IntegerType())]))
@@ -66,16 +78,24 @@ class Tokens:
     end: np.ndarray
     first: np.ndarray       # index of each text's first word, with the end last
     features: np.ndarray    # one row of feature numbers for each word
+    ordinary: np.ndarray    # words that can't well be a secret which the patterns miss
 
 
 def tokenize(texts: pa.Array) -> Tokens:
-    """Words and features: shape, own and neighbouring words, and how much of the file looks like code."""
+    """Words and features: shape, texture, own and neighbouring words, and how much of the file looks like code.
+
+    The texture tells names of secrets, and random characters by how often
+    letters, digits and cases take turns.
+    """
     words = split_words(texts)
     raw, _ = text_bytes(texts)
     letter = (words.buf >= 97) & (words.buf <= 122) | (raw >= 128)
+    digit, upper = (raw >= 48) & (raw <= 57), (raw >= 65) & (raw <= 90)
+    turn = np.zeros(len(raw), bool)
+    turn[1:] = digit[1:] & letter[:-1] | letter[1:] & digit[:-1] | upper[1:] & (letter & ~upper)[:-1]
     sums = {}
-    for name, flag in (("digit", (raw >= 48) & (raw <= 57)), ("upper", (raw >= 65) & (raw <= 90)), ("letter", letter),
-                       ("assign", (raw == 61) | (raw == 58))):
+    for name, flag in (("digit", digit), ("upper", upper), ("letter", letter), ("assign", (raw == 61) | (raw == 58)),
+                       ("turn", turn)):
         total = np.concatenate([[0], np.cumsum(flag, dtype=np.int32)])
         sums[name] = total[words.end] - total[words.start]
     size = words.end - words.start
@@ -85,6 +105,15 @@ def tokenize(texts: pa.Array) -> Tokens:
     shape = shape * 3 + np.minimum(sums["upper"], 4) // 2
     shape = shape * 2 + (sums["assign"] > 0)
     shape = shape * 2 + (other > 1)                                     # below 5 * 3 * 3 * 2 * 2
+    named = np.zeros(len(size), bool)
+    at = [m.start() for m in NAMED.finditer(words.buf.tobytes())]
+    named[np.searchsorted(words.start, at, side="right") - 1] = True
+    turns = np.searchsorted([1, 2, 3, 5, 8, 12, 20], sums["turn"] - turn[words.start], side="right")
+    texture = turns * 2 + ((sums["digit"] > 0) | (other > 1))
+    texture = texture * 3 + named * (1 + (sums["assign"] > 0))          # below 8 * 2 * 3
+    near = named.copy()                                                 # a name, or at most two words after one
+    near[1:] |= named[:-1]
+    near[2:] |= named[:-2]
     name = (word_hashes(words) % np.uint64(NAMES_HASHED)).astype(np.int64)
     odd = (sums["digit"] > 0) | (other > 1)
     file = np.minimum(np.bincount(words.doc, odd, len(texts)) * 20 / np.maximum(words.count, 1), FILES - 1)
@@ -92,16 +121,17 @@ def tokenize(texts: pa.Array) -> Tokens:
     opens = np.arange(len(size)) == first[words.doc]
     closes = np.arange(len(size)) == first[words.doc + 1] - 1
     columns, base = [], 1                                               # number 0: no such neighbour
-    for values, span in ((shape, SHAPES), (name, NAMES_HASHED)):
+    for values, span in ((shape, SHAPES), (texture, TEXTURES), (name, NAMES_HASHED)):
         before, after = np.roll(values, 1), np.roll(values, -1)
         columns += [values + base, np.where(opens, 0, before + base + span), np.where(closes, 0, after + base + 2 * span)]
         base += 3 * span
     columns.append(file.astype(np.int64)[words.doc] + base)
     offset = words.at[words.doc]
-    return Tokens(words.start - offset, words.end - offset, first, np.stack(columns, axis=1).astype(np.int32))
+    return Tokens(words.start - offset, words.end - offset, first, np.stack(columns, axis=1).astype(np.int32),
+                  ~near & (turns < 3))
 
 
-FEATURES = 1 + 3 * SHAPES + 3 * NAMES_HASHED + FILES
+FEATURES = 1 + 3 * (SHAPES + TEXTURES + NAMES_HASHED) + FILES
 
 
 @dataclass
@@ -112,32 +142,87 @@ class SecretTagger:
     transition: np.ndarray
 
 
+def disguises(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
+    """The surroundings of a pattern's match with something else in its place: (text, start and end of the secret).
+
+    A key without a name, a named value with characters that end a pattern's
+    match, and, as what isn't a secret, a name with a short plain word.
+    """
+    rng = random.Random(zlib.crc32(text[start:end].encode("utf-8", "surrogatepass")))
+    before = " ".join(text[max(0, start - 400):start].split()[-SIDE - 1:])
+    after = " ".join(re.sub(r"^\S+", "", text[end:end + 400]).split()[:SIDE + 1])
+    named = ASSIGN.match(text, start, end)
+    own = [text[start:named.start(2)]] if named else []
+    words = [x for x in before.split() + after.split() if x.isalpha() and len(x) < 6] or ["none"]
+    made = []
+    for _ in range(DISGUISES):
+        key = "".join(rng.choices(rng.choice(ALPHABETS), k=rng.randint(20, 64)))
+        value = rng.choices(string.ascii_letters + string.digits, k=rng.randint(4, 16))
+        for extra in [rng.choice(string.digits), *rng.choices(MARKS, k=rng.randint(1, 3))]:
+            value.insert(rng.randint(1, len(value)), extra)
+        for new, secret in ((key, True), (rng.choice([*own, *LEADS]) + "".join(value), True),
+                            (rng.choice([*own, *LEADS]) + rng.choice(words), False)):
+            made.append((f"{before} {new} {after}", len(before) + 1, len(before) + 1 + len(new) * secret))
+    return made
+
+
+def tag_spans(tokens: Tokens, k: int, text: str, spans: list[tuple[int, int]]) -> tuple[np.ndarray, list[int]]:
+    """Tags of the words of text ``k`` for secrets at ``spans``, and the first word of each."""
+    a, b = tokens.first[k], tokens.first[k + 1]
+    tags, begins = np.zeros(b - a, np.int8), []
+    for start, end in spans:
+        begin = len(text[:start].encode("utf-8", "surrogatepass"))
+        finish = begin + len(text[start:end].encode("utf-8", "surrogatepass"))
+        inside = np.flatnonzero((tokens.end[a:b] > begin) & (tokens.start[a:b] < finish))
+        if not tags[inside].any():
+            tags[inside], tags[inside[0]] = INSIDE, BEGIN
+            begins.append(int(inside[0]))
+    return tags, begins
+
+
+def block_examples(texts: pa.Array) -> list[tuple[bool, list[int], list[int]]]:
+    """Training examples (secret, features, tags) of a block of texts."""
+    tokens, found, made = tokenize(texts), [], []
+
+    def add(features: np.ndarray, tags: np.ndarray, usable: np.ndarray, middle: int) -> None:
+        # Words that may be missed secrets are no examples of what is outside.
+        bad = np.flatnonzero(~usable)
+        at = np.searchsorted(bad, middle)
+        low = max(0, middle - SIDE, bad[at - 1] + 1 if at else 0)
+        high = min(len(tags), middle + SIDE + 1, bad[at] if at < len(bad) else len(tags))
+        found.append((bool(tags[low:high].any()), features[low:high].ravel().tolist(), tags[low:high].tolist()))
+
+    for k, text in enumerate(texts.to_pylist()):
+        a, b = tokens.first[k], tokens.first[k + 1]
+        if a == b:
+            continue
+        spans = [(start, end) for start, end, _ in pattern_spans(text)]
+        tags, middles = tag_spans(tokens, k, text, spans)
+        free = np.flatnonzero(tokens.ordinary[a:b] & (tags == OUTSIDE))
+        if len(free):
+            # Any word, and one of any shape: addresses and numbers are rare, but no secrets.
+            rng = np.random.default_rng(int(b - a) + int(tokens.features[a, 0]))
+            shapes = tokens.features[a:b, 0][free]
+            middles += {int(rng.choice(free)), int(rng.choice(free[shapes == rng.choice(np.unique(shapes))]))}
+        for middle in middles:
+            add(tokens.features[a:b], tags, tokens.ordinary[a:b] | (tags != OUTSIDE), middle)
+        made += [(tokens.features[a, -1], *new) for span in spans for new in disguises(text, *span)]
+    if made:
+        tokens = tokenize(pa.array([text for _, text, _, _ in made], pa.string()))
+        for k, (file, text, start, end) in enumerate(made):
+            features = tokens.features[tokens.first[k]:tokens.first[k + 1]]
+            features[:, -1] = file
+            tags, _ = tag_spans(tokens, k, text, [(start, end)] if end > start else [])
+            add(features, tags, np.ones(len(tags), bool), len(text[:start].split()))
+    return found
+
+
 def examples(docs: DataFrame) -> DataFrame:
-    """Training rows (secret, features, tags): words around each pattern span, and each text's oddest other word."""
+    """Training rows (secret, features, tags): words around pattern spans, their disguises and ordinary words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            tokens, texts = tokenize(block.column(0)), block.column(0).to_pylist()
-            found = []
-            for k, text in enumerate(texts):
-                a, b = tokens.first[k], tokens.first[k + 1]
-                if a == b:
-                    continue
-                tags = np.zeros(b - a, np.int8)
-                middles = []
-                for start, end, _ in pattern_spans(text or ""):
-                    begin = len(text[:start].encode("utf-8", "surrogatepass"))
-                    finish = begin + len(text[start:end].encode("utf-8", "surrogatepass"))
-                    inside = np.flatnonzero((tokens.end[a:b] > begin) & (tokens.start[a:b] < finish))
-                    if not tags[inside].any():
-                        tags[inside], tags[inside[0]] = INSIDE, BEGIN
-                        middles.append(int(inside[0]))
-                free = np.where(tags == OUTSIDE, tokens.features[a:b, 0], -1)
-                for middle in {*middles, int(free.argmax())}:
-                    low, high = max(0, middle - SIDE), min(b - a, middle + SIDE + 1)
-                    part = tokens.features[a + low:a + high]
-                    found.append((bool(tags[low:high].any()), part.ravel().tolist(), tags[low:high].tolist()))
-            columns = list(zip(*found)) or [(), (), ()]
+            columns = list(zip(*block_examples(block.column(0)))) or [(), (), ()]
             kinds = (pa.bool_(), pa.list_(pa.int32()), pa.list_(pa.int8()))
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds)],
                                              ["secret", "features", "tags"])
@@ -183,6 +268,8 @@ def fit(features: list[np.ndarray], tags: list[np.ndarray], steps: int = STEPS)
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             weights += 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    # A missed secret costs more than a false alarm.  Each word has exactly one of the file's features.
+    emission[-FILES:, BEGIN] += CAUTION
     return SecretTagger(emission.astype(np.float32), transition)
 
 
@@ -216,8 +303,10 @@ def tag_words(tokens: Tokens, tagger: SecretTagger) -> np.ndarray:
     if not len(tags):
         return tags
     scores = sum(tagger.emission[tokens.features[:, k]] for k in range(tokens.features.shape[1])).astype(np.float64)
-    spread = 2 * (tagger.transition.max() - tagger.transition.min()) + 1e-3
-    open_ = scores[:, OUTSIDE] - scores[:, BEGIN:].max(axis=1) <= spread
+    # What a tag's transitions can gain over those of outside, from the word before and to the word after.
+    move = tagger.transition
+    gain = (np.maximum((move - move[:, :1]).max(axis=0), 0) + np.maximum((move - move[:1]).max(axis=1), 0))[BEGIN:]
+    open_ = (scores[:, :1] - scores[:, BEGIN:] <= gain + 1e-3).any(axis=1)
     first = np.zeros(len(tags) + 1, bool)
     first[tokens.first] = True
     at = np.flatnonzero(open_)

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -63,8 +64,26 @@ def test_secrets_are_found_and_blanked(spark, nothing):
     assert secrets.train(nothing) is None and secrets.redact(nothing).isEmpty()
 
 
+def test_secrets_that_no_pattern_matches_are_found(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(17)
+    code = lambda n, of="0123456789abcdef": "".join(rng.choices(of, k=n))
+    seen = [f"{prose(k, 30)} {'password=' if k % 2 else 'token = '}{code(32)} {prose(k + 500, 30)}" for k in range(120)]
+    seen += [f"{prose(k, 40)} write to jo.{k}@mail{k % 9}.example.org or 555-{k + 1000}" for k in range(200, 400)]
+    docs = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tagger = secrets.train(docs(seen))
+    held = [code(40, "0123456789ABCDEF") if k % 3 == 0 else code(36, "ABCDEFGHJKabcdefghjk23456789") if k % 3 == 1
+            else "password = pa$$w0rd!" for k in range(90)]
+    assert not any(secrets.pattern_spans(x) for x in held)
+    texts = [f"{prose(k + 2000, 30)} {x} {prose(k + 3000, 30)}" for k, x in enumerate(held)]
+    plain = [f"{prose(k + 4000, 60)} ask al.{k}@mail3.example.org" for k in range(100)]
+    spans = {r.doc_id: r.spans for r in secrets.find_secrets(docs(texts + plain), tagger).select("row.doc_id", "spans").collect()}
+    hit = [any(x.split()[-1].strip("!") in text[s.start:s.end] for s in spans[k]) for k, (x, text) in enumerate(zip(held, texts))]
+    assert all(np.mean(hit[k::3]) > 0.9 for k in range(3))
+    assert sum(bool(spans[k]) for k in range(90, 190)) <= 2
+
+
 def test_certain_words_do_not_change_the_best_tags():
-    import pyarrow as pa
     rng = np.random.default_rng(8)
     tokens = secrets.tokenize(pa.array([prose(1, 300) + " a=1 9f8e7d6c5b", "", "x", prose(2, 50)]))
     for scale in (0.1, 1.0, 3.0):
