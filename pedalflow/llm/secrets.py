@@ -45,6 +45,7 @@ ALPHABETS = ("0123456789ABCDEF", string.ascii_uppercase + string.digits, string.
              string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/_-")
 MARKS = "!$#%&*@^~?"
 LEADS = ("password=", "password = ", "PASSWORD: ", "passwd=", "secret=", "secret: ", "token=", "token: ", "api_key=")
+AROUND = " \t\n\r\v\f\"'`()[]{}<>,;"
 DISGUISES = 3               # of each kind for each of the patterns' matches
 
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -319,11 +320,35 @@ def tag_words(tokens: Tokens, tagger: SecretTagger) -> np.ndarray:
     return tags
 
 
+def uncovered(text: str, start: int, end: int, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """The parts of a tagged span that no known span covers, without quotes, brackets and separators around them.
+
+    A quote that closes a known span's value ends the secret.
+    """
+    parts, at = [], start
+    for a, b, _ in sorted(known):
+        if b <= at or a >= end:
+            continue
+        parts.append((at, a))
+        at = max(at, b)
+        if text[at:at + 1] in ("'", '"') and text[at] in text[a:b]:
+            at += len(re.match(r"\S*", text[at:])[0])
+    parts.append((at, end))
+    found = []
+    for a, b in parts:
+        part = text[a:b]
+        a += len(part) - len(part.lstrip(AROUND))
+        b -= len(part) - len(part.rstrip(AROUND))
+        if a < b:
+            found.append((a, b))
+    return found
+
+
 def find_secrets(docs: DataFrame, tagger: SecretTagger | None) -> DataFrame:
     """Columns (row, text, spans) for every row of ``docs``: each span's kind, start and end in characters.
 
-    The spans of the patterns come as they are; those of kind ``tagged`` touch
-    none of them.  A null text counts as empty.  Without a tagger only the
+    The spans of the patterns come as they are; those of kind ``tagged`` are
+    what the tagger finds beside them, also within the same word.  A null text counts as empty.  Without a tagger only the
     patterns are used.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
@@ -348,8 +373,8 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger | None) -> DataFrame:
                     raw = texts[doc].encode("utf-8", "surrogatepass")
                     start = len(raw[:begin].decode("utf-8", "surrogatepass"))
                     stop = start + len(raw[begin:end].decode("utf-8", "surrogatepass"))
-                    if all(stop <= a or b <= start for a, b, _ in found[doc]):
-                        found[doc] = sorted([*found[doc], (start, stop, 3)], key=lambda x: (x[0], x[2]))
+                    found[doc] += [(a, b, 3) for a, b in uncovered(texts[doc], start, stop, found[doc])]
+                found = [sorted(each, key=lambda x: (x[0], x[2])) for each in found]
             spans = [[{"kind": KINDS[kind], "start": a, "end": b} for a, b, kind in each] for each in found]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays([block.column(1), block.column(0), pa.array(spans, kind)],
@@ -363,9 +388,10 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark`` and ``n_chars`` brought up to date."""
     work_dir(docs.sparkSession)
     found = find_secrets(docs, train(docs))
-    # From left to right: the text between what is covered so far and the next span, then the mark.
+    # From left to right: the text between what is covered so far and the next span, then the mark; touching spans
+    # share one.
     state = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    part = lambda s, x: F.when(x["start"] >= s["at"], F.struct(
+    part = lambda s, x: F.when((x["start"] > s["at"]) | (s["at"] == 0), F.struct(
         F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, x["start"] - s["at"]), F.lit(mark)).alias("text"),
         x["end"].alias("at"))).otherwise(F.struct(s["text"].alias("text"), F.greatest(s["at"], x["end"]).alias("at")))
     clean = F.aggregate("spans", state, part, lambda s: F.concat(

@@ -83,6 +83,23 @@ def test_secrets_that_no_pattern_matches_are_found(spark):
     assert sum(bool(spans[k]) for k in range(90, 190)) <= 2
 
 
+def test_rest_of_a_secret_is_blanked_too(spark, monkeypatch):
+    # All credentials here are made up for the test.
+    texts = ["my password=hunter22!Xy9#k here", 'my "password":"hunter22", here', "password=hunter22"]
+    docs = spark.createDataFrame([(x,) for x in texts], "text string")
+    emission = np.zeros((secrets.FEATURES, 3), np.float32)
+    for text in texts:      # a tagger that marks exactly the words with a name
+        tokens = secrets.tokenize(pa.array([text]))
+        named = next(k for k, word in enumerate(text.split()) if "password" in word)
+        emission[tokens.features[named, 0], secrets.BEGIN] = 9
+    tagger = secrets.SecretTagger(emission, np.zeros((3, 3)))
+    spans = [[(s.kind, r.text[s.start:s.end]) for s in r.spans] for r in secrets.find_secrets(docs, tagger).collect()]
+    assert spans == [[("assign", "password=hunter22"), ("tagged", "!Xy9#k")], [("assign", 'password":"hunter22')],
+                     [("assign", "password=hunter22")]]
+    monkeypatch.setattr(secrets, "train", lambda docs: tagger)
+    assert [r.text for r in secrets.redact(docs).collect()] == ["my [secret] here", 'my "[secret]", here', "[secret]"]
+
+
 def test_certain_words_do_not_change_the_best_tags():
     rng = np.random.default_rng(8)
     tokens = secrets.tokenize(pa.array([prose(1, 300) + " a=1 9f8e7d6c5b", "", "x", prose(2, 50)]))
