@@ -31,14 +31,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, in training order."""
-    return curriculum.mixed_documents(docs)
+    """Documents as often as the mix takes them, each with its ``position`` in training."""
+    return curriculum.mixed_documents(docs, "position")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return byte_bpe.encode(docs, byte_bpe.read_ranks(), byte_bpe.PATTERN, "doc_id", "source").select(
-        "row.doc_id", "row.source", F.size("ids").alias("n_tokens"), "ids")
+    """Token ids of every document, with its ``position`` in training."""
+    return byte_bpe.encode(docs, byte_bpe.read_ranks(), byte_bpe.PATTERN, "doc_id", "source", "position").select(
+        "row.doc_id", "row.source", "row.position", F.size("ids").alias("n_tokens"), "ids")
 
 
 STAGES = [
@@ -51,10 +51,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a folder of tables."""
+    """All stages over the documents of a folder of tables, in training order."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         path = new_work_path(spark, name.replace(" ", "-"))
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+    return docs.orderBy("position", "doc_id")

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from pedalflow.llm import byte_bpe, curriculum, hidden_markov, kneser_ney, secrets, token_lengths, toxicity
 from tests.llm.conftest import prose
 
@@ -176,6 +177,20 @@ def test_toxicity_on_texts_that_no_model_saw(spark, nothing):
     assert toxicity.score(nothing, model).isEmpty()
 
 
+def test_training_order_outlives_files(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(k, prose(k, 5 + k * k % 300), f"s{k % 3}") for k in range(2000)],
+                                 "doc_id long, text string, source string")
+    want = [r.doc_id for r in curriculum.mixed_documents(docs).collect()]
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    stages = [x for x in corpus_pipeline.STAGES if x[0] in ("source mix", "encoding")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 170)    # several files of unequal size
+    try:
+        assert [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()] == want
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+
+
 def test_mix_reaches_targets(spark, documents, rows, nothing):
     mixed = curriculum.mix(documents).collect()
     assert len(mixed) == len(rows)
