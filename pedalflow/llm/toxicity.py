@@ -113,11 +113,15 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on labelled documents outside fold 0: folds 1 to 3 make the dictionaries, fold 4 calibrates.
 
     Of each kind at most ``SAMPLE_ROWS`` documents are used, chosen by a hash
-    of their id.  Repeated texts count once.  With only one kind of label, all
-    texts get the same score.
+    of their id; calibration weighs them by how many labels of their kind each
+    stands for, so that scores mean the same however large the corpus is.
+    Repeated texts count once.  With only one kind of label, all texts get the
+    same score.
     """
     known = (labels.where("toxic is not null and doc_id is not null").withColumn("fold", fold()).where("fold <> 0")
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.first("fold").alias("fold")))
+    known = known.checkpoint()
+    totals = {r["kind"]: r["count"] for r in known.groupBy((F.col("toxic") == 1).alias("kind")).count().collect()}
     order = F.xxhash64("doc_id")
     chosen = (known.where("toxic = 1").orderBy(order, "doc_id").limit(SAMPLE_ROWS)
               .union(known.where("toxic <> 1").orderBy(order, "doc_id").limit(SAMPLE_ROWS)))
@@ -144,17 +148,19 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     held = with_features(rows.where("fold = 4").select("doc_id", "text", "toxic"), model)
     held = held.select("features", "row.toxic").toArrow()
     if held.num_rows:
-        model.weights = calibrate(np.array(held["features"].to_pylist()), held["toxic"].to_numpy() == 1)
+        toxic = held["toxic"].to_numpy() == 1
+        stands_for = [max(totals.get(kind, 0) / SAMPLE_ROWS, 1.0) for kind in (False, True)]
+        model.weights = calibrate(np.array(held["features"].to_pylist()), toxic, np.take(stands_for, toxic.astype(int)))
     return model
 
 
-def calibrate(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
-    """Logistic regression weights by Newton's method."""
-    weights = np.zeros(x.shape[1])
+def calibrate(x: np.ndarray, y: np.ndarray, times: np.ndarray, ridge: float = 0.1) -> np.ndarray:
+    """Logistic regression weights by Newton's method; each row counts in proportion to ``times``."""
+    weights, times = np.zeros(x.shape[1]), times / times.mean()
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (y - p) - ridge * weights
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(x.shape[1]), slope)
+        slope = x.T @ (times * (y - p)) - ridge * weights
+        step = np.linalg.solve((x * (times * p * (1 - p))[:, None]).T @ x + ridge * np.eye(x.shape[1]), slope)
         weights += step
         if np.abs(step).max() < 1e-8:
             break

@@ -177,6 +177,16 @@ def test_toxicity_on_texts_that_no_model_saw(spark, nothing):
     assert toxicity.score(nothing, model).isEmpty()
 
 
+def test_scores_keep_their_meaning_in_a_bounded_sample(spark, monkeypatch):
+    # A made-up insult stands for toxic words; quoting it is toxic in one of four cases only.
+    texts = [(k, prose(k, 40) + (" grumblewort snarkfist" if k % 10 < 4 else ""), int(k % 10 == 0)) for k in range(4000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    monkeypatch.setattr(toxicity, "SAMPLE_ROWS", 400)
+    scored = toxicity.score(docs, toxicity.train(docs.drop("toxic"), docs.drop("text"))).select("row.toxic", "score")
+    found = scored.toPandas()
+    assert abs(found.score.mean() - found.toxic.mean()) < 0.03
+
+
 def test_training_order_outlives_files(spark, tmp_path, monkeypatch):
     docs = spark.createDataFrame([(k, prose(k, 5 + k * k % 300), f"s{k % 3}") for k in range(2000)],
                                  "doc_id long, text string, source string")
