@@ -71,11 +71,14 @@ def features(text: str | None, pair: tuple[zstandard.ZstdCompressor, zstandard.Z
 def _segments(text: str | None) -> tuple[set[str], set[str]]:
     words = set((text or "").lower().split())
     low, high = SEGMENT_CHARS
-    return words, {w[:k] for w in words for k in range(low, min(len(w), high) + 1)}
+    return words, {w[:k] if len(w) >= low else f"{w} " for w in words for k in range(low, max(low, min(len(w), high)) + 1)}
 
 
 def count_segments(docs: DataFrame) -> DataFrame:
-    """In how many toxic and ordinary texts each word (``whole``) and each word beginning occurs."""
+    """In how many toxic and ordinary texts each word (``whole``) and each word beginning occurs.
+
+    A word too short for a beginning counts as one with the space after it.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -177,6 +177,15 @@ def test_toxicity_on_texts_that_no_model_saw(spark, nothing):
     assert toxicity.score(nothing, model).isEmpty()
 
 
+def test_short_insults_raise_the_score(spark):
+    # Made-up insults of three letters stand for toxic words.
+    texts = [(k, prose(k, 60) + (" zug qix vop " + prose(k + 9000, 20) if k % 4 == 0 else ""), int(k % 4 == 0))
+             for k in range(800)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    found = toxicity.score(docs, toxicity.train(docs.drop("toxic"), docs.drop("text"))).select("row.toxic", "score")
+    assert np.mean([(r.score >= 0.5) == bool(r.toxic) for r in found.collect()]) > 0.95
+
+
 def test_scores_keep_their_meaning_in_a_bounded_sample(spark, monkeypatch):
     # A made-up insult stands for toxic words; quoting it is toxic in one of four cases only.
     texts = [(k, prose(k, 40) + (" grumblewort snarkfist" if k % 10 < 4 else ""), int(k % 10 == 0)) for k in range(4000)]
