@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.session import work_dir
+from pedalflow.session import scratch_tables
 
 
 def move_in_order(pairs: DataFrame, giver: list[str], taker: list[str], order: list[str],
@@ -28,24 +28,23 @@ def move_in_order(pairs: DataFrame, giver: list[str], taker: list[str], order: l
     A pair is settled once it comes first for both its giver and its taker.
     That uses up one of the two, whose other pairs go.
     """
-    work_dir(pairs.sparkSession)
     rest = [x for x in pairs.columns if x not in order]
     first = lambda rows, side: (rows.groupBy(*side).agg(F.min(F.struct(*order, *rest)).alias("_first"))
                                 .select("_first.*"))
-    left = pairs.where((F.col(spare) > 0) & (F.col(lack) > 0)).checkpoint()
-    settled: list[DataFrame] = []
-    while not left.isEmpty():
-        keys = list(dict.fromkeys([*giver, *taker]))
-        moves = (first(left, giver).join(first(left, taker).select(*keys), keys)
-                 .withColumn("moved", F.least(spare, lack)).checkpoint())
-        settled.append(moves)
-        left = (left.join(moves.select(*giver, F.col("moved").alias("_given")), giver, "left")
-                .join(moves.select(*taker, F.col("moved").alias("_taken")), taker, "left")
-                .withColumns({spare: F.col(spare) - F.coalesce("_given", F.lit(0)),
-                              lack: F.col(lack) - F.coalesce("_taken", F.lit(0))})
-                .where((F.col(spare) > 0) & (F.col(lack) > 0)).select(*pairs.columns).checkpoint())
-    empty = left.withColumn("moved", F.col(spare))
-    return reduce(DataFrame.unionByName, settled, empty).select(*pairs.columns, "moved")
+    keys = list(dict.fromkeys([*giver, *taker]))
+    given, taken = F.coalesce("_given", F.lit(0)), F.coalesce("_taken", F.lit(0))
+    with scratch_tables(pairs.sparkSession, "moves") as save:
+        left = save(pairs.where((F.col(spare) > 0) & (F.col(lack) > 0)))
+        settled = [left.limit(0).withColumn("moved", F.col(spare))]
+        while not left.isEmpty():
+            moves = save(first(left, giver).join(first(left, taker).select(*keys), keys)
+                         .withColumn("moved", F.least(spare, lack)))
+            settled.append(moves)
+            left = save(left.join(moves.select(*giver, F.col("moved").alias("_given")), giver, "left")
+                        .join(moves.select(*taker, F.col("moved").alias("_taken")), taker, "left")
+                        .where((F.col(spare) > given) & (F.col(lack) > taken))
+                        .withColumns({spare: F.col(spare) - given, lack: F.col(lack) - taken}).select(*pairs.columns))
+        return reduce(DataFrame.unionByName, settled).select(*pairs.columns, "moved").checkpoint()
 
 
 def cover_in_order(near: DataFrame, site: str, point: str) -> DataFrame:
@@ -59,17 +58,15 @@ def cover_in_order(near: DataFrame, site: str, point: str) -> DataFrame:
     A site is final once it is the best one for all points that it would newly
     cover: no other choice can change its gain any more.
     """
-    work_dir(near.sparkSession)
-    left = near.select(site, point).distinct().checkpoint()
-    chosen: list[DataFrame] = []
-    while not left.isEmpty():
-        gains = left.groupBy(site).agg(F.count("*").alias("gain"))
-        offers = left.join(gains, site)
-        best = offers.groupBy(point).agg(F.min(F.struct(-F.col("gain"), site)).alias("_best"))
-        wins = (best.groupBy(F.col(f"_best.{site}").alias(site)).agg(F.count("*").alias("_wins"))
-                .join(gains, site).where(F.col("_wins") == F.col("gain")).select(site, "gain").checkpoint())
-        chosen.append(wins)
-        covered = left.join(wins, site, "left_semi").select(point).distinct()
-        left = left.join(covered, point, "left_anti").select(site, point).checkpoint()
-    empty = left.select(site, F.lit(0).cast("bigint").alias("gain"))
-    return reduce(DataFrame.unionByName, chosen, empty)
+    with scratch_tables(near.sparkSession, "cover") as save:
+        left = save(near.select(site, point).distinct())
+        chosen = [left.limit(0).select(site, F.lit(0).cast("bigint").alias("gain"))]
+        while not left.isEmpty():
+            gains = left.groupBy(site).agg(F.count("*").alias("gain"))
+            best = left.join(gains, site).groupBy(point).agg(F.min(F.struct(-F.col("gain"), site)).alias("_best"))
+            wins = save(best.groupBy(F.col(f"_best.{site}").alias(site)).agg(F.count("*").alias("_wins"))
+                        .join(gains, site).where("_wins = gain").select(site, "gain"))
+            chosen.append(wins)
+            covered = left.join(wins, site, "left_semi").select(point).distinct()
+            left = save(left.join(covered, point, "left_anti").select(site, point))
+        return reduce(DataFrame.unionByName, chosen).checkpoint()

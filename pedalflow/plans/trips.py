@@ -12,8 +12,8 @@ from pedalflow.operators.dedup import unique_by
 from pedalflow.operators.ranking import sorted_for_write
 from pedalflow.session import work_dir
 from pedalflow.sources import storage
-from pedalflow.sources.sinks import read_partitioned, rebuild_partitioned, replace_partitions
-from pedalflow.sources.tables import RawTables
+from pedalflow.sources.sinks import read_partitioned, rebuild_partitioned, replace_partition, replace_partitions
+from pedalflow.sources.tables import RawTables, dates_of, on_dates
 
 TRIP_COLUMNS = ["trip_id", "bike_no", "rent_ts", "rent_station_id", "return_ts",
                 "return_station_id", "use_minutes", "use_meters", "user_type"]
@@ -98,13 +98,13 @@ def merge_trip_batch(spark: SparkSession, table_path: str, batch: DataFrame,
     clean, quarantine = split_valid_trips(batch)
     clean = clean.checkpoint()
     if quarantine_path:
-        # Replacing the batch's landing dates keeps a reloaded batch from
-        # quarantining its rows twice.
-        replace_partitions(quarantine, quarantine_path, "batch_dt")
+        # Replacing all landing dates of the batch, with or without invalid rows, keeps
+        # a reloaded or corrected batch from leaving old ones behind.
+        quarantine = quarantine.checkpoint()
+        for day in dates_of(batch, "batch_dt"):
+            replace_partition(quarantine.where(F.col("batch_dt") == F.lit(day)), quarantine_path, "batch_dt", str(day))
     if storage.exists(spark, table_path):
-        # One row per calendar date: small whatever the batch size.
-        dates = F.broadcast(clean.select("rent_dt").distinct())
-        existing = read_partitioned(spark, table_path, clean.schema).join(dates, "rent_dt", "left_semi")
+        existing = on_dates(read_partitioned(spark, table_path, clean.schema), "rent_dt", dates_of(clean, "rent_dt"))
         kept = existing.join(clean.select("trip_id"), "trip_id", "left_anti")
         merged = kept.unionByName(clean).checkpoint()
     else:

@@ -9,8 +9,11 @@ as tests set it when they run locally.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit every job in the package: adaptive execution re-plans
 # joins and shuffle partition counts at runtime and splits skewed join keys.
@@ -66,3 +69,27 @@ def work_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the working folder for one run's output."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that saves a table on the way of a computation and returns it as read back.
+
+    Use it instead of ``checkpoint()`` in a loop with joins.  A checkpoint keeps
+    the optimizer's size estimate, which multiplies with every join until the
+    estimate itself takes minutes; a saved table has its real size.  All tables
+    lie in a folder of their own that is removed at the end, so results must be
+    saved elsewhere before.
+    """
+    folder, number = new_work_path(spark, name), count()
+
+    def save(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(number)}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield save
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

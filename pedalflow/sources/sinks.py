@@ -4,31 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalflow.session import work_dir
+from pedalflow.sources import storage
+
+
+def _replace_folder(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Write ``df`` beside ``path`` and then swap the two folders by name.
+
+    However the write ends, ``path`` holds the old rows or the new ones.  The old
+    ones stay in the sub-folder ``_previous`` beside it, which Spark leaves out
+    when it reads the folder above, until the next write.
+    """
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    staged = f"{parent}/_previous/{name}"
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+       .partitionBy(*partition_cols).parquet(staged))
+    storage.swap(df.sparkSession, staged, path)
 
 
 def replace_table(df: DataFrame, path: str) -> str:
-    """Replace the table at ``path`` by the rows of ``df`` and return the path.
+    """Replace the table at ``path`` by the rows of ``df``, which may read the table itself; return the path.
 
-    The rows are computed and saved before the old ones go, so a failing
-    computation leaves the table as it was, and ``df`` may read the table itself.
+    A write that fails at any point leaves the old table as it was.
     """
-    work_dir(df.sparkSession)
-    df.checkpoint().write.mode("overwrite").parquet(path)
+    _replace_folder(df, path)
     return path
 
 
 def rebuild_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace a whole partitioned table, including partitions that ``df`` has no rows for."""
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "static")
-       .partitionBy(partition_col)
-       .parquet(path))
+    _replace_folder(df, path, partition_col)
 
 
 def replace_partition(df: DataFrame, path: str, partition_col: str, value: str) -> None:
     """Replace one partition by the rows of ``df``, which leaves it empty if there are none."""
-    df.drop(partition_col).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+    _replace_folder(df.drop(partition_col), f"{path}/{partition_col}={value}")
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:

@@ -1,11 +1,13 @@
 """File-system helpers on the cluster's storage (any Hadoop-compatible URI).
 
-Spark itself writes and reads the data; these helpers only list folders and
-check commit markers, through the Hadoop FileSystem API of the session.
+Spark itself writes and reads the data; these helpers only list folders, check
+commit markers and rename folders, through the Hadoop FileSystem API of the session.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -27,3 +29,26 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, p = _path(spark, source)
+    if not fs.rename(p, _path(spark, target)[1]):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
+def swap(spark: SparkSession, new: str, path: str) -> None:
+    """Give the folder ``new`` the name ``path``; what had that name before gets the other one.
+
+    Should the new folder not take the name, the old one gets it back.
+    """
+    if not exists(spark, path):
+        return _rename(spark, new, path)
+    aside = f"{new}-{uuid.uuid4().hex[:12]}"
+    _rename(spark, path, aside)
+    try:
+        _rename(spark, new, path)
+    except BaseException:
+        _rename(spark, aside, path)
+        raise
+    _rename(spark, aside, new)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pedalflow.sources import schemas
 
@@ -14,6 +15,18 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def on_dates(rows: DataFrame, column: str, dates: list) -> DataFrame:
+    """Rows on the given dates, null among them or not; as a filter that skips all other partitions."""
+    known = [x for x in dates if x is not None]
+    wanted = F.col(column).isin(known)
+    return rows.where(wanted | F.col(column).isNull() if len(known) < len(dates) else wanted)
+
+
+def dates_of(rows: DataFrame, column: str) -> list:
+    """The different dates of a batch: one value per calendar date."""
+    return [r[0] for r in rows.select(column).distinct().collect()]
+
+
 class RawTables:
     """Lazily opened raw tables of one input folder.
 

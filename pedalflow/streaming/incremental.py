@@ -10,10 +10,11 @@ from pedalflow.plans.rainfall import FACT_COLUMNS as RAIN_FACT_COLUMNS
 from pedalflow.functions.timefmt import hour_start, text_hour_start
 from pedalflow.plans.rainfall import district_gauges, rain_fact_columns
 from pedalflow.session import new_work_path, work_dir
-from pedalflow.sources import schemas, storage
+from pedalflow.sources import schemas
 from pedalflow.sources.feeds import JSON_TIMES, land_feed, landing_schema
 from pedalflow.sources.sinks import read_partitioned, replace_partitions
-from pedalflow.sources.tables import RawTables
+from pedalflow.sources.tables import RawTables, dates_of, on_dates
+from pedalflow.streaming.batches import BatchSums, save_new
 
 TRIP_FIELDS = [f.name for f in schemas.TRIPS.fields]
 
@@ -41,25 +42,6 @@ def _run(stream: DataFrame, checkpoint: str, handler, processing_time: str | Non
     return None
 
 
-def _append_new(spark: SparkSession, batch: DataFrame, target: str, keys: list[str],
-                partition_col: str, schema) -> DataFrame:
-    """Append the batch's rows whose key is not yet in the target; return them.
-
-    Only the target partitions the batch touches are read for the anti-join.
-    The new rows are checkpointed first, so the append writes exactly what
-    was checked even if the batch's source is read again.
-    """
-    fresh = batch.dropDuplicates(keys)
-    if storage.exists(spark, target):
-        # One row per partition value (a calendar date): small enough to broadcast.
-        touched = F.broadcast(fresh.select(partition_col).distinct())
-        existing = read_partitioned(spark, target, schema).join(touched, partition_col, "left_semi")
-        fresh = fresh.join(existing.select(*keys), keys, "left_anti")
-    fresh = fresh.checkpoint()
-    fresh.write.mode("append").partitionBy(partition_col).parquet(target)
-    return fresh
-
-
 # ---------------------------------------------------------------- rain fact
 
 RAIN_KEYS = ["gauge_cd", "receive_time"]
@@ -81,10 +63,9 @@ def gu_rain_incremental_load(spark: SparkSession, landing: str, fact_path: str,
     """
     work_dir(spark)
     rows = _rain_stream_rows(_stream(spark, landing, schemas.RAIN_READINGS, files_per_trigger))
-    schema = rows.schema
 
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        _append_new(batch.sparkSession, batch, fact_path, RAIN_KEYS, "base_dt", schema)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        save_new(batch, fact_path, batch_id, RAIN_KEYS, "base_dt")
 
     return _run(rows, checkpoint, handle, processing_time)
 
@@ -112,20 +93,18 @@ def trips_stream_dedup(spark: SparkSession, landing: str, table: str, checkpoint
                        files_per_trigger: int | None = None, on_new=None, processing_time: str | None = None):
     """Stream landed trip rows into a table holding each trip_id once.
 
-    The table is partitioned by rental date; a trip's copies share it, so the
-    anti-join of each batch reads only the dates the batch touches.  ``on_new``
-    receives each micro-batch after its new trips are stored (used to keep
-    aggregates current).
+    The table is partitioned by rental date; a trip's copies share it, so each
+    batch is compared with the dates it touches only.  ``on_new`` receives the
+    new trips of each micro-batch and its id once they are stored.
     """
     work_dir(spark)
     stream = _stream(spark, landing, schemas.TRIPS, files_per_trigger) \
         .withColumn("rent_dt", F.to_date("rent_ts"))
-    schema = stream.schema
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        _append_new(batch.sparkSession, batch, table, ["trip_id"], "rent_dt", schema)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = save_new(batch, table, batch_id, ["trip_id"], "rent_dt")
         if on_new is not None:
-            on_new(batch, epoch)
+            on_new(fresh, batch_id)
 
     return _run(stream, checkpoint, handle, processing_time)
 
@@ -143,41 +122,29 @@ def run_trips_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ hourly tables
 
-def _refresh_hours(spark: SparkSession, source: DataFrame, touched_dates: DataFrame, target: str,
-                   build) -> None:
-    """Recompute the aggregate for the touched dates from the source table and
-    replace those date partitions: idempotent, so replays are harmless."""
-    dates = F.broadcast(touched_dates.distinct())
-    rows = build(source.join(dates, "_day", "left_semi")).checkpoint()
-    replace_partitions(rows, target, "_day")
+def station_hourly_sums(spark: SparkSession, base: str) -> BatchSums:
+    """Hourly rentals per station as the stream under ``base`` keeps them."""
+    return BatchSums(spark, f"{base}/station_hourly", ["station_id", "window_start"], ["rentals"],
+                     "station_id bigint, window_start timestamp_ntz, rentals bigint")
 
 
 def trips_stream_station_hourly(spark: SparkSession, landing: str, base: str,
                                 files_per_trigger: int | None = None, processing_time: str | None = None):
     """Streaming hourly rentals per station; late rows update their hour.
 
-    Returns the hourly table's folder after a catch-up run, or the running
-    query when ``processing_time`` is given.
-
-    New trips go into the de-duplicated trip table; the hourly counts of every
-    date a batch touched are then recomputed from that table.
+    Each batch only adds the counts of its own new trips, so a late trip costs
+    one small write.  Returns the sums after a catch-up run, or the running query
+    when ``processing_time`` is given.
     """
-    table, hourly = f"{base}/trips", f"{base}/station_hourly"
-    schema = landing_schema(schemas.TRIPS).add("rent_dt", "date")
-
-    def build(t: DataFrame) -> DataFrame:
-        return (t.where(F.col("rent_station_id").isNotNull())
-                .groupBy(F.col("rent_station_id").alias("station_id"),
-                         hour_start(F.col("rent_ts")).alias("window_start"), "_day")
-                .agg(F.count(F.lit(1)).alias("rentals")))
-
-    def on_new(batch: DataFrame, _epoch: int) -> None:
-        # Dates come from the whole batch, not only its new trips, so a batch
-        # replayed after a failure still refreshes every date it touched.
-        src = read_partitioned(spark, table, schema).withColumn("_day", F.col("rent_dt"))
-        _refresh_hours(spark, src, batch.select(F.col("rent_dt").alias("_day")), hourly, build)
-
-    query = trips_stream_dedup(spark, landing, table, f"{base}/checkpoint", files_per_trigger, on_new,
+    hourly = station_hourly_sums(spark, base)
+
+    def on_new(fresh: DataFrame, batch_id: int) -> None:
+        counts = (fresh.where(F.col("rent_station_id").isNotNull())
+                  .groupBy(F.col("rent_station_id").alias("station_id"), hour_start(F.col("rent_ts")).alias("window_start"))
+                  .agg(F.count(F.lit(1)).alias("rentals")))
+        hourly.add(counts, batch_id)
+
+    query = trips_stream_dedup(spark, landing, f"{base}/trips", f"{base}/checkpoint", files_per_trigger, on_new,
                                processing_time)
     return query if processing_time else hourly
 
@@ -188,31 +155,31 @@ def run_trips_stream_station_hourly(spark: SparkSession, root: str) -> DataFrame
     base = new_work_path(spark, "trip_hourly_stream")
     landing = land_all_batches(spark, root, "bike_trips", f"{base}/landing")
     hourly = trips_stream_station_hourly(spark, landing, base, files_per_trigger=16)
-    return spark.read.parquet(hourly).select("station_id", "window_start", "rentals")
+    return hourly.read()
+
+
+def gu_hourly_sums(spark: SparkSession, base: str) -> BatchSums:
+    """Hourly rainfall per district as the stream under ``base`` keeps it."""
+    return BatchSums(spark, f"{base}/gu_hourly", ["gu_cd", "window_start"], ["readings", "rain_mm"],
+                     "gu_cd string, window_start timestamp_ntz, readings bigint, rain_mm double")
 
 
 def rain_stream_gu_hourly(spark: SparkSession, landing: str, base: str,
                           files_per_trigger: int | None = None, processing_time: str | None = None):
     """Streaming hourly rainfall per district; late readings update their hour.
 
-    Returns the hourly table's folder after a catch-up run, or the running
-    query when ``processing_time`` is given.
+    Returns the sums after a catch-up run, or the running query when
+    ``processing_time`` is given.
     """
     work_dir(spark)
-    fact, hourly = f"{base}/gu_rain", f"{base}/gu_hourly"
     rows = _rain_stream_rows(_stream(spark, landing, schemas.RAIN_READINGS, files_per_trigger))
-    schema = rows.schema
-
-    def build(t: DataFrame) -> DataFrame:
-        return (t.withColumn("window_start", text_hour_start(F.col("base_dt"), F.col("base_tm")))
-                .groupBy("gu_cd", "window_start", "_day")
-                .agg(F.count(F.lit(1)).alias("readings"), F.sum("rain_amt").alias("rain_mm")))
+    hourly = gu_hourly_sums(spark, base)
 
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        s = batch.sparkSession
-        _append_new(s, batch, fact, RAIN_KEYS, "base_dt", schema)
-        src = read_partitioned(s, fact, schema).withColumn("_day", F.col("base_dt"))
-        _refresh_hours(s, src, batch.select(F.col("base_dt").alias("_day")), hourly, build)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = save_new(batch, f"{base}/gu_rain", batch_id, RAIN_KEYS, "base_dt")
+        hourly.add(fresh.withColumn("window_start", text_hour_start(F.col("base_dt"), F.col("base_tm")))
+                   .groupBy("gu_cd", "window_start")
+                   .agg(F.count(F.lit(1)).alias("readings"), F.sum("rain_amt").alias("rain_mm")), batch_id)
 
     query = _run(rows, f"{base}/checkpoint", handle, processing_time)
     return query if processing_time else hourly
@@ -224,7 +191,7 @@ def run_rain_stream_gu_hourly(spark: SparkSession, root: str) -> DataFrame:
     base = new_work_path(spark, "rain_hourly_stream")
     landing = land_all_batches(spark, root, "rain_readings", f"{base}/landing")
     hourly = rain_stream_gu_hourly(spark, landing, base, files_per_trigger=8)
-    return spark.read.parquet(hourly).select("gu_cd", "window_start", "readings", "rain_mm")
+    return hourly.read()
 
 
 # ------------------------------------------------------------ empty stations
@@ -260,11 +227,11 @@ def stockout_stream(spark: SparkSession, landing: str, base: str, files_per_trig
             .select("station_id", "ts", "bikes_available", F.to_date("ts").alias("poll_dt")))
     schema = rows.schema
 
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        s = batch.sparkSession
-        _append_new(s, batch, polls, ["station_id", "ts"], "poll_dt", schema)
-        stored = read_partitioned(s, polls, schema).withColumn("_day", F.col("poll_dt"))
-        _refresh_hours(s, stored, batch.select(F.col("poll_dt").alias("_day")), runs, _runs)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        save_new(batch, polls, batch_id, ["station_id", "ts"], "poll_dt")
+        # All dates of the batch, not only those of new polls, so that a repeated batch works them out again.
+        stored = on_dates(read_partitioned(batch.sparkSession, polls, schema), "poll_dt", dates_of(batch, "poll_dt"))
+        replace_partitions(_runs(stored.withColumn("_day", F.col("poll_dt"))).checkpoint(), runs, "_day")
 
     query = _run(rows, f"{base}/checkpoint", handle, processing_time)
     return query if processing_time else runs

@@ -47,6 +47,29 @@ def test_plain_read_of_a_replaced_table_gives_one_copy(spark, folder):
     assert rows_of(spark.read.parquet(f"{folder}/t")) == [(1,), (2,)]
 
 
+def test_write_that_breaks_halfway_leaves_the_old_table(spark, folder):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, day string").repartition(2, "n")
+    broken = rows.union(rows).repartition(4, "n", "day").withColumn("n", F.when(F.col("n") == 2, F.raise_error(F.lit("broken"))).otherwise(7))
+    writes = {"t": lambda df: sinks.replace_table(df, f"{folder}/t"),
+              "p": lambda df: sinks.rebuild_partitioned(df, f"{folder}/p", "day"),
+              "d": lambda df: sinks.replace_partition(df, f"{folder}/d", "day", "b")}
+    for name, write in writes.items():
+        write(rows)
+        before = rows_of(spark.read.parquet(f"{folder}/{name}"))
+        with pytest.raises(Exception, match="broken"):
+            write(broken)
+        assert rows_of(spark.read.parquet(f"{folder}/{name}")) == before and before
+        write(rows.where("n = 1"))
+        assert spark.read.parquet(f"{folder}/{name}").count() == 1
+
+
+def test_table_can_be_replaced_by_its_own_rows(spark, folder):
+    sinks.replace_table(spark.createDataFrame([(1,), (2,)], "n int"), f"{folder}/t")
+    for _ in range(3):
+        sinks.replace_table(spark.read.parquet(f"{folder}/t").withColumn("n", F.col("n") + 1), f"{folder}/t")
+    assert rows_of(spark.read.parquet(f"{folder}/t")) == [(4,), (5,)]
+
+
 def test_numbers_are_checked_as_text(spark):
     texts = ["1", " 2.5 ", "-3", "1e2", ".5", "1d", "2f", "NaN", "Infinity", "", "x", None]
     rows = spark.createDataFrame([(k, x) for k, x in enumerate(texts)], "k int, x string")
