@@ -93,15 +93,17 @@ def split_road_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A LineString becomes a single part; a MultiLineString keeps its parts in
     order.  Files that do not parse, have another geometry or no vertex are
-    quarantined with a reason.
+    quarantined with a reason.  Each of the two parse steps stands behind a
+    generator: the optimizer copies a plain column into every expression that
+    uses it, and would parse a file dozens of times.
     """
-    feat = F.from_json(F.col("body"), ROAD_FEATURE)
-    f = files.withColumn("_f", feat)
+    parsed = lambda value: F.explode(F.array(value))
+    f = files.select("file_name", parsed(F.from_json(F.col("body"), ROAD_FEATURE)).alias("_f"))
     gtype = F.col("_f.geometry.type")
     raw = F.col("_f.geometry.coordinates")
     parts = (F.when(gtype == "LineString", F.array(F.from_json(raw, LINE)))
               .when(gtype == "MultiLineString", F.from_json(raw, MULTI_LINE)))
-    f = f.withColumn("parts", parts).withColumn("vertices", F.size(F.flatten(F.col("parts"))))
+    f = f.select("file_name", "_f", parsed(parts).alias("parts")).withColumn("vertices", F.size(F.flatten(F.col("parts"))))
     reason = (F.when(F.col("_f").isNull() | F.col("_f.geometry").isNull() | gtype.isNull(), F.lit("unparsable"))
                .when(F.coalesce(F.col("_f.type"), F.lit("")) != "Feature", F.lit("not_a_feature"))
                .when(~gtype.isin("LineString", "MultiLineString"), F.lit("unsupported_geometry"))

@@ -51,3 +51,11 @@ def test_daily_load_filters_reach_feed_scans(spark, tiny):
     df = population.dong_popul_for_run(t.bus, t.subway, t.living, t.dong_codes, "2024-06-10")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(CRTR_DT,20240604)" in plan and "EqualTo(STDR_DE_ID,20240604)" in plan
+
+
+def test_road_files_are_parsed_once(spark, tiny):
+    roads = places.road_features(RawTables(spark, tiny).road_files)
+    stations = RawTables(spark, tiny).stations
+    for found in (roads, places.station_road_pairs(stations, roads)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(StructField(type") == plan.count("Relation [file_name")
