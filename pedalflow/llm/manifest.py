@@ -131,6 +131,6 @@ def prove_rows(rows: DataFrame, digest: str = "leaf", group: str = "lang", key:
     """
     work_dir(rows.sparkSession)
     leaves = rows.select(F.col(group).alias("group"), F.col(key).alias("key"), F.col(digest).alias("digest"),
-                         F.struct("*").alias("item"))
+                         F.struct("*").alias("item")).checkpoint()     # sorting reads them twice
     return (proofs(ranked(leaves, arity), arity, True)
             .select(F.col("item").alias("row"), "steps", F.col("roots")[0].alias("subroot"), F.col("roots")[1].alias("root")))

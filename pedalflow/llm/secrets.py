@@ -274,11 +274,21 @@ def fit(features: list[np.ndarray], tags: list[np.ndarray], steps: int = STEPS)
     return SecretTagger(emission.astype(np.float32), transition)
 
 
+def sample(rows: DataFrame, n: int, most: int) -> list:
+    """The ``most`` rows with the smallest hashes, of ``n`` rows with a column ``order`` of 64-bit hashes.
+
+    A bound on the hash leaves out nearly all others before anything is sorted.
+    """
+    below = min(2**63 - 1, -(2**63) + 2**64 * 3 * most // (2 * max(n, 1)))
+    return rows.where(F.col("order") <= below).orderBy("order").limit(most).checkpoint().collect()
+
+
 def train(docs: DataFrame) -> SecretTagger | None:
     """A tagger fitted on at most ``SAMPLE_ROWS`` examples with and without a secret each; None if no text has any."""
     found = examples(docs).withColumn("order", F.xxhash64("features", "tags")).checkpoint()
+    counts = {r.secret: r.n for r in found.groupBy("secret").agg(F.count("*").alias("n")).collect()}
     rows = [row for secret in (True, False)
-            for row in found.where(F.col("secret") == secret).orderBy("order").limit(SAMPLE_ROWS).collect()]
+            for row in sample(found.where(F.col("secret") == secret), counts.get(secret, 0), SAMPLE_ROWS)]
     if not any(row["secret"] for row in rows):
         return None
     tags = [np.array(row["tags"], np.int64) for row in rows]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalflow.llm.byte_bpe import PATTERN, read_ranks
+from pedalflow.session import work_dir
 
 SPAN = 1024     # lengths that are summed together before sums over all lengths
 
@@ -60,4 +61,6 @@ def context_totals(histogram: DataFrame) -> DataFrame:
 def run_token_length_totals(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Totals of the documents' encoded lengths for every context limit that occurs as a length."""
     documents = spark.read.parquet(f"{root}/documents.parquet")
-    return context_totals(length_histogram(documents, read_ranks(tokenizer_dir)))
+    work_dir(spark)
+    # Saved, since the totals use the histogram twice and each use would encode all documents.
+    return context_totals(length_histogram(documents, read_ranks(tokenizer_dir)).checkpoint())

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pedalflow.llm import byte_bpe, curriculum, hidden_markov, kneser_ney, secrets, token_lengths, toxicity
@@ -210,6 +211,20 @@ def test_training_order_outlives_files(spark, tmp_path, monkeypatch):
         spark.conf.unset("spark.sql.files.maxRecordsPerFile")
 
 
+def test_mixing_replaces_a_column_named_like_the_position(spark):
+    docs = spark.createDataFrame([(k, prose(k, 9), "s", "own", 1) for k in range(30)],
+                                 "doc_id long, text string, source string, Position string, _own long")
+    mixed = curriculum.mixed_documents(docs, "position")
+    assert mixed.columns == ["doc_id", "text", "source", "_own", "position"] and mixed.schema["position"].dataType.typeName() == "double"
+
+
+def test_sample_is_what_sorting_all_rows_gives(spark):
+    rows = spark.range(20_000).withColumn("order", F.xxhash64("id"))
+    want = [r.id for r in rows.orderBy("order").limit(500).collect()]
+    assert [r.id for r in secrets.sample(rows, 20_000, 500)] == want
+    assert len(secrets.sample(rows, 20_000, 30_000)) == 20_000 and not secrets.sample(rows.limit(0), 0, 5)
+
+
 def test_mix_reaches_targets(spark, documents, rows, nothing):
     mixed = curriculum.mix(documents).collect()
     assert len(mixed) == len(rows)
