@@ -3,7 +3,8 @@
 Text that isn't fluent goes, one document of each group of near-duplicates
 stays, secrets are blanked out, sources are mixed to their target weights in
 training order, and the result is encoded.  Each stage is saved before the next
-one reads it, so that a lost executor costs one stage at most.
+one reads it, so that a lost executor costs one stage at most; then the stage
+before goes.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.llm import byte_bpe, curriculum, kneser_ney, secrets, simhash
-from pedalflow.session import new_work_path
+from pedalflow.session import new_work_path, remove_own_folder
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +53,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of a folder of tables, in training order."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs, last = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, stage in STAGES:
         path = new_work_path(spark, name.replace(" ", "-"))
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if last:
+            remove_own_folder(spark, last)
+        last = path
     return docs.orderBy("position", "doc_id")

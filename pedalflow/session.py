@@ -71,6 +71,12 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the same run got from :func:`new_work_path` and needs no more."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that saves a table on the way of a computation and returns it as read back.
@@ -91,5 +97,4 @@ def scratch_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFra
     try:
         yield save
     finally:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        remove_own_folder(spark, folder)
