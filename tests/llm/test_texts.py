@@ -174,7 +174,8 @@ def test_shuffled_words_are_rejected(spark):
 @pytest.mark.parametrize("in_place", [100, 1 << 20])
 def test_perplexity_equals_a_plain_model(spark, monkeypatch, in_place):
     """With few words and bigrams held in place, most are answered by the join."""
-    monkeypatch.setattr(kneser_ney, "IN_PLACE", in_place)
+    monkeypatch.setattr(kneser_ney, "WORDS_IN_PLACE", in_place)
+    monkeypatch.setattr(kneser_ney, "BIGRAMS_IN_PLACE", in_place)
     rng = random.Random(4)
     texts = [" ".join(sentence(rng) for _ in range(3)) + f" {prose(k, 8)} only{k}" for k in range(80)]
     total = sum(len(x.split()) for x in texts)
@@ -193,6 +194,7 @@ def test_perplexity_equals_a_plain_model(spark, monkeypatch, in_place):
 
     seen = Counter(p for x in texts for p in pairs(x))
     cut = taken({k: max(sum(n == k for n in seen.values()), 1) for k in range(1, 5)})
+    cut[1] = 1
     follows = Counter(w for _, w in seen)
     low = taken({k: max(sum(n == k for n in follows.values()), 1) for k in range(1, 5)})
     spare = sum(min(low[n], n) for n in follows.values()) / len(seen)
