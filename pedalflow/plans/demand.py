@@ -91,28 +91,30 @@ def run_station_rebalance_need(spark: SparkSession, root: str) -> DataFrame:
 def bike_relocations(trips: DataFrame) -> DataFrame:
     """Rentals starting at a station other than where the bike was last returned.
 
-    The previous trip of a bike is found within its rental day by a window;
-    the first trip of a day takes the last trip of the bike's previous active
-    day, from a per-day summary that holds one row per bike and day.
+    Trips of one day are compared by a window over the bike and day.  The first
+    trip of a day is compared with the last one of the bike's previous active
+    day from a summary with one row per bike and day, so that no window holds
+    a bike's whole history and no trip is joined to anything.
     """
     t = unique_trips(trips, "bike_no", "rent_ts", "rent_station_id", "return_ts", "return_station_id") \
-        .where(F.col("rent_station_id").isNotNull()).withColumn("_d", F.to_date("rent_ts"))
-    end = F.struct(F.col("return_station_id").alias("st"), F.col("return_ts").alias("ts"))
-    w = Window.partitionBy("bike_no", "_d").orderBy("rent_ts", "trip_id")
-    t = t.withColumn("_prev", F.lag(end).over(w)).withColumn("_rn", F.row_number().over(w))
-    last = t.groupBy("bike_no", "_d").agg(F.max_by(end, F.struct("rent_ts", "trip_id")).alias("_last"))
-    last = last.withColumn("_prev_day", F.lag("_last").over(Window.partitionBy("bike_no").orderBy("_d")))
-    t = t.join(last.select("bike_no", "_d", "_prev_day"), ["bike_no", "_d"], "left")
-    prev = F.when(F.col("_rn") == 1, F.col("_prev_day")).otherwise(F.col("_prev"))
-    t = t.withColumn("_p", prev)
-    moved = t.where(F.col("_p.st").isNotNull() & F.col("_p.ts").isNotNull()
-                    & (F.col("rent_station_id") != F.col("_p.st")))
+        .where(F.col("rent_station_id").isNotNull())
+    t = t.select("bike_no", F.to_date("rent_ts").alias("_d"), F.struct("rent_ts", "trip_id").alias("_order"),
+                 F.struct("trip_id", F.col("rent_station_id").alias("st"), F.col("rent_ts").alias("ts")).alias("_start"),
+                 F.struct(F.col("return_station_id").alias("st"), F.col("return_ts").alias("ts")).alias("_end"))
+    within = t.select("bike_no", "_start", F.lag("_end").over(
+        Window.partitionBy("bike_no", "_d").orderBy("_order")).alias("_p"))
+    days = t.groupBy("bike_no", "_d").agg(F.min_by("_start", "_order").alias("_start"),
+                                          F.max_by("_end", "_order").alias("_end"))
+    between = days.select("bike_no", "_start", F.lag("_end").over(
+        Window.partitionBy("bike_no").orderBy("_d")).alias("_p"))
+    moved = within.unionByName(between).where(F.col("_p.st").isNotNull() & F.col("_p.ts").isNotNull()
+                                              & (F.col("_start.st") != F.col("_p.st")))
     # Wall-clock difference of two zone-free timestamps; no session time zone applies.
-    micros = F.timestamp_diff("MICROSECOND", F.col("_p.ts"), F.col("rent_ts"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("_p.ts"), F.col("_start.ts"))
     return moved.select(
-        F.col("trip_id").alias("next_trip_id"), "bike_no",
-        F.col("_p.st").alias("from_station_id"), F.col("rent_station_id").alias("to_station_id"),
-        F.col("_p.ts").alias("left_ts"), F.col("rent_ts").alias("picked_ts"),
+        F.col("_start.trip_id").alias("next_trip_id"), "bike_no",
+        F.col("_p.st").alias("from_station_id"), F.col("_start.st").alias("to_station_id"),
+        F.col("_p.ts").alias("left_ts"), F.col("_start.ts").alias("picked_ts"),
         F.floor(micros / 60_000_000).cast("bigint").alias("idle_minutes"))
 
 

@@ -59,3 +59,8 @@ def test_road_files_are_parsed_once(spark, tiny):
     for found in (roads, places.station_road_pairs(stations, roads)):
         plan = found._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("from_json(StructField(type") == plan.count("Relation [file_name")
+
+
+def test_relocations_join_no_trips(spark, tiny):
+    plan = demand.bike_relocations(RawTables(spark, tiny).trips)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
