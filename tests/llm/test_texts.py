@@ -155,6 +155,12 @@ def test_junk_is_rejected_and_prose_kept(spark, nothing):
     assert kneser_ney.keep_fluent(nothing, labels).isEmpty()
 
 
+def test_quality_of_odd_documents(documents, rows, spark):
+    kept = kneser_ney.keep_fluent(documents, spark.createDataFrame([], "doc_id long, quality int"))
+    assert kept.columns == documents.columns
+    assert Counter(kept.collect()) == Counter(r for r in rows if (r.text or "").split())
+
+
 def sentence(rng: random.Random) -> str:
     """A made-up sentence in which the order of the words matters."""
     who = "the {} {}".format(rng.choice("old young tired happy".split()), rng.choice("farmer miller baker rider".split()))
