@@ -53,7 +53,7 @@ def raw_feed_landing(spark: SparkSession, root: str, batch_day: str, landing_roo
 def land_all_batches(spark: SparkSession, root: str, feed: str, landing_root: str) -> str:
     """Land every batch day of one feed (the backfill form of the landing job)."""
     path = f"{landing_root}/{feed}"
-    land_feed(read_raw(spark, root, feed), path)
+    land_feed(read_raw(spark, root, feed), path, compression="gzip")
     return path
 
 

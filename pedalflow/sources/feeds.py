@@ -44,15 +44,18 @@ def landing_schema(schema: T.StructType, landing_col: str = "batch_dt") -> T.Str
     return T.StructType(fields + [T.StructField(landing_col, T.DateType(), True)])
 
 
-def land_feed(rows: DataFrame, path: str, landing_col: str = "batch_dt", whole: bool = False) -> None:
+def land_feed(rows: DataFrame, path: str, landing_col: str = "batch_dt", whole: bool = False,
+              compression: str = "none") -> None:
     """Write rows as UTF-8 JSON Lines partitioned by landing date.
 
     Only the landing dates present in ``rows`` are replaced, so landing one day
-    again leaves the other days untouched; ``whole`` replaces all of them.
+    again leaves the other days untouched; ``whole`` replaces all of them.  JSON
+    takes many times the room of the rows themselves; ``compression``, such as
+    ``gzip``, saves most of it for histories of many days.
     """
     (rows.hint("rebalance", landing_col).write.mode("overwrite")
          .option("partitionOverwriteMode", "static" if whole else "dynamic").option("encoding", "UTF-8")
-         .options(**JSON_TIMES).partitionBy(landing_col).json(path))
+         .option("compression", compression).options(**JSON_TIMES).partitionBy(landing_col).json(path))
 
 
 def land_day(rows: DataFrame, path: str, day: str, landing_col: str = "batch_dt") -> None:

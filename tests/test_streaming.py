@@ -2,15 +2,17 @@
 and a restart with nothing new adds nothing."""
 
 import datetime as dt
+import glob
 import tempfile
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from pedalflow.functions.timefmt import hour_start, text_hour_start
+from pedalflow.plans.jobs import land_all_batches
 from pedalflow.plans.rainfall import gu_rain
 from pedalflow.plans.trips import unique_trips
-from pedalflow.sources.feeds import land_feed
+from pedalflow.sources.feeds import land_feed, scan_landing
 from pedalflow.sources.tables import RawTables, dates_of, on_dates
 from pedalflow.streaming import batches, incremental
 from tests.conftest import assert_same, duck_for, rows_of
@@ -129,3 +131,11 @@ def test_continuous_trigger_returns_a_running_query(spark, odd):
     finally:
         query.stop()
     assert rows_of(incremental.read_rain_fact(spark, f"{base}/fact")) == rows_of(gu_rain(raw))
+
+
+def test_landed_history_is_compressed_and_whole(spark, tiny):
+    landing = land_all_batches(spark, tiny, "bike_trips", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    files = glob.glob(f"{landing}/batch_dt=*/part-*")
+    assert files and all(x.endswith(".json.gz") for x in files)
+    raw = RawTables(spark, tiny).trips
+    assert rows_of(scan_landing(spark, landing, raw.schema).select(*raw.columns)) == rows_of(raw)
