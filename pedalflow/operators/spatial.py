@@ -66,24 +66,25 @@ def _centre_cells(centres: DataFrame, lon: str, lat: str, angle_rad: float) -> D
 
 def radius_join(centres: DataFrame, points: DataFrame, km: float, *,
                 centre_lon: str = "c_lon", centre_lat: str = "c_lat",
-                point_lon: str = "p_lon", point_lat: str = "p_lat",
+                point_lon: str = "p_lon", point_lat: str = "p_lat", by: tuple[str, ...] = (),
                 angle_col: str = "angle", hot_cell_pairs: int = HOT_CELL_PAIRS) -> DataFrame:
     """All (centre, point) pairs whose central angle is at most the radius.
 
     ``km`` converts to an angle with the package's unit rule (see
     :func:`pedalflow.functions.geo.km_to_radians`); the boundary is included.
-    Column names of the two inputs must not collide.  Rows with a null
+    Both inputs have the columns ``by``, which pairs agree in; other column names
+    of the two must not collide.  Rows with a null
     coordinate never pair.  The result has every column of both inputs plus
     ``angle_col`` in radians.
     """
     return radius_join_angle(centres, points, km_to_radians(km), centre_lon=centre_lon,
-                             centre_lat=centre_lat, point_lon=point_lon, point_lat=point_lat,
+                             centre_lat=centre_lat, point_lon=point_lon, point_lat=point_lat, by=by,
                              angle_col=angle_col, hot_cell_pairs=hot_cell_pairs)
 
 
 def radius_join_angle(centres: DataFrame, points: DataFrame, angle_rad: float, *,
                       centre_lon: str = "c_lon", centre_lat: str = "c_lat",
-                      point_lon: str = "p_lon", point_lat: str = "p_lat",
+                      point_lon: str = "p_lon", point_lat: str = "p_lat", by: tuple[str, ...] = (),
                       angle_col: str = "angle", hot_cell_pairs: int = HOT_CELL_PAIRS) -> DataFrame:
     """As :func:`radius_join` with the radius given as a central angle in radians.
 
@@ -95,20 +96,21 @@ def radius_join_angle(centres: DataFrame, points: DataFrame, angle_rad: float, *
     # The bucket of a point is a hash of its own columns, so a retried task
     # sends every point to the same bucket again.
     point_cols = points.columns
+    cell = [*by, _CY, _CX]
     c = _centre_cells(centres, centre_lon, centre_lat, angle_rad)
     p = _point_cells(points, point_lon, point_lat, angle_rad)
-    hot = (p.groupBy(_CY, _CX).agg(F.count("*").alias("_points"))
-           .join(c.groupBy(_CY, _CX).agg(F.count("*").alias("_centres")), [_CY, _CX])
+    hot = (p.groupBy(*cell).agg(F.count("*").alias("_points"))
+           .join(c.groupBy(*cell).agg(F.count("*").alias("_centres")), cell)
            .withColumn(_PARTS, F.least("_points", F.ceil(F.col("_points") * F.col("_centres") / hot_cell_pairs)).cast("int"))
-           .where(F.col(_PARTS) > 1).select(_CY, _CX, _PARTS))
-    p = p.join(hot, [_CY, _CX], "left").withColumn(
+           .where(F.col(_PARTS) > 1).select(*cell, _PARTS))
+    p = p.join(hot, cell, "left").withColumn(
         _SALT, F.when(F.col(_PARTS).isNull(), F.lit(0))
                 .otherwise(F.pmod(F.xxhash64(*[F.col(x) for x in point_cols]), F.col(_PARTS)).cast("int"))
     ).drop(_PARTS)
-    c = c.join(hot, [_CY, _CX], "left").withColumn(
+    c = c.join(hot, cell, "left").withColumn(
         _SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_PARTS), F.lit(1)) - 1))).drop(_PARTS)
     angle = central_angle(F.col(centre_lon), F.col(centre_lat), F.col(point_lon), F.col(point_lat))
-    return (c.join(p, [_CY, _CX, _SALT], "inner")
+    return (c.join(p, [*cell, _SALT], "inner")
             .withColumn(angle_col, angle)
             .where(F.col(angle_col) <= F.lit(angle_rad))
             .drop(_CY, _CX, _SALT))

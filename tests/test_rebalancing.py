@@ -13,6 +13,7 @@ from pedalflow.operators.matching import cover_in_order, move_in_order
 from pedalflow.operators.ranking import number_rows
 from pedalflow.plans import demand, expansion, rebalancing
 from pedalflow.plans.places import facility_points, haversine_sql
+from pedalflow.sources import schemas
 from tests.conftest import data_dir, duck_for, rows_of
 
 
@@ -123,3 +124,32 @@ def test_new_sites(spark, odd, km):
     tables = [spark.read.parquet(f"{odd}/{x}.parquet") for x in ("bike_stations", "facility_points")]
     got = expansion.new_station_sites(tables[0], facility_points(tables[1]), km)
     assert sorted(map(tuple, got.collect())) == want
+
+
+def test_dense_stations_are_paired_with_close_ones_first(spark, monkeypatch):
+    rng = random.Random(3)
+    places = {k: (127 + rng.random() / 60, 37.5 + rng.random() / 80) for k in range(240)}
+    stock = {k: (rng.randint(0, 9), rng.randint(0, 9)) for k in places}
+    stations = spark.createDataFrame([(k, "", "", "", "", *x, 1, None) for k, x in places.items()], schemas.STATIONS)
+    openings = spark.createDataFrame([(day, k, *x) for k, x in stock.items() for day in (1, 2)],
+                                     "base_dt int, station_id bigint, stock bigint, expected bigint")
+    paired = []
+
+    def counted(pairs, *args):
+        paired.append(pairs.count())
+        return move_in_order(pairs, *args)
+
+    monkeypatch.setattr(rebalancing, "STATIONS_AT_ONCE", 4, raising=False)
+    monkeypatch.setattr(rebalancing, "move_in_order", counted)
+    got = sorted(map(tuple, rebalancing.plan_moves(openings, stations).collect()))
+
+    def km(a, b):
+        (x, y), (u, v) = (map(math.radians, places[k]) for k in (a, b))
+        h = math.sin((v - y) / 2) ** 2 + math.cos(y) * math.cos(v) * math.sin((u - x) / 2) ** 2
+        return 2 * math.asin(math.sqrt(h)) * 3963.2 / 0.621371
+
+    pairs = [(day, a, b, km(a, b), s - n, m - r) for day in (1, 2) for a, (s, n) in stock.items() if s > n
+             for b, (r, m) in stock.items() if r < m and km(a, b) <= 2]
+    want = plain_moves(pairs)
+    assert [x[:4] for x in got] == [x[:4] for x in want]
+    assert sum(paired) < len(pairs) / 4
