@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pedalflow.llm import byte_bpe, curriculum, hidden_markov, kneser_ney, secrets, token_lengths, toxicity
+from pedalflow.session import prepare_session
 from tests.llm.conftest import prose
 
 
@@ -34,6 +35,17 @@ def test_ids_are_those_of_the_public_library(ranks, documents, rows, nothing):
     assert byte_bpe.encode(nothing, ranks).isEmpty()
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    prepare_session(spark)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 400, 1, 1).select(F.repeat(F.lit("long text "), 10_000).alias("text"))
+    assert texts.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 5_000_000
+
+
 def test_length_totals(ranks, documents, rows):
     coder = byte_bpe.BytePairCoder(ranks)
     sizes = np.array([len(coder.encode(r.text or "")) for r in rows])
