@@ -5,14 +5,17 @@ from __future__ import annotations
 import math
 import random
 from collections import defaultdict
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
+from pedalflow.operators import matching
 from pedalflow.operators.matching import cover_in_order, move_in_order
 from pedalflow.operators.ranking import number_rows
 from pedalflow.plans import demand, expansion, rebalancing
 from pedalflow.plans.places import facility_points, haversine_sql
+from pedalflow.session import scratch_tables
 from pedalflow.sources import schemas
 from tests.conftest import data_dir, duck_for, rows_of
 
@@ -40,6 +43,35 @@ def test_moves_equal_the_sequential_version(spark):
     assert move_in_order(table.limit(0), ["day", "a"], ["day", "b"], ["km", "a", "b"]).isEmpty()
 
 
+@pytest.mark.parametrize("last", [0, 40])
+def test_moves_are_the_same_however_many_pairs_are_left_for_one_task(spark, monkeypatch, last):
+    rng = random.Random(6)
+    spare, lack = [{k: rng.randint(0, 9) for k in range(12)} for _ in range(2)]
+    pairs = [(1, a, 100 + b, float(rng.randint(1, 12)), spare[a], lack[b])
+             for a in range(12) for b in range(12) if rng.random() < 0.7]
+    table = spark.createDataFrame(pairs, "day int, a int, b int, km double, spare int, lack int")
+    monkeypatch.setattr(matching, "LAST_PAIRS", last)
+    got = move_in_order(table, ["day", "a"], ["day", "b"], ["km", "a", "b"]).select("day", "a", "b", "moved", "km")
+    assert sorted(map(tuple, got.collect())) == plain_moves(pairs)
+
+
+def test_a_chain_of_moves_does_not_take_a_round_each(spark, monkeypatch):
+    # Each pair shares its giver or its taker with the one before, so it is open until that one is settled.
+    pairs = [(1, (k + 1) // 2, 100 + k // 2, float(k), 50, 20 if k < 2 else 50) for k in range(40)]
+    saved = []
+
+    @contextmanager
+    def counted(*args):
+        with scratch_tables(*args) as save:
+            yield lambda df: saved.append(1) or save(df)
+
+    monkeypatch.setattr(matching, "scratch_tables", counted)
+    table = spark.createDataFrame(pairs, "day int, a int, b int, km double, spare int, lack int")
+    got = move_in_order(table, ["day", "a"], ["day", "b"], ["km", "a", "b"]).select("day", "a", "b", "moved", "km")
+    assert sorted(map(tuple, got.collect())) == plain_moves(pairs)
+    assert len(saved) < 5
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_plan_and_effect(spark, scale):
     root = data_dir(scale)
