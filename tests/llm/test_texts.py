@@ -191,50 +191,47 @@ def test_shuffled_words_are_rejected(spark):
 
 @pytest.mark.parametrize("in_place", [100, 1 << 20])
 def test_perplexity_equals_a_plain_model(spark, monkeypatch, in_place):
-    """With few words and bigrams held in place, most are answered by the join."""
+    """With few words and pairs held in place, most are answered by the join; the results are the same."""
     monkeypatch.setattr(kneser_ney, "WORDS_IN_PLACE", in_place)
-    monkeypatch.setattr(kneser_ney, "BIGRAMS_IN_PLACE", in_place)
+    monkeypatch.setattr(kneser_ney, "PAIRS_IN_PLACE", in_place)
     rng = random.Random(4)
     texts = [" ".join(sentence(rng) for _ in range(3)) + f" {prose(k, 8)} only{k}" for k in range(80)]
     total = sum(len(x.split()) for x in texts)
     often = Counter(w for x in texts for w in x.split())
-    own = {w for w, n in often.items() if n > 1 and n * in_place >= total}
 
     def pairs(text):
         words = text.split()
-        read = [w if w in own and w != before else None for before, w in zip([""] + words, words)]
+        read = [w if w != before else None for before, w in zip([""] + words, words)]
         return list(zip(["start"] + read, read))
 
     def taken(of):
         y = of[1] / (of[1] + 2 * of[2])
         most = lambda k: min(max(k - (k + 1) * y * of[k + 1] / of[k], 0.05), k)
-        return {k: most(min(k, 3)) for k in range(1, 10_000)}
+        return {1: 1} | {k: most(min(k, 3)) for k in range(2, 10_000)}
 
-    seen = Counter(p for x in texts for p in pairs(x))
+    seen = Counter(p for x in texts for p in pairs(x) if None not in p)
     cut = taken({k: max(sum(n == k for n in seen.values()), 1) for k in range(1, 5)})
-    cut[1] = 1
     follows = Counter(w for _, w in seen)
     low = taken({k: max(sum(n == k for n in follows.values()), 1) for k in range(1, 5)})
-    spare = sum(min(low[n], n) for n in follows.values()) / len(seen)
+    spare = sum(low[n] for n in follows.values()) / len(seen)
     after = {v: [n for (a, _), n in seen.items() if a == v] for v, _ in seen}
 
     def chance(v, w):
-        lower = ((follows[w] - min(low[follows[w]], follows[w]) if follows[w] else 0) / len(seen) + spare / (len(own) + 1))
+        lower = (follows[w] - low[follows[w]] if follows[w] else 0) / len(seen) + spare / (len(often) + 1)
         if v not in after:
             return lower
         times = sum(after[v])
         n = seen[v, w]
         return (n - cut[n] if n else 0) / times + sum(cut[k] for k in after[v]) / times * lower
 
-    assert math.isclose(sum(chance("the", w) for w in [*own, None]), 1)
+    assert math.isclose(sum(chance("the", w) for w in [*often, None]), 1)
     asked = texts[:20] + [prose(500, 40), "tree tree tree", "never seen words", texts[0], ""]
-    rare = len(often) + 1
     docs = spark.createDataFrame([(k, x) for k, x in enumerate(asked)], "same long, text string")
     model = kneser_ney.train(spark.createDataFrame([(x,) for x in texts], "text string").repartition(3))
     assert model.table.isEmpty() == (in_place > total)
     found = {r.same: r for r in kneser_ney.word_costs(docs, model).collect()}
     for k, text in enumerate(asked):
-        logs = [math.log10(chance(v, w) / (rare if w is None else 1)) for v, w in pairs(text)]
+        logs = [math.log10(chance(v, w)) for v, w in pairs(text)]
         assert found[k].words == len(logs)
         assert math.isclose(found[k].mean, np.mean(logs), rel_tol=1e-9) if logs else found[k].mean is None
 
