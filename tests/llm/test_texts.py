@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pedalflow.llm import byte_bpe, curriculum, hidden_markov, kneser_ney, secrets, token_lengths, toxicity
+from pedalflow.llm.text import blocks
 from pedalflow.session import prepare_session
 from tests.llm.conftest import prose
 
@@ -125,6 +127,19 @@ def test_certain_words_do_not_change_the_best_tags():
         assert secrets.tag_words(tokens, tagger).tolist() == want
 
 
+def test_tagging_many_texts_takes_little_memory():
+    texts = pa.RecordBatch.from_pydict({"text": [prose(k, 2000) for k in range(200)]})
+    tagger = secrets.SecretTagger(np.zeros((secrets.FEATURES, 3), np.float32), np.zeros((3, 3)))
+    tagger.emission[:, secrets.OUTSIDE] = 1
+    tracemalloc.start()
+    try:
+        for block in blocks(iter([texts])):
+            assert not secrets.tag_words(secrets.tokenize(block.column(0)), tagger).any()
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_language_model_scores(documents, rows, nothing):
     found = hidden_markov.score(documents, documents.where("doc_id % 3 <> 0")).collect()
     assert len(found) == len(rows)
